@@ -114,3 +114,14 @@ def rush_play_points() -> Column:
 def target_play_points() -> Column:
     """Full-PPR points of one target for the receiver; null if an operand is null."""
     return F.col("complete_pass") / 2 + F.col("yards_gained") / 10 + 6 * F.col("touchdown")
+
+
+def half_even_sql(num: str, den: str, digits: int) -> str:
+    """SQL text of ``round_ratio`` for the DuckDB statements that state query results:
+    ``num / den`` (whole numbers, ``den`` > 0) rounded half to even, exactly."""
+    n = f"(({num})::hugeint * {10 ** digits})"
+    d = f"(({den})::hugeint)"
+    r = f"((({n} % {d}) + {d}) % {d})"
+    q = f"(({n} - {r}) // {d})"
+    up = f"(case when 2 * {r} > {d} or (2 * {r} = {d} and {q} % 2 != 0) then 1 else 0 end)"
+    return f"(({q} + {up})::decimal(38,0) / {10 ** digits})::decimal(38,{digits})"

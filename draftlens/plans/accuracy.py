@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from draftlens.functions.expr import normalize_name
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.operators.stats import loess_curve, pearson
-from draftlens.plans.boards import RANK_BUCKET, board_rows, daily_board_rank
-from draftlens.plans.scoring import EXCLUDED_GAMES, MAX_WEEK, SEASONS, season_results
+from draftlens.plans.boards import DAILY_BOARD_RANK_SQL, RANK_BUCKET, board_rows, daily_board_rank
+from draftlens.plans.scoring import (EXCLUDED_GAMES, MAX_WEEK, SEASON_RESULTS_SQL, SEASONS,
+                                     season_results)
 
 # Team defences have no roster entry and are left out of accuracy work.
 DEFENCE = "TDSP"
@@ -86,3 +87,50 @@ def roster_namesakes(roster: DataFrame) -> DataFrame:
             .withColumn("n_ids", F.size("ids").cast("long"))
             .where(F.col("n_ids") >= 2)
             .select("full_player_name", "n_ids", "ids"))
+
+
+# DuckDB statements stating what the queries above return.
+ADP_ACCURACY_SQL = f"""
+with f as ({SEASON_RESULTS_SQL}),
+b as (select * from ({DAILY_BOARD_RANK_SQL}) where position != 'TDSP'),
+p as (select b.board_id, b.scrape_date, b.position, b.board_rank::double as x,
+             f.rank::double as y
+      from b left join f on replace(b.player, '.', '') = f.full_player_name)
+select board_id, scrape_date, position,
+       case when regr_count(y, x) >= 3 and regr_sxx(y, x) > 0 and regr_syy(y, x) > 0
+            then regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) end as estimate
+from p group by all
+"""
+
+UNMATCHED_BOARD_NAMES_SQL = """
+select board_id, player, replace(player, '.', '') as normalized,
+       count(distinct scrape_date) as days
+from adp_snapshots
+where position != 'TDSP'
+  and replace(player, '.', '') not in (select full_player_name from roster
+                                        where full_player_name is not null)
+group by all
+"""
+
+BOARD_VALUE_GAP_SQL = f"""
+with f as ({SEASON_RESULTS_SQL}),
+s as (select distinct * from adp_snapshots),
+l as (select s.* from s join (select board_id, max(scrape_date) as d from s group by 1) m
+        on s.board_id = m.board_id and s.scrape_date = m.d),
+r as (select board_id, player, position,
+             (row_number() over (partition by board_id, position order by rk))::int
+               as board_pos_rank
+      from l)
+select r.board_id, r.player, r.position, r.board_pos_rank, f.player_id,
+       f.position as finish_position, f.rank as finish_rank,
+       (r.board_pos_rank - f.rank)::int as gap
+from r join f on replace(r.player, '.', '') = f.full_player_name
+where r.position != 'TDSP'
+"""
+
+ROSTER_NAMESAKES_SQL = """
+select full_player_name, count(distinct player_id) as n_ids,
+       list_sort(list(distinct player_id)) as ids
+from roster where full_player_name is not null
+group by full_player_name having count(distinct player_id) >= 2
+"""

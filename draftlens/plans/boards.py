@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.expr import fractional_year, position_label, weighted_adp
+from draftlens.functions.expr import fractional_year, half_even_sql, position_label, weighted_adp
 from draftlens.operators.ranking import bucketed_row_number, row_number_within
 from draftlens.sources.tables import distinct_rows
 
@@ -158,3 +158,95 @@ def player_rank_series(snapshots: DataFrame) -> DataFrame:
                           F.col("series")[0]["scrape_date"].alias("first_date"),
                           F.element_at("series", -1)["scrape_date"].alias("last_date"),
                           "series")
+
+
+# DuckDB statements over the stored tables (registered as views under their names) that
+# state what the queries above return; tests compare both engines.
+DISTINCT_SNAPSHOTS_SQL = "(select distinct * from adp_snapshots)"
+
+BOARD_HISTORY_SQL = f"""
+select board_id, player, scrape_date, adp::double as adp, team, picks, position, rk,
+       year(scrape_date) + dayofyear(scrape_date) / 365.0 as year
+from {DISTINCT_SNAPSHOTS_SQL}
+"""
+
+DAILY_DRAFT_COUNT_SQL = """
+select board_id, scrape_date, max(picks) as drafts from adp_snapshots group by all
+"""
+
+_WEEK_ROWS_SQL = f"""
+with s as {DISTINCT_SNAPSHOTS_SQL},
+b as (select board_id, min(scrape_date) as first_day, max(scrape_date) as last_day
+      from s group by board_id)
+select s.* from s join b using (board_id) where {{window}}
+"""
+
+FIRST_WEEK_BOARD_SQL = f"""
+with w as ({_WEEK_ROWS_SQL.format(window="scrape_date <= first_day + interval 7 day")}),
+g as (select board_id, player, sum(adp * picks)::decimal(20,2) as adp_agg,
+             sum(picks)::bigint as picks,
+             {half_even_sql("sum(adp * 100 * picks)", "sum(picks) * 100", 1)}::double as adp
+      from w group by board_id, player)
+select *, (row_number() over (partition by board_id order by adp, player))::int as rk from g
+"""
+
+RECENT_WEEK_BOARD_SQL = f"""
+with w as ({_WEEK_ROWS_SQL.format(window="scrape_date >= last_day - interval 7 day")}),
+g as (select board_id, player, position, team, sum(adp * picks)::decimal(20,2) as adp_agg,
+             sum(picks)::bigint as picks,
+             {half_even_sql("sum(adp * 100 * picks)", "sum(picks) * 100", 1)}::double as adp
+      from w group by board_id, player, position, team)
+select *, (row_number() over (partition by board_id order by adp, player, position, team))::int
+       as rk
+from g
+"""
+
+DRAFT_TREND_SQL = f"""
+with recent as ({RECENT_WEEK_BOARD_SQL}),
+first as ({FIRST_WEEK_BOARD_SQL}),
+t as (select r.board_id, r.player, r.position, r.team, r.picks, r.adp, r.rk,
+             coalesce(f.rk, 300)::int as start_rank
+      from recent r left join first f on r.board_id = f.board_id and r.player = f.player
+      where r.rk <= 250),
+k as (select *, (rk - start_rank)::int as diff,
+             (row_number() over (partition by board_id, position order by rk))::int as rank
+      from t)
+select k.*, position || rank::varchar as pos_label,
+       case when k.player in (select player from rookie_list) then 1 else 0 end as rookie
+from k
+"""
+
+ROOKIE_TREND_SQL = f"""
+select board_id, player, position, team, picks, adp, rk, start_rank, diff, rank, pos_label
+from ({DRAFT_TREND_SQL}) where rookie = 1
+"""
+
+DAILY_BOARD_RANK_SQL = f"""
+select board_id, scrape_date, rk, player, position,
+       (row_number() over (partition by board_id, scrape_date order by rk))::int as board_rank
+from {DISTINCT_SNAPSHOTS_SQL}
+"""
+
+DAILY_POSITION_RANK_SQL = f"""
+select *, position || position_rank::varchar as pos_label from (
+  select board_id, scrape_date, rk, player, position,
+         (row_number() over (partition by board_id, scrape_date, position order by rk))::int
+           as position_rank
+  from {DISTINCT_SNAPSHOTS_SQL})
+"""
+
+PLAYER_TEAM_CHANGES_SQL = """
+with spans as (select board_id, player, team, min(scrape_date) as first_seen,
+                      max(scrape_date) as last_seen, count(distinct scrape_date) as days
+               from adp_snapshots group by all)
+select * from spans where (board_id, player) in
+  (select (board_id, player) from spans group by board_id, player having count(*) >= 2)
+"""
+
+CONSENSUS_BOARD_SQL = f"""
+with g as (select scrape_date, player, count(distinct board_id) as boards,
+                  sum(picks)::bigint as picks,
+                  {half_even_sql("sum(adp * 100 * picks)", "sum(picks) * 100", 1)}::double as adp
+           from {DISTINCT_SNAPSHOTS_SQL} group by scrape_date, player)
+select *, (row_number() over (partition by scrape_date order by adp, player))::int as rk from g
+"""

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.expr import round_ratio
+from draftlens.functions.expr import half_even_sql, round_ratio
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.sources.tables import distinct_rows
 
@@ -139,3 +139,74 @@ def late_arrivals(pages: DataFrame, files: DataFrame, picks: DataFrame) -> DataF
                      "board_id", "day", "arrived"))
     out = page.unionByName(file).unionByName(draft)
     return out.withColumn("days_late", F.datediff(utc_date("arrived"), F.col("day")))
+
+
+# DuckDB statements stating what the queries above return.
+def _adp_board_sql(source: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""
+with s as ({source}),
+d as (select {k}, count(distinct draft_id) as dd from s group by all),
+t as (select {k}, player, team, position, count(*) as picks, sum(pick) as sp,
+             min(pick) as min_pick, max(pick) as max_pick
+      from s where player is not null group by all),
+b as (select t.*, {half_even_sql("sp + 281 * (dd - picks)", "dd", 2)}::decimal(7,2) as adp
+      from t join d using ({k}))
+select *, (row_number() over (partition by {k} order by adp, player, team, position))::int as rk
+from b
+"""
+
+
+BOARD_FROM_PICKS_SQL = f"""
+select rk, player, team, position, adp, min_pick, max_pick, picks from ({_adp_board_sql(
+    "select distinct * from draft_picks where num_teams = 12 and draft_date between "
+    "(select min(draft_date) from draft_picks) and (select max(draft_date) from draft_picks)",
+    ["num_teams"])})
+"""
+
+DAILY_BOARDS_FROM_PICKS_SQL = f"""
+select board_id, draft_date as scrape_date, rk, player, team, position, adp, min_pick, max_pick,
+       picks
+from ({_adp_board_sql("select distinct * from draft_picks", ["board_id", "draft_date"])})
+"""
+
+_UTC_DAY_SQL = "(date '1970-01-01' + floor(epoch({ts}) / 86400)::int)"
+
+DRAFTS_PER_DAY_SQL = f"""
+with s as (select distinct * from draft_picks),
+d as (select board_id, draft_date, draft_id, count(*) as n, min(recorded_at) as first_at
+      from s group by all)
+select board_id, draft_date, count(*) as drafts, sum(n)::bigint as picks,
+       count(*) filter (where {_UTC_DAY_SQL.format(ts="first_at")} > draft_date + 1) as late_drafts
+from d group by all
+"""
+
+VALIDATE_PICKS_SQL = """
+select 'duplicate_row' as rule, draft_id, pick, player, count(*) as n
+from draft_picks group by all having count(*) > 1
+union all
+select 'repeated_player', draft_id, null::int, player, count(distinct pick)
+from draft_picks where player is not null group by draft_id, player
+having count(distinct pick) >= 2
+union all
+select 'pick_gap', draft_id, null::int, null::varchar, count(distinct pick)
+from draft_picks group by draft_id
+having min(pick) != 1 or max(pick) != count(distinct pick)
+union all
+select 'null_player', draft_id, pick, player, 1
+from (select distinct * from draft_picks where player is null)
+"""
+
+LATE_ARRIVALS_SQL = f"""
+with a as (
+  select 'page' as source, page_id::varchar as item, board_id, scrape_date as day,
+         captured_at as arrived from board_pages
+  union all
+  select 'file', file_name, first(board_id), try_strptime(regexp_extract(file_name,
+         'ADP_(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')::date, min(landed_at)
+  from board_files group by file_name
+  union all
+  select 'draft', draft_id::varchar, first(board_id), min(draft_date), min(recorded_at)
+  from draft_picks group by draft_id)
+select *, ({_UTC_DAY_SQL.format(ts="arrived")} - day)::int as days_late from a
+"""

@@ -65,3 +65,37 @@ def validate_plays(plays: DataFrame, roster: DataFrame) -> DataFrame:
         F.lit("unknown_player").alias("rule"), "game_id", "play_id", "detail",
         F.lit(1).cast("long").alias("n"))
     return copies.unionByName(no_game).unionByName(unknown)
+
+
+# DuckDB statements stating what the checks above return.
+VALIDATE_SNAPSHOTS_SQL = """
+with s as (select distinct * from adp_snapshots)
+select 'duplicate_row' as rule, board_id, scrape_date, rk, player, count(*) as n
+from adp_snapshots group by all having count(*) > 1
+union all
+select 'rank_gap', board_id, scrape_date, null::int, null::varchar, count(*)
+from s group by board_id, scrape_date
+having count(distinct rk) != count(*) or min(rk) != 1 or max(rk) != count(*)
+union all
+select 'pick_range', board_id, scrape_date, rk, player, 1 from s
+where min_pick > max_pick or min_pick < 1 or max_pick > num_teams * 20
+union all
+select 'adp_below_min', board_id, scrape_date, rk, player, 1 from s where adp < min_pick
+union all
+select 'padded_name', board_id, scrape_date, rk, player, 1 from s
+where player != regexp_replace(player, '^\\s+|\\s+$', '', 'g')
+"""
+
+VALIDATE_PLAYS_SQL = """
+with s as (select distinct * from plays)
+select 'duplicate_row' as rule, game_id, play_id, null::varchar as detail, count(*) as n
+from plays group by all having count(*) > 1
+union all
+select 'null_game_id', game_id, play_id, null, 1 from s where game_id is null
+union all
+select 'unknown_player', game_id, play_id, role, 1 from (
+  select game_id, play_id, 'passer' as role, passer_player_id as pid from s union all
+  select game_id, play_id, 'rusher', rusher_player_id from s union all
+  select game_id, play_id, 'receiver', receiver_player_id from s)
+where pid is not null and pid not in (select player_id from roster)
+"""

@@ -434,3 +434,234 @@ def usage_shares(played: DataFrame) -> DataFrame:
                          share("carries", "team_carries").alias("carry_share"),
                          share("targets", "team_targets").alias("target_share"),
                          share("rec_air_yards", "team_air_yards").alias("air_share"))
+
+
+# DuckDB statements stating what the queries above return, written the direct way: three
+# role tables merged with full outer joins on null-safe keys. Tests compare both engines.
+LOADED_PLAYS_SQL = """
+(select distinct * from plays where season in (2020) and week <= 16)
+"""
+
+PLAYED_PLAYS_SQL = f"""
+(select * from {LOADED_PLAYS_SQL} where game_id is null or game_id not in ('2011120406'))
+"""
+
+LOAD_SEASONS_SQL = f"select {', '.join(LOADED_COLUMNS)} from {PLAYED_PLAYS_SQL}"
+
+PASS_PLAYS_SCORED_SQL = f"""
+with p as (select *, 0.04::double * yards_gained + 4 * touchdown - interception as fp
+           from {LOADED_PLAYS_SQL} where passer_player_id is not null and sack = 0),
+m as (select median(season) as med from p)
+select season, play_id, game_id, yardline_100, air_yards, cp, fp,
+       coalesce(xyac_mean_yardage, 0)::double as xyac_mean_yardage,
+       (season - med)::double as season_c
+from p, m where air_yards is not null and cp is not null
+"""
+
+RUSH_PLAYS_SCORED_SQL = f"""
+with r as (select *, yards_gained / 10 + 6 * touchdown as fp
+           from {LOADED_PLAYS_SQL} where rusher_player_id is not null),
+j as (select r.*, ro.position from r left join roster ro on ro.player_id = r.rusher_player_id),
+m as (select median(season) as med from j)
+select season, play_id, game_id, yardline_100, fp, position, (season - med)::double as season_c
+from j, m where position is not null
+"""
+
+TARGET_PLAYS_SCORED_SQL = f"""
+with r as (select *, complete_pass / 2 + yards_gained / 10 + 6 * touchdown as fp
+           from {LOADED_PLAYS_SQL} where receiver_player_id is not null),
+j as (select r.*, ro.position from r left join roster ro on ro.player_id = r.receiver_player_id),
+m as (select median(season) as med from j)
+select season, "desc", play_id, game_id, yardline_100, air_yards, yards_gained, touchdown,
+       position, cp, coalesce(xyac_median_yardage, 0)::double as xyac_median_yardage, fp,
+       (season - med)::double as season_c
+from j, m where position is not null and cp is not null
+"""
+
+SACK_TOTALS_SQL = f"""
+select passer_player_id as player_id, season, game_id, count(*) as sacks,
+       coalesce(sum(yards_gained), 0)::bigint as sack_yards,
+       coalesce(sum(fumble_lost), 0)::bigint as sack_fum
+from {PLAYED_PLAYS_SQL}
+where passer_player_id is not null and down is not null and sack = 1
+group by all
+"""
+
+TEAM_GAME_TOTALS_SQL = f"""
+select posteam, game_id,
+       case when count(*) filter (where play_type = 'run') > 0
+            then count(*) filter (where play_type = 'run') end::bigint as team_carries,
+       case when count(*) filter (where tgt) > 0 then count(*) filter (where tgt) end::bigint
+         as team_targets,
+       case when count(*) filter (where tgt) > 0
+            then coalesce(sum(air_yards) filter (where tgt), 0) end::bigint as team_air_yards
+from (select *, play_type = 'pass' and down is not null and sack != 1 as tgt
+      from {PLAYED_PLAYS_SQL})
+group by posteam, game_id
+"""
+
+
+def _sum_na_sql(c: str) -> str:
+    return f"case when count({c}) = count(*) then sum({c}) end::bigint"
+
+
+_PASS_GROUPS_SQL = f"""
+select posteam, passer_player_id as player_id, season, week, game_id, count(*) as attempts,
+       coalesce(sum(complete_pass), 0)::bigint as completions,
+       coalesce(sum(yards_gained), 0)::bigint as yards, {_sum_na_sql("pass_touchdown")} as tds,
+       {_sum_na_sql("interception")} as ints, coalesce(sum(air_yards), 0)::bigint as air_yards,
+       coalesce(sum(yards_after_catch), 0)::bigint as yac
+from {PLAYED_PLAYS_SQL}
+where passer_player_id is not null and down is not null and sack != 1
+group by all
+"""
+
+PASS_BOX_SCORE_SQL = f"""
+with p as ({_PASS_GROUPS_SQL}), s as ({SACK_TOTALS_SQL})
+select p.*, coalesce(s.sacks, 0)::bigint as sacks, coalesce(s.sack_yards, 0)::bigint as sack_yards,
+       coalesce(s.sack_fum, 0)::bigint as sack_fum
+from p left join s on p.player_id is not distinct from s.player_id
+  and p.season is not distinct from s.season and p.game_id is not distinct from s.game_id
+"""
+
+_RUSH_GROUPS_SQL = f"""
+select posteam, rusher_player_id as player_id, season, week, game_id, count(*) as carries,
+       coalesce(sum(yards_gained), 0)::bigint as yards, {_sum_na_sql("rush_touchdown")} as tds,
+       {_sum_na_sql("fumble_lost")} as rush_fum
+from {PLAYED_PLAYS_SQL}
+where play_type = 'run' and down is not null
+group by all
+"""
+
+RUSH_BOX_SCORE_SQL = f"""
+with r as ({_RUSH_GROUPS_SQL}), t as ({TEAM_GAME_TOTALS_SQL})
+select r.*, t.team_carries
+from r left join t on r.posteam is not distinct from t.posteam
+  and r.game_id is not distinct from t.game_id
+"""
+
+_REC_GROUPS_SQL = f"""
+select posteam, receiver_player_id as player_id, season, week, game_id, count(*) as targets,
+       {_sum_na_sql("complete_pass")} as catches, coalesce(sum(yards_gained), 0)::bigint as yards,
+       {_sum_na_sql("pass_touchdown")} as tds, {_sum_na_sql("fumble_lost")} as rec_fum,
+       coalesce(sum(air_yards), 0)::bigint as air_yards,
+       coalesce(sum(yards_after_catch), 0)::bigint as yac
+from {PLAYED_PLAYS_SQL}
+where receiver_player_id is not null and down is not null
+group by all
+"""
+
+REC_BOX_SCORE_SQL = f"""
+with c as ({_REC_GROUPS_SQL}), t as ({TEAM_GAME_TOTALS_SQL})
+select c.*, t.team_targets, t.team_air_yards
+from c left join t on c.posteam is not distinct from t.posteam
+  and c.game_id is not distinct from t.game_id
+"""
+
+TEAM_GAME_NUMBERS_SQL = f"""
+with g as (select season, game_id, posteam, min(week) as wk from {LOADED_PLAYS_SQL}
+           where posteam is not null group by all)
+select season, game_id, posteam,
+       (row_number() over (partition by season, posteam
+                           order by wk nulls last, game_id nulls last))::int as game_num
+from g
+"""
+
+ROSTER_FIRST_ENTRY_SQL = """
+select player_id, player, full_player_name, position, roster_seq, n_entries from (
+  select *, row_number() over (partition by player_id order by roster_seq) as rn,
+         count(*) over (partition by player_id) as n_entries
+  from roster) where rn = 1
+"""
+
+_KEYS_MATCH = " and ".join(f"k.{c} is not distinct from {{t}}.{c}" for c in GAME_KEYS)
+
+_GAME_BOX_HUNDREDTHS_SQL = f"""
+with p as ({PASS_BOX_SCORE_SQL}), r as ({_RUSH_GROUPS_SQL}), c as ({_REC_GROUPS_SQL}),
+t as ({TEAM_GAME_TOTALS_SQL}), n as ({TEAM_GAME_NUMBERS_SQL}),
+ro as ({ROSTER_FIRST_ENTRY_SQL}),
+k as (select posteam, player_id, season, week, game_id from p union
+      select posteam, player_id, season, week, game_id from r union
+      select posteam, player_id, season, week, game_id from c),
+m as (
+  select k.*,
+    coalesce(p.attempts, 0)::bigint as attempts, coalesce(p.completions, 0)::bigint as completions,
+    coalesce(p.yards, 0)::bigint as pass_yards, coalesce(p.air_yards, 0)::bigint as pass_air_yards,
+    coalesce(p.tds, 0)::bigint as pass_tds, coalesce(p.ints, 0)::bigint as ints,
+    coalesce(p.sacks, 0)::bigint as sacks, coalesce(p.sack_yards, 0)::bigint as sack_yards,
+    coalesce(p.sack_fum, 0)::bigint as sack_fum,
+    coalesce(r.carries, 0)::bigint as carries, coalesce(r.yards, 0)::bigint as rush_yards,
+    coalesce(r.tds, 0)::bigint as rush_tds, coalesce(r.rush_fum, 0)::bigint as rush_fum,
+    coalesce(c.targets, 0)::bigint as targets, coalesce(c.catches, 0)::bigint as catches,
+    coalesce(c.yards, 0)::bigint as rec_yards, coalesce(c.tds, 0)::bigint as rec_tds,
+    coalesce(c.rec_fum, 0)::bigint as rec_fum, coalesce(c.air_yards, 0)::bigint as rec_air_yards,
+    coalesce(c.yac, 0)::bigint as yac
+  from k
+  left join p on {_KEYS_MATCH.format(t="p")}
+  left join r on {_KEYS_MATCH.format(t="r")}
+  left join c on {_KEYS_MATCH.format(t="c")}),
+f as (
+  select m.*, (sack_fum + rush_fum + rec_fum)::bigint as fum_lost,
+    coalesce(t.team_targets, 0)::bigint as team_targets,
+    coalesce(t.team_air_yards, 0)::bigint as team_air_yards,
+    ro.full_player_name, ro.position, ro.roster_seq, n.game_num
+  from m
+  left join t on m.posteam is not distinct from t.posteam and m.game_id is not distinct from t.game_id
+  left join ro on m.player_id = ro.player_id
+  left join n on m.season = n.season and m.game_id is not distinct from n.game_id
+    and m.posteam = n.posteam),
+h as (
+  select *,
+    4 * pass_yards + 400 * pass_tds - 100 * ints + 10 * (rush_yards + rec_yards)
+      + 600 * (rush_tds + rec_tds) - 100 * fum_lost as base_h
+  from f)
+select * exclude (rn) from (
+  select *, base_h + 50 * catches as half_h, base_h + 100 * catches as full_h,
+    row_number() over (partition by player_id, game_id
+                       order by posteam nulls last, roster_seq nulls last) as rn
+  from h) where rn = 1
+"""
+
+GAME_BOX_SCORE_SQL = f"""
+select posteam, player_id, season, week, game_id, full_player_name, position, attempts,
+  completions, pass_yards, pass_air_yards, pass_tds, ints, sacks, sack_yards, carries,
+  rush_yards, rush_tds, targets, catches, rec_yards, rec_tds, rec_air_yards, yac, fum_lost,
+  team_targets, team_air_yards,
+  (pass_yards >= 300)::int as over300_pass, (pass_yards >= 400)::int as over400_pass,
+  (rush_yards >= 100)::int as over100_rush, (rush_yards >= 175)::int as over175_rush,
+  (rec_yards >= 100)::int as over100_rec, (rec_yards >= 175)::int as over175_rec,
+  half_h / 100.0 as half_ppr, full_h / 100.0 as full_ppr, game_num
+from ({_GAME_BOX_HUNDREDTHS_SQL})
+"""
+
+
+def _season_results_sql(points: str) -> str:
+    return f"""
+with g as (select player_id, full_player_name, position,
+                  round_even(sum({points})::decimal(38,0) * 0.01::decimal(3,2), 1)::double as fp
+           from ({_GAME_BOX_HUNDREDTHS_SQL}) group by all)
+select *, (row_number() over (partition by position order by fp desc nulls last,
+                                                              player_id nulls last))::int as rank
+from g
+"""
+
+
+SEASON_RESULTS_SQL = _season_results_sql("full_h")
+SEASON_RESULTS_HALF_PPR_SQL = _season_results_sql("half_h")
+
+USAGE_SHARES_SQL = f"""
+with r as ({_RUSH_GROUPS_SQL}), c as ({_REC_GROUPS_SQL}), t as ({TEAM_GAME_TOTALS_SQL}),
+k as (select posteam, player_id, season, week, game_id from r union
+      select posteam, player_id, season, week, game_id from c),
+m as (select k.*, coalesce(r.carries, 0)::bigint as carries,
+             coalesce(c.targets, 0)::bigint as targets,
+             coalesce(c.air_yards, 0)::bigint as air_yards
+      from k left join r on {_KEYS_MATCH.format(t="r")}
+      left join c on {_KEYS_MATCH.format(t="c")})
+select m.*,
+  case when t.team_carries <> 0 then carries / t.team_carries end as carry_share,
+  case when t.team_targets <> 0 then targets / t.team_targets end as target_share,
+  case when t.team_air_yards <> 0 then air_yards / t.team_air_yards end as air_share
+from m left join t on m.posteam is not distinct from t.posteam
+  and m.game_id is not distinct from t.game_id
+"""
