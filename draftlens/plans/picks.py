@@ -181,9 +181,9 @@ select board_id, draft_date, count(*) as drafts, sum(n)::bigint as picks,
 from d group by all
 """
 
-VALIDATE_PICKS_SQL = """
+VALIDATE_PICKS_SQL = f"""
 select 'duplicate_row' as rule, draft_id, pick, player, count(*) as n
-from draft_picks group by all having count(*) > 1
+from draft_picks group by {", ".join(PICK_COLUMNS)} having count(*) > 1
 union all
 select 'repeated_player', draft_id, null::int, player, count(distinct pick)
 from draft_picks where player is not null group by draft_id, player

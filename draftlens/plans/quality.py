@@ -68,10 +68,10 @@ def validate_plays(plays: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 # DuckDB statements stating what the checks above return.
-VALIDATE_SNAPSHOTS_SQL = """
+VALIDATE_SNAPSHOTS_SQL = f"""
 with s as (select distinct * from adp_snapshots)
 select 'duplicate_row' as rule, board_id, scrape_date, rk, player, count(*) as n
-from adp_snapshots group by all having count(*) > 1
+from adp_snapshots group by {", ".join(ADP_SNAPSHOTS.fieldNames())} having count(*) > 1
 union all
 select 'rank_gap', board_id, scrape_date, null::int, null::varchar, count(*)
 from s group by board_id, scrape_date
@@ -86,10 +86,10 @@ select 'padded_name', board_id, scrape_date, rk, player, 1 from s
 where player != regexp_replace(player, '^\\s+|\\s+$', '', 'g')
 """
 
-VALIDATE_PLAYS_SQL = """
+VALIDATE_PLAYS_SQL = f"""
 with s as (select distinct * from plays)
 select 'duplicate_row' as rule, game_id, play_id, null::varchar as detail, count(*) as n
-from plays group by all having count(*) > 1
+from plays group by {", ".join(f'"{c}"' for c in PLAYS.fieldNames())} having count(*) > 1
 union all
 select 'null_game_id', game_id, play_id, null, 1 from s where game_id is null
 union all

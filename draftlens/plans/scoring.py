@@ -341,8 +341,11 @@ def game_box_score(loaded: DataFrame, roster: DataFrame,
     merged = merged.join(names, "player_id", "left")
     numbers = team_game_numbers(loaded)
     merged = null_safe_join(merged, numbers, ["season", "game_id", "posteam"], "left")
+    # Rows sharing a player and game id (several posteams, or several games with a
+    # null id) keep the smallest posteam (nulls last), then earliest season and week.
     first = keep_first(merged, ["player_id", "game_id"],
-                       [F.col("posteam").isNull(), F.col("posteam")])
+                       [F.col("posteam").isNull(), F.col("posteam"), F.col("roster_seq"),
+                        F.col("season"), F.col("week")])
     return first.select(
         *GAME_KEYS, "full_player_name", "position", *MEASURES[:-2], "team_targets",
         "team_air_yards", *[name for name, _, _ in FLAGS],
@@ -618,7 +621,8 @@ h as (
 select * exclude (rn) from (
   select *, base_h + 50 * catches as half_h, base_h + 100 * catches as full_h,
     row_number() over (partition by player_id, game_id
-                       order by posteam nulls last, roster_seq nulls last) as rn
+                       order by posteam nulls last, roster_seq nulls last, season,
+                                week) as rn
   from h) where rn = 1
 """
 
