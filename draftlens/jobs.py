@@ -15,6 +15,9 @@ from draftlens.plans import accuracy, boards, collection, models, quality, scori
 from draftlens.plans import picks as picks_plan
 from draftlens.session import new_work_dir
 from draftlens.sources.tables import read_table
+from draftlens.streaming import boards as stream_boards
+from draftlens.streaming import plays as stream_plays
+from draftlens.streaming.sources import table_stream
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -342,3 +345,33 @@ def run_export_board_csv(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "export")
     collection.export_board_csv(_snapshots(spark, root), path)
     return collection.read_export(spark, path)
+
+
+# Streams ------------------------------------------------------------------------------
+
+def run_stream_game_box_score(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the plays table into a fresh game box score target; returns it."""
+    work = new_work_dir(spark, "stream-box")
+    return stream_plays.stream_game_box_score(spark, table_stream(spark, root, "plays"),
+                                              _roster(spark, root), work)
+
+
+def run_picks_stream_daily_board(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the draft picks into fresh daily boards; returns them."""
+    work = new_work_dir(spark, "stream-picks")
+    return stream_boards.picks_stream_daily_board(spark, table_stream(spark, root, "draft_picks"),
+                                                  work)
+
+
+def run_ingest_pages_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the captured pages into a fresh board table; returns it."""
+    work = new_work_dir(spark, "stream-pages")
+    return stream_boards.ingest_pages_incremental(spark, table_stream(spark, root, "board_pages"),
+                                                  work)
+
+
+def run_ingest_files_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the landed CSV lines into a fresh board table; returns it."""
+    work = new_work_dir(spark, "stream-files")
+    return stream_boards.ingest_files_incremental(spark, table_stream(spark, root, "board_files"),
+                                                  work)

@@ -308,12 +308,14 @@ MEASURES = ["attempts", "completions", "pass_yards", "pass_air_yards", "pass_tds
 
 
 def game_box_score(loaded: DataFrame, roster: DataFrame,
-                   excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
+                   excluded: Sequence[str] = EXCLUDED_GAMES,
+                   numbers: DataFrame | None = None) -> DataFrame:
     """One fantasy box score per player and game: roles merged, nulls as 0, milestones,
     half and full PPR points, roster name and position, and the team's game number.
 
     ``loaded`` is the output of ``loaded_plays``; excluded games are removed here but
-    still count when numbering a team's games.
+    still count when numbering a team's games. ``numbers`` (from ``team_game_numbers``)
+    may be given when ``loaded`` holds only some of the games, as in incremental runs.
     """
     played = without_excluded(loaded, excluded)
     merged = role_totals(played)
@@ -339,7 +341,8 @@ def game_box_score(loaded: DataFrame, roster: DataFrame,
     names = roster_first_entry(roster).select("player_id", "full_player_name", "position",
                                               "roster_seq")
     merged = merged.join(names, "player_id", "left")
-    numbers = team_game_numbers(loaded)
+    if numbers is None:
+        numbers = team_game_numbers(loaded)
     merged = null_safe_join(merged, numbers, ["season", "game_id", "posteam"], "left")
     # Rows sharing a player and game id (several posteams, or several games with a
     # null id) keep the smallest posteam (nulls last), then earliest season and week.
