@@ -148,15 +148,18 @@ def export_board_csv(snapshots: DataFrame, path: str) -> None:
     """
     rows = export_rows(snapshots).orderBy("idx")
     (rows.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+     .options(**CSV_TEXT_EXACT).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
+# Spark's CSV writer and reader trim outer spaces by default; names keep theirs.
+CSV_TEXT_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 EXPORT_SCHEMA = ("idx long, board_id long, rk int, player string, team string, "
                  "position string, adp decimal(7,2), min_pick int, max_pick int, picks int, "
                  "scrape_date date, start_date date")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(EXPORT_SCHEMA).option("header", True)
+    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).options(**CSV_TEXT_EXACT)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
