@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.schemas import BOARD_ROW
 from draftlens.sources import landed
-from draftlens.sources.html import TABLE_PATTERN, parse_board_page
+from draftlens.sources.html import TABLE_PATTERN, parse_board_pages
 
 PAGE_KEYS = ["page_id", "board_id", "scrape_date", "start_date", "captured_at"]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """One row per page with its parse result in ``__page``."""
-    return pages.select(*PAGE_KEYS, parse_board_page(F.col("html")).alias("__page"))
+    return parse_board_pages(pages.select(*PAGE_KEYS, "html")).drop("html")
 
 
 def board_page_status(pages: DataFrame) -> DataFrame:
@@ -37,11 +37,14 @@ def board_page_status(pages: DataFrame) -> DataFrame:
 def rows_from_parsed(parsed: DataFrame) -> DataFrame:
     """Rows of the usable page that counts for each board day: latest capture, then
     highest page id."""
-    usable = parsed.where(F.col("__page.status") == "ok")
-    # A board day is captured a few times at most, so this window stays small.
+    # Usable pages rank first inside the window, and the status is tested only after it:
+    # a filter placed before the window would be pushed into the staged parse and repeat
+    # it. A board day is captured a few times at most, so this window stays small.
+    usable = F.col("__page.status") == "ok"
     w = Window.partitionBy("board_id", "scrape_date").orderBy(
-        F.col("captured_at").desc(), F.col("page_id").desc())
-    chosen = usable.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+        usable.desc(), F.col("captured_at").desc(), F.col("page_id").desc())
+    chosen = (parsed.withColumn("__rn", F.row_number().over(w))
+              .where((F.col("__rn") == 1) & usable))
     return (chosen.select("board_id", "scrape_date", "start_date",
                           F.explode("__page.rows").alias("__r"))
             .select(*[F.col(c) if c in ("board_id", "scrape_date", "start_date")

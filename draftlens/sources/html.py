@@ -7,7 +7,7 @@ HTML entities decoded and outer white space trimmed. All of it runs as JVM expre
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Headers a board table must carry, in the order they are reported when missing.
@@ -58,27 +58,36 @@ def cell_text(cell: Column) -> Column:
     return F.regexp_replace(decode_entities(no_tags), r"^\s+|\s+$", "")
 
 
-def parse_board_page(html: Column) -> Column:
-    """A struct describing one page: ``status`` (ok, unparsed, no_table), ``n_rows``,
-    ``missing_columns`` and the typed ``rows`` of an ok page (empty otherwise)."""
-    has_table = html.rlike(TABLE_PATTERN)
-    table = F.regexp_extract(html, TABLE_PATTERN, 1)
-    headers = F.transform(F.regexp_extract_all(table, _lit(HEADER_CELL), F.lit(1)), cell_text)
-    missing = F.filter(F.array(*[F.lit(h) for h in REQUIRED_HEADERS]),
-                       lambda h: ~F.array_contains(headers, h))
-    body = F.filter(F.regexp_extract_all(table, _lit(ROW), F.lit(1)),
+def parse_board_pages(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Adds ``__page``, a struct describing each page: ``status`` (ok, unparsed,
+    no_table), ``n_rows``, ``missing_columns`` and the typed ``rows`` of an ok page.
+
+    The parse is staged as successive projections (table, then header and body cells,
+    then header positions, then typed rows), so every step is computed once per page
+    and later steps only refer to its result, instead of repeating the header scan for
+    every cell.
+    """
+    staged = (pages
+              .withColumn("__has_table", F.col(html).rlike(TABLE_PATTERN))
+              .withColumn("__table", F.regexp_extract(html, TABLE_PATTERN, 1)))
+    staged = staged.withColumn("__headers", F.transform(
+        F.regexp_extract_all("__table", _lit(HEADER_CELL), F.lit(1)), cell_text))
+    body = F.filter(F.regexp_extract_all("__table", _lit(ROW), F.lit(1)),
                     lambda r: r.rlike(r"(?is)<td\b"))
-    cells = F.transform(body, lambda r: F.transform(
-        F.regexp_extract_all(r, _lit(DATA_CELL), F.lit(1)), cell_text))
-
-    def field(row_cells: Column, header: str) -> Column:
-        idx = F.array_position(headers, F.lit(header)).cast("int")
-        return F.when(idx > 0, F.try_element_at(row_cells, idx))
+    staged = staged.withColumn("__cells", F.transform(body, lambda r: F.transform(
+        F.regexp_extract_all(r, _lit(DATA_CELL), F.lit(1)), cell_text)))
+    positions = {h: f"__at_{i}" for i, h in enumerate(REQUIRED_HEADERS)}
+    staged = staged.select(
+        "*", *[F.array_position("__headers", F.lit(h)).cast("int").alias(c)
+               for h, c in positions.items()],
+        F.filter(F.array(*[F.lit(h) for h in REQUIRED_HEADERS]),
+                 lambda h: ~F.array_contains(F.col("__headers"), h)).alias("__missing"))
 
     def typed(row_cells: Column) -> Column:
         parts = []
         for header, name in HEADER_COLUMNS.items():
-            value = field(row_cells, header)
+            idx = F.col(positions[header])
+            value = F.when(idx > 0, F.try_element_at(row_cells, idx))
             if header in INT_HEADERS:
                 value = value.try_cast("int")
             elif header == "ADP":
@@ -86,18 +95,23 @@ def parse_board_page(html: Column) -> Column:
             parts.append(value.alias(name))
         return F.struct(*parts)
 
-    rows = F.transform(cells, typed)
-    converts = F.forall(rows, lambda r: r["rk"].isNotNull() & r["adp"].isNotNull()
+    staged = staged.withColumn("__rows", F.transform("__cells", typed))
+    converts = F.forall("__rows", lambda r: r["rk"].isNotNull() & r["adp"].isNotNull()
                         & r["min_pick"].isNotNull() & r["max_pick"].isNotNull()
                         & r["picks"].isNotNull())
-    status = (F.when(~has_table, F.lit("no_table"))
-              .when((F.size(missing) > 0) | ~converts, F.lit("unparsed"))
+    status = (F.when(~F.col("__has_table"), F.lit("no_table"))
+              .when((F.size("__missing") > 0) | ~converts, F.lit("unparsed"))
               .otherwise(F.lit("ok")))
-    return F.struct(
-        status.alias("status"),
-        F.when(status == "ok", F.size(rows)).otherwise(F.lit(0)).alias("n_rows"),
-        F.when(has_table, missing).alias("missing_columns"),
-        F.when(status == "ok", rows).otherwise(F.array().cast(rows_type())).alias("rows"))
+    staged = staged.withColumn("__status", status)
+    ok = F.col("__status") == "ok"
+    page = F.struct(
+        F.col("__status").alias("status"),
+        F.when(ok, F.size("__rows")).otherwise(F.lit(0)).alias("n_rows"),
+        F.when(F.col("__has_table"), F.col("__missing")).alias("missing_columns"),
+        F.when(ok, F.col("__rows")).otherwise(F.array().cast(rows_type())).alias("rows"))
+    helpers = ["__has_table", "__table", "__headers", "__cells", *positions.values(),
+               "__missing", "__rows", "__status"]
+    return staged.withColumn("__page", page).drop(*helpers)
 
 
 def rows_type() -> str:
