@@ -105,7 +105,7 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _played(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.load_seasons(_plays(spark, root))
+    return scoring.without_excluded(scoring.plays_by_game(_plays(spark, root)))
 
 
 def run_load_seasons(spark: SparkSession, root: str) -> DataFrame:
