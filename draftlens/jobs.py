@@ -64,6 +64,10 @@ def run_consensus_board(spark: SparkSession, root: str) -> DataFrame:
     return boards.consensus_board(_snapshots(spark, root))
 
 
+def run_board_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return boards.board_volatility(_snapshots(spark, root))
+
+
 def run_player_rank_series(spark: SparkSession, root: str) -> DataFrame:
     return boards.player_rank_series(_snapshots(spark, root))
 

@@ -7,7 +7,7 @@ here) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import fractional_year, half_even_sql, position_label, weighted_adp
@@ -160,6 +160,27 @@ def player_rank_series(snapshots: DataFrame) -> DataFrame:
                           "series")
 
 
+
+def board_volatility(snapshots: DataFrame) -> DataFrame:
+    """How jumpy each player's rank is on a board: the day-to-day rank changes between
+    consecutive days the exact name is listed (the best rank when listed twice a day).
+
+    ``changes`` counts those steps, ``mean_abs_change`` and ``change_sd`` (sample
+    deviation, null below two changes) describe them, ``biggest_rise`` and
+    ``biggest_fall`` are the largest single-day moves up and down the board.
+    """
+    daily = (board_rows(snapshots, ["board_id", "scrape_date", "player", "rk"])
+             .groupBy("board_id", "player", "scrape_date").agg(F.min("rk").alias("rk")))
+    # One row per day a player is listed, so each window holds at most the board's days.
+    w = Window.partitionBy("board_id", "player").orderBy("scrape_date")
+    steps = daily.withColumn("__change", F.col("rk") - F.lag("rk").over(w))
+    change = F.col("__change")
+    return steps.groupBy("board_id", "player").agg(
+        F.count(F.lit(1)).alias("days"), F.count(change).alias("changes"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.stddev_samp(change).alias("change_sd"),
+        F.max(-change).alias("biggest_rise"), F.max(change).alias("biggest_fall"))
+
 # DuckDB statements over the stored tables (registered as views under their names) that
 # state what the queries above return; tests compare both engines.
 DISTINCT_SNAPSHOTS_SQL = "(select distinct * from adp_snapshots)"
@@ -250,3 +271,14 @@ with g as (select scrape_date, player, count(distinct board_id) as boards,
            from {DISTINCT_SNAPSHOTS_SQL} group by scrape_date, player)
 select *, (row_number() over (partition by scrape_date order by adp, player))::int as rk from g
 """
+
+BOARD_VOLATILITY_SQL = f"""
+with d as (select board_id, player, scrape_date, min(rk) as rk
+           from {DISTINCT_SNAPSHOTS_SQL} group by all),
+c as (select *, rk - lag(rk) over (partition by board_id, player order by scrape_date) as ch
+      from d)
+select board_id, player, count(*) as days, count(ch) as changes,
+       avg(abs(ch))::double as mean_abs_change, stddev_samp(ch) as change_sd,
+       max(-ch) as biggest_rise, max(ch) as biggest_fall
+from c group by board_id, player
+"""
