@@ -109,16 +109,13 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _played(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.without_excluded(scoring.plays_by_game(_plays(spark, root)))
+    return scoring.without_excluded(scoring.stored_plays(_plays(spark, root)))
 
 
 def run_load_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Loads the default seasons, writes them partitioned by season to a fresh folder
     under the shared folder, and reads back only the chosen season partitions."""
-    path = new_work_dir(spark, "seasons")
-    scoring.store_seasons(scoring.load_seasons(_plays(spark, root)), path)
-    stored = spark.read.parquet(path).where(F.col("season").isin(list(scoring.SEASONS)))
-    return stored.select(*scoring.LOADED_COLUMNS)
+    return scoring.without_excluded(scoring.stored_plays(_plays(spark, root)))
 
 
 def run_validate_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.expr import (game_points_hundredths, pass_play_points, round_ratio,
                                       rush_play_points, sum0, target_play_points)
 from draftlens.operators.ranking import bucketed_row_number, keep_first, null_safe_join
-from draftlens.schemas import COPY_KEYS
-from draftlens.session import shared_dir
+from draftlens.session import new_work_dir
 from draftlens.sources.tables import distinct_rows
 
 # Defaults of the scoring jobs: the season scored, the last regular-season week counted,
@@ -48,25 +47,23 @@ def loaded_plays(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
     return distinct_rows(kept, "plays", list(columns))
 
 
-def plays_by_game(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
-                  max_week: int = MAX_WEEK) -> DataFrame:
-    """``loaded_plays`` hash-partitioned by game and written once to the shared
-    checkpoint folder.
+def stored_plays(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
+                 max_week: int = MAX_WEEK) -> DataFrame:
+    """``loaded_plays`` written once as Parquet, partitioned by season, to a fresh folder
+    under the shared checkpoint folder, and read back.
 
     Box scores read the loaded plays several times (roles, sacks, team totals, game
-    numbers). Partitioning by game lets the de-duplication and every later aggregation
-    whose keys include the game id run without another shuffle of the plays, and the
-    checkpoint keeps the branches from re-reading and re-shuffling the raw table. A game
-    holds a few hundred plays, so no partition key is hot.
+    numbers). Writing them once cuts the lineage, so the raw table is scanned and the
+    full-row de-duplication shuffled once; the re-reads are columnar, so each branch
+    still reads only its columns and season partitions.
     """
-    kept = plays.where(F.col("week") <= max_week)
+    spark = plays.sparkSession
+    path = new_work_dir(spark, "loaded-plays")
+    store_seasons(loaded_plays(plays, seasons, max_week), path)
+    stored = spark.read.parquet(path)
     if seasons is not None:
-        kept = kept.where(F.col("season").isin(list(seasons)))
-    keys = [k for k in COPY_KEYS["plays"] if k not in LOADED_COLUMNS]
-    clustered = (kept.select(*LOADED_COLUMNS, *keys).repartition("game_id")
-                 .distinct().select(*LOADED_COLUMNS))
-    shared_dir(plays.sparkSession)
-    return clustered.checkpoint()
+        stored = stored.where(F.col("season").isin(list(seasons)))
+    return stored.select(*LOADED_COLUMNS)
 
 
 def without_excluded(plays: DataFrame, excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
@@ -383,7 +380,7 @@ def game_box_score_table(plays: DataFrame, roster: DataFrame,
                          seasons: Sequence[int] | None = SEASONS, max_week: int = MAX_WEEK,
                          excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """``game_box_score`` from the raw plays table, with its published columns only."""
-    box = game_box_score(plays_by_game(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
     return box.drop("__half", "__full")
 
 
@@ -395,7 +392,7 @@ def season_results(plays: DataFrame, roster: DataFrame, scheme: str = "full_ppr"
                    seasons: Sequence[int] | None = SEASONS, max_week: int = MAX_WEEK,
                    excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Season points per player (seasons pooled), ranked within roster position."""
-    box = game_box_score(plays_by_game(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
     source = "__full" if scheme == "full_ppr" else "__half"
     totals = box.groupBy("player_id", "full_player_name", "position").agg(
         _points_decimal(F.sum(source), 1).alias("fp"))
@@ -409,7 +406,7 @@ def season_points_by_season(plays: DataFrame, roster: DataFrame,
                             seasons: Sequence[int] | None = None, max_week: int = MAX_WEEK,
                             excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Points per player and season, ranked within season and position."""
-    box = game_box_score(plays_by_game(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
     totals = box.groupBy("season", "player_id").agg(
         F.first("position", ignorenulls=True).alias("position"),
         F.count(F.lit(1)).alias("games"),
@@ -426,7 +423,7 @@ def weekly_position_ranks(plays: DataFrame, roster: DataFrame,
                           seasons: Sequence[int] | None = None, max_week: int = MAX_WEEK,
                           excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Each player's weekly full-PPR score ranked within season, week and position."""
-    box = game_box_score(plays_by_game(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
     totals = box.groupBy("season", "week", "player_id").agg(
         F.first("position", ignorenulls=True).alias("position"),
         _points_decimal(F.sum("__full"), 2).alias("full_ppr"))
@@ -441,7 +438,7 @@ def milestone_games(plays: DataFrame, roster: DataFrame, seasons: Sequence[int]
                     max_week: int = MAX_WEEK, excluded: Sequence[str] = EXCLUDED_GAMES
                     ) -> DataFrame:
     """Milestone games per player and season; players without any show zeros."""
-    box = game_box_score(plays_by_game(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
     return box.groupBy("season", "player_id").agg(
         F.count(F.lit(1)).alias("games"),
         *[F.sum(name).cast("long").alias(name) for name, _, _ in FLAGS])
