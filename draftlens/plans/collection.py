@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,8 +104,9 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
     try:
         present = read_board_table(spark, target).select("board_id", "scrape_date").distinct()
         todo = in_range.join(present, ["board_id", "scrape_date"], "left_anti")
-    except Exception as err:  # a target that does not exist yet has no dates
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        # A target that does not exist yet holds no dates.
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         todo = in_range
     rows, status = collect_daily_boards(todo)
