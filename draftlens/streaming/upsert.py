@@ -29,15 +29,6 @@ def overwrite_partitions(rows: DataFrame, target: str, partition_by: Sequence[st
      .partitionBy(*partition_by).parquet(target))
 
 
-def touched_values(batch: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in one micro-batch.
-
-    The columns used are dates and small bucket numbers, so the list is bounded by the
-    partitions one batch can touch; it becomes a literal filter that prunes the store.
-    """
-    return [r[0] for r in batch.select(column).distinct().collect()]
-
-
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         handler: Callable[[DataFrame, int], None]) -> None:
     """Processes everything available now in micro-batches, then stops; the checkpoint
