@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.expr import half_even_sql, round_ratio
 from draftlens.operators.ranking import bucketed_row_number
-from draftlens.sources.tables import distinct_rows
+from draftlens.sources.tables import distinct_rows, repeated_rows
 
 # A player nobody took in a draft counts as taken at this pick.
 UNDRAFTED_PICK = 281
@@ -101,8 +101,7 @@ def approx_pick_quantiles(picks: DataFrame, accuracy: int = 10000) -> DataFrame:
 def validate_picks(picks: DataFrame) -> DataFrame:
     """One row per finding: repeated rows, a player taken twice in a draft, drafts whose
     picks are not 1..m, and picks without a player."""
-    copies = (picks.groupBy(*PICK_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
+    copies = (repeated_rows(picks.select(*PICK_COLUMNS), "draft_picks")
               .select(F.lit("duplicate_row").alias("rule"), "draft_id", "pick", "player", "n"))
     repeated = (picks.where(F.col("player").isNotNull()).groupBy("draft_id", "player")
                 .agg(F.count_distinct("pick").alias("n")).where(F.col("n") >= 2)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.schemas import ADP_SNAPSHOTS, PLAYS
-from draftlens.sources.tables import distinct_rows
+from draftlens.sources.tables import distinct_rows, repeated_rows
 
 ROLES = {"passer": "passer_player_id", "rusher": "rusher_player_id",
          "receiver": "receiver_player_id"}
@@ -23,8 +23,7 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     below the earliest pick and names with outer white space. ADP above the latest pick
     is valid, since an undrafted draft counts as pick 281."""
     columns = ADP_SNAPSHOTS.fieldNames()
-    copies = (snapshots.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
+    copies = (repeated_rows(snapshots.select(*columns), "adp_snapshots")
               .select(F.lit("duplicate_row").alias("rule"), "board_id", "scrape_date", "rk",
                       "player", "n"))
     rows = distinct_rows(snapshots, "adp_snapshots", columns)
@@ -48,8 +47,7 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
 def validate_plays(plays: DataFrame, roster: DataFrame) -> DataFrame:
     """Repeated plays, plays without a game id, and role ids the roster does not know."""
     columns = PLAYS.fieldNames()
-    copies = (plays.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
+    copies = (repeated_rows(plays.select(*columns), "plays")
               .select(F.lit("duplicate_row").alias("rule"), "game_id", "play_id",
                       F.lit(None).cast("string").alias("detail"), "n"))
     rows = distinct_rows(plays, "plays", ["game_id", "play_id", *ROLES.values()])
