@@ -692,3 +692,41 @@ select m.*,
 from m left join t on m.posteam is not distinct from t.posteam
   and m.game_id is not distinct from t.game_id
 """
+
+# The same game rows over every season (the default of the per-season jobs).
+_ALL_SEASONS_GAME_BOX_SQL = _GAME_BOX_HUNDREDTHS_SQL.replace(
+    "season in (2020) and week <= 16", "week <= 16")
+
+SEASON_POINTS_BY_SEASON_SQL = f"""
+with g as (select season, player_id, max(position) as position, count(*) as games,
+                  round_even(sum(full_h)::decimal(38,0) * 0.01::decimal(3,2), 1)::double
+                    as full_ppr,
+                  round_even(sum(half_h)::decimal(38,0) * 0.01::decimal(3,2), 1)::double
+                    as half_ppr
+           from ({_ALL_SEASONS_GAME_BOX_SQL}) group by season, player_id)
+select *, (row_number() over (partition by season, position
+                              order by full_ppr desc nulls last, player_id nulls last))::int
+          as rank
+from g
+"""
+
+WEEKLY_POSITION_RANKS_SQL = f"""
+with g as (select season, week, player_id, max(position) as position,
+                  (sum(full_h)::decimal(38,0) * 0.01::decimal(3,2))::double as full_ppr
+           from ({_ALL_SEASONS_GAME_BOX_SQL}) group by season, week, player_id)
+select *, (row_number() over (partition by season, week, position
+                              order by full_ppr desc nulls last, player_id nulls last))::int
+          as week_rank
+from g
+"""
+
+MILESTONE_GAMES_SQL = f"""
+select season, player_id, count(*) as games,
+       sum((pass_yards >= 300)::int)::bigint as over300_pass,
+       sum((pass_yards >= 400)::int)::bigint as over400_pass,
+       sum((rush_yards >= 100)::int)::bigint as over100_rush,
+       sum((rush_yards >= 175)::int)::bigint as over175_rush,
+       sum((rec_yards >= 100)::int)::bigint as over100_rec,
+       sum((rec_yards >= 175)::int)::bigint as over175_rec
+from ({_ALL_SEASONS_GAME_BOX_SQL}) group by season, player_id
+"""
