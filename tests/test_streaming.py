@@ -73,3 +73,15 @@ def test_stream_matches_batch(spark, data_dir, folder, table):
     assert after_restart == expected
     # A rerun with nothing new leaves the target as it is.
     assert normalized(run().collect()) == expected
+
+
+def test_replayed_batch_overwrites_itself(spark, tmp_path):
+    from draftlens.streaming.upsert import store_batch
+
+    store = str(tmp_path / "store")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "day int, v string")
+    store_batch(batch, store, ["day"], 7)
+    store_batch(batch, store, ["day"], 7)  # the same micro-batch again after a failure
+    store_batch(batch.limit(1), store, ["day"], 8)
+    rows = sorted(tuple(r) for r in spark.read.parquet(store).collect())
+    assert rows == [("a", 1, 7), ("a", 1, 8), ("b", 2, 7)]
