@@ -217,6 +217,11 @@ def run_accuracy_curve(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.accuracy_curve(acc)
 
 
+def run_accuracy_band(spark: SparkSession, root: str) -> DataFrame:
+    acc = accuracy.adp_accuracy(_snapshots(spark, root), _results(spark, root))
+    return accuracy.accuracy_band(acc)
+
+
 def run_unmatched_board_names(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.unmatched_board_names(_snapshots(spark, root), _roster(spark, root))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import normalize_name
+from draftlens.operators.band import loess_band
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.operators.stats import loess_curve, pearson
 from draftlens.plans.boards import DAILY_BOARD_RANK_SQL, RANK_BUCKET, board_rows, daily_board_rank
@@ -47,6 +48,15 @@ def accuracy_curve(accuracy: DataFrame, span: float = 0.75, grid: int = 80) -> D
     return loess_curve(points, ["board_id", "position"], "__day", "estimate", span, grid)
 
 
+def accuracy_band(accuracy: DataFrame, span: float = 0.75, grid: int = 80,
+                  level: float = 0.95) -> DataFrame:
+    """The accuracy curve with its pointwise confidence band (standard error and the
+    lower and upper bounds at ``level``), per board and position."""
+    points = (accuracy.where(F.col("estimate").between(0, 1))
+              .withColumn("__day", F.datediff("scrape_date", F.lit("1970-01-01").cast("date"))))
+    return loess_band(points, ["board_id", "position"], "__day", "estimate", span, grid, level)
+
+
 def unmatched_board_names(snapshots: DataFrame, roster: DataFrame,
                           aliases: dict[str, str] | None = None) -> DataFrame:
     """Board players whose normalised name equals no roster full name."""

@@ -4,6 +4,7 @@ recomputation in Python, and the error bounds of the approximate ones."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import glob
 import io
 import math
@@ -142,3 +143,31 @@ def test_season_points_over_all_seasons(spark, data_dir):
                                               abs=0.051)
     seasons = {r["season"] for r in got}
     assert len(seasons) > 1
+
+
+def test_daily_csv_folder_reads_back(spark, data_dir, tmp_path):
+    from draftlens.sources.csv_files import read_snapshot_csvs, stamp_snapshot
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    source = [r for r in _rows(data_dir, "odd", "adp_snapshots")]
+    days = sorted({r["scrape_date"] for r in source})[:3]
+    chosen = [r for r in source if r["scrape_date"] in days]
+    for day in days:
+        lines = ["Rk,Player,Team,Position(s),ADP,Min,Max,# Picks,ScrapeDate"]
+        for r in sorted((r for r in chosen if r["scrape_date"] == day), key=lambda r: r["rk"]):
+            name = f'"{r["player"]}"' if "," in r["player"] or "'" in r["player"] else r["player"]
+            lines.append(f'{r["rk"]},{name},{r["team"]},{r["position"]},{r["adp"]},'
+                         f'{r["min_pick"]},{r["max_pick"]},{r["picks"]},{day}')
+        (folder / f"ADP_{day}.csv").write_text("\n".join(lines) + "\n")
+    (folder / "ADP_2020-05-31.csv").write_text("\n")  # a failed capture: one empty line
+    (folder / "notes.txt").write_text("not a board\n")
+    got = read_snapshot_csvs(spark, str(folder), board_id=chosen[0]["board_id"]).collect()
+    want = sorted((r["board_id"], r["scrape_date"], r["rk"], r["player"], r["adp"])
+                  for r in chosen)
+    assert sorted((r["board_id"], r["scrape_date"], r["rk"], r["player"], r["adp"])
+                  for r in got) == want
+    stamped = stamp_snapshot(spark.createDataFrame([(1,)], "rk int"),
+                             days[0], True).collect()[0]
+    assert (stamped["scrape_date"], stamped["start_date"]) == (
+        days[0], days[0] - dt.timedelta(days=1))

@@ -179,3 +179,39 @@ def test_bucketed_row_number_equals_plain_window(spark):
                          key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
         want.update({r[2]: i for i, r in enumerate(members, 1)})
     assert {r["name"]: r["rn"] for r in down.collect()} == want
+
+
+def test_loess_band(spark):
+    from draftlens.operators.band import loess_band, t_quantile
+
+    assert t_quantile(0.975, 10) == pytest.approx(2.228139, abs=1e-5)
+    assert t_quantile(0.975, 1) == pytest.approx(12.7062, abs=1e-3)
+    assert t_quantile(0.975, 2.5) == pytest.approx(3.5747, abs=1e-3)  # by integrating the density
+    rng = random.Random(9)
+    series = {"noisy": [(float(i), 20 + 5 * math.sin(i / 4) + rng.gauss(0, 1)) for i in range(30)],
+              "parabola": [(float(x), float(x * x)) for x in range(1, 21)]}
+    rows = [(k, x, y) for k, pts in series.items() for x, y in pts]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    band = {(r["k"], r["point"]): r for r in loess_band(df, ["k"], "x", "y").collect()}
+    curve = {(r["k"], r["point"]): r["fitted"] for r in loess_curve(df, ["k"], "x", "y").collect()}
+    assert set(band) == set(curve)
+    for key, r in band.items():
+        assert r["fitted"] == pytest.approx(curve[key], rel=1e-6, abs=1e-6)
+        assert r["lower"] <= r["fitted"] <= r["upper"]
+    assert all(band[("parabola", i)]["std_error"] < 1e-6 for i in range(1, 81))
+    # The standard error from an operator matrix built with weighted least squares.
+    xs = np.array([p[0] for p in series["noisy"]])
+    ys = np.array([p[1] for p in series["noisy"]])
+
+    def row(g):
+        d = np.abs(xs - g)
+        h = np.sort(d)[int(0.75 * len(xs)) - 1]
+        w = np.sqrt(np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0))
+        design = np.column_stack([np.ones_like(xs), xs - g, (xs - g) ** 2])
+        return np.linalg.lstsq(design * w[:, None], np.diag(w), rcond=None)[0][0]
+
+    resid = np.eye(len(xs)) - np.vstack([row(x) for x in xs])
+    sigma = math.sqrt(float((resid @ ys) @ (resid @ ys)) / np.trace(resid.T @ resid))
+    for i in (1, 40, 80):
+        r = band[("noisy", i)]
+        assert r["std_error"] == pytest.approx(sigma * np.linalg.norm(row(r["x"])), rel=1e-6)
