@@ -22,10 +22,14 @@ def sum0(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)).cast("long"), F.lit(0).cast("long"))
 
 
-def sum_na(c: str | Column) -> Column:
-    """Sum that is null as soon as one value in the group is null."""
+def sum_na(c: str | Column, where: Column | None = None) -> Column:
+    """Sum that is null as soon as one value in the group is null (or, with ``where``,
+    one value of the rows it selects; null too when it selects none)."""
     x = col(c)
-    return F.when(F.count(x) == F.count(F.lit(1)), F.sum(x).cast("long"))
+    if where is None:
+        return F.when(F.count(x) == F.count(F.lit(1)), F.sum(x).cast("long"))
+    nulls = F.count_if(where & x.isNull())
+    return F.when(nulls == 0, F.sum(F.when(where, x)).cast("long"))
 
 
 def floor_div(num: Column, den: Column) -> Column:

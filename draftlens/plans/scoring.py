@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import (game_points_hundredths, pass_play_points, round_ratio,
-                                      rush_play_points, sum0, target_play_points)
+                                      rush_play_points, sum0, sum_na, target_play_points)
 from draftlens.operators.ranking import bucketed_row_number, keep_first, null_safe_join
 from draftlens.session import new_work_dir
 from draftlens.sources.tables import distinct_rows
@@ -189,8 +189,7 @@ def _sum0_role(role: str, c: str):
 
 def _sum_na_role(role: str, c: str):
     """Null when any of the role's rows has a null ``c`` (or the role has no rows)."""
-    nulls = F.count_if((F.col("__role") == role) & F.col(c).isNull())
-    return F.when(nulls == 0, F.sum(_in(role, c)).cast("long"))
+    return sum_na(c, F.col("__role") == role)
 
 
 ROLE_AGGREGATES = {

@@ -171,3 +171,17 @@ def test_daily_csv_folder_reads_back(spark, data_dir, tmp_path):
                              days[0], True).collect()[0]
     assert (stamped["scrape_date"], stamped["start_date"]) == (
         days[0], days[0] - dt.timedelta(days=1))
+
+
+def test_lookup_csv_with_quotes(spark, tmp_path):
+    from draftlens.schemas import ROOKIE_LIST
+    from draftlens.sources.csv_files import read_lookup_csv
+
+    path = tmp_path / "rookies.csv"
+    # Made-up rookie names for the test, quoted as the lookup files are.
+    path.write_text('"Player","Rookie"\n"D\'Andre Hill",1\n"Smith, Jr.",1\n"Trailing ",1\n')
+    got = read_lookup_csv(spark, str(path), "Player string, Rookie int",
+                          {"Player": "player", "Rookie": "rookie"})
+    assert got.schema.fieldNames() == ROOKIE_LIST.fieldNames()
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("D'Andre Hill", 1), ("Smith, Jr.", 1), ("Trailing ", 1)]
