@@ -109,6 +109,7 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _played(spark: SparkSession, root: str) -> DataFrame:
+    """Played plays, stored once for jobs that read them in several branches."""
     return scoring.without_excluded(scoring.stored_plays(_plays(spark, root)))
 
 
@@ -135,11 +136,12 @@ def run_target_plays_scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sack_totals(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.sack_totals(_played(spark, root))
+    # One pass over the plays, so they are read lazily rather than stored first.
+    return scoring.sack_totals(scoring.load_seasons(_plays(spark, root)))
 
 
 def run_team_game_totals(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.team_game_totals(_played(spark, root))
+    return scoring.team_game_totals(scoring.load_seasons(_plays(spark, root)))
 
 
 def run_pass_box_score(spark: SparkSession, root: str) -> DataFrame:
