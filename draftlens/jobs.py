@@ -270,6 +270,10 @@ def run_daily_boards_from_picks(spark: SparkSession, root: str) -> DataFrame:
                     "min_pick", "max_pick", "picks"))
 
 
+def run_position_runs(spark: SparkSession, root: str) -> DataFrame:
+    return picks_plan.position_runs(_picks(spark, root))
+
+
 def run_drafts_per_day(spark: SparkSession, root: str) -> DataFrame:
     return picks_plan.drafts_per_day(_picks(spark, root))
 

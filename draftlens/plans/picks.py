@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import half_even_sql, round_ratio
@@ -140,6 +140,28 @@ def late_arrivals(pages: DataFrame, files: DataFrame, picks: DataFrame) -> DataF
     return out.withColumn("days_late", F.datediff(utc_date("arrived"), F.col("day")))
 
 
+
+# Consecutive picks at one position count as a run from this many on.
+RUN_LENGTH = 3
+
+
+def position_runs(picks: DataFrame, min_length: int = RUN_LENGTH) -> DataFrame:
+    """Streaks of consecutive picks (in pick order) at one position within a draft, of at
+    least ``min_length`` picks: when the room starts taking one position in a row."""
+    rows = distinct_rows(picks, "draft_picks", ["draft_id", "board_id", "draft_date", "pick",
+                                                 "position"])
+    # A draft holds at most num_teams × 20 picks, so these windows stay small.
+    in_draft = Window.partitionBy("draft_id").orderBy("pick")
+    in_position = Window.partitionBy("draft_id", "position").orderBy("pick")
+    islands = rows.withColumn("__run", F.row_number().over(in_draft)
+                              - F.row_number().over(in_position))
+    runs = islands.groupBy("draft_id", "board_id", "draft_date", "position", "__run").agg(
+        F.min("pick").alias("first_pick"), F.max("pick").alias("last_pick"),
+        F.count(F.lit(1)).alias("length"))
+    return (runs.where(F.col("length") >= min_length)
+            .select("draft_id", "board_id", "draft_date", "position", "first_pick",
+                    "last_pick", "length"))
+
 # DuckDB statements stating what the queries above return.
 def _adp_board_sql(source: str, keys: list[str]) -> str:
     k = ", ".join(keys)
@@ -209,3 +231,14 @@ with a as (
   from draft_picks group by draft_id)
 select *, ({_UTC_DAY_SQL.format(ts="arrived")} - day)::int as days_late from a
 """
+
+POSITION_RUNS_SQL = """
+with s as (select distinct * from draft_picks),
+i as (select *, row_number() over (partition by draft_id order by pick)
+                - row_number() over (partition by draft_id, position order by pick) as run
+      from s),
+r as (select draft_id, board_id, draft_date, position, min(pick) as first_pick,
+             max(pick) as last_pick, count(*) as length
+      from i group by draft_id, board_id, draft_date, position, run)
+select * from r where length >= 3
+"""
