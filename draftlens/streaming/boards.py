@@ -18,8 +18,8 @@ from draftlens.plans import collection
 from draftlens.plans.picks import PICK_COLUMNS, daily_boards_from_picks
 from draftlens.schemas import BOARD_ROW
 from draftlens.sources import landed
-from draftlens.streaming.upsert import (overwrite_partitions, read_store, run_until_caught_up,
-                                        store_batch)
+from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
+                                        run_until_caught_up, store_batch)
 
 # Boards are spread over this many buckets inside each day partition.
 BOARD_BUCKETS = 16
@@ -47,6 +47,10 @@ def _board_day_handler(store: str, target: str, day: str,
                        recompute: Callable[[DataFrame], DataFrame],
                        on_batch: Callable[[DataFrame, int], None] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            update(rows, batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keyed = batch.withColumn("board_bucket", board_bucket())
         store_batch(keyed, store, [day, "board_bucket"], batch_id)

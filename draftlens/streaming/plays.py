@@ -18,8 +18,8 @@ from draftlens.plans.scoring import (EXCLUDED_GAMES, LOADED_COLUMNS, MAX_WEEK, S
                                      game_box_score, team_game_numbers)
 from draftlens.schemas import COPY_KEYS
 from draftlens.sources.tables import distinct_rows
-from draftlens.streaming.upsert import (overwrite_partitions, read_store, run_until_caught_up,
-                                        store_batch)
+from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
+                                        run_until_caught_up, store_batch)
 
 # Games are spread over this many target partitions.
 GAME_BUCKETS = 64
@@ -31,17 +31,19 @@ def game_bucket(game_id: str | Column = "game_id") -> Column:
     return F.pmod(F.xxhash64(c), F.lit(GAME_BUCKETS)).cast("int")
 
 
-def _touched_buckets(stored: DataFrame, batch: DataFrame, batch_id: int) -> list[int]:
+def _touched_buckets(games: DataFrame, batch_games: DataFrame, batch_id: int) -> list[int]:
     """Buckets to recompute for one batch: its own games, and later games of every team
-    that gained a game not seen in earlier batches (their game numbers shift)."""
-    games = batch.select("season", "game_id", "posteam", "week").distinct()
-    earlier = stored.where(F.col("batch_id") < batch_id).select("season", "game_id", "posteam")
-    new_games = (games.where(F.col("posteam").isNotNull())
+    that gained a game not seen in earlier batches (their game numbers shift).
+
+    ``games`` is the small table of (season, game, team, week) rows kept per batch, so
+    this never scans the stored plays."""
+    earlier = games.where(F.col("batch_id") < batch_id).select("season", "game_id", "posteam")
+    new_games = (batch_games.where(F.col("posteam").isNotNull())
                  .join(earlier, ["season", "game_id", "posteam"], "left_anti")
                  .groupBy("season", "posteam").agg(F.min("week").alias("__from")))
-    shifted = (stored.join(new_games, ["season", "posteam"])
+    shifted = (games.join(new_games, ["season", "posteam"])
                .where(F.col("week") >= F.col("__from")).select("game_bucket"))
-    wanted = batch.select("game_bucket").union(shifted).distinct()
+    wanted = batch_games.select("game_bucket").union(shifted).distinct()
     return sorted(r[0] for r in wanted.collect())
 
 
@@ -50,21 +52,31 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
                           excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Streams plays into ``<work>/game_box_score`` and returns the target read back."""
     store, target = f"{work}/play_store", f"{work}/game_box_score"
+    game_store = f"{work}/game_store"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            update(rows, batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         kept = batch.where(F.col("week") <= max_week)
         if seasons is not None:
             kept = kept.where(F.col("season").isin(list(seasons)))
         kept = kept.select(*STORED).withColumn("game_bucket", game_bucket())
         store_batch(kept, store, ["game_bucket"], batch_id)
-        stored = read_store(batch.sparkSession, store)
-        buckets = _touched_buckets(stored, kept, batch_id)
+        # One row per team and game seen in this batch: the numbering input.
+        batch_games = (kept.groupBy("season", "game_id", "posteam", "game_bucket")
+                       .agg(F.min("week").alias("week")))
+        store_batch(batch_games, game_store, [], batch_id)
+        games = read_store(spark, game_store)
+        buckets = _touched_buckets(games, batch_games, batch_id)
         if not buckets:
             return
-        games = distinct_rows(stored.where(F.col("game_bucket").isin(buckets)), "plays",
-                              LOADED_COLUMNS)
-        numbers = team_game_numbers(stored.select("season", "game_id", "posteam", "week"))
-        box = game_box_score(games, roster, excluded, numbers).drop("__half", "__full")
+        plays = distinct_rows(read_store(spark, store).where(F.col("game_bucket").isin(buckets)),
+                              "plays", LOADED_COLUMNS)
+        numbers = team_game_numbers(games.select("season", "game_id", "posteam", "week"))
+        box = game_box_score(plays, roster, excluded, numbers).drop("__half", "__full")
         overwrite_partitions(box.withColumn("game_bucket", game_bucket()), target,
                              ["game_bucket"])
 

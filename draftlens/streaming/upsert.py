@@ -10,7 +10,10 @@ or replaying a batch, therefore leaves the same target.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,17 @@ def overwrite_partitions(rows: DataFrame, target: str, partition_by: Sequence[st
      .partitionBy(*partition_by).parquet(target))
 
 
+@contextlib.contextmanager
+def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keeps one micro-batch cached (memory, spilling to disk) while a handler uses it
+    several times; a lost block is recomputed from the batch's source files."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         handler: Callable[[DataFrame, int], None]) -> None:
     """Processes everything available now in micro-batches, then stops; the checkpoint
