@@ -207,3 +207,22 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         F.count(F.lit(1)).alias("n"), F.min("rk").alias("lo"), F.max("rk").alias("hi"),
         F.count_distinct("rk").alias("d")).collect()
     assert all(r["lo"] == 1 and r["hi"] == r["n"] == r["d"] for r in ranks)
+
+
+def test_scan_hints_keep_results_and_reach_the_scan(spark, data_dir):
+    import contextlib
+    import io
+
+    from draftlens.sources.tables import read_table
+    root = str(data_dir / "sf0.01")
+    snaps = read_table(spark, root, "adp_snapshots")
+    rookies = read_table(spark, root, "rookie_list")
+    plain = sorted(tuple(r) for r in boards.draft_trend(snaps, rookies).collect())
+    hinted = boards.draft_trend(snaps, rookies, first_by=dt.date(2020, 6, 1),
+                                latest_from=dt.date(2020, 8, 31))
+    assert sorted(tuple(r) for r in hinted.collect()) == plain
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        boards.recent_week_board(snaps, latest_from=dt.date(2020, 8, 31)).explain("formatted")
+    pushed = [line for line in out.getvalue().splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(scrape_date,2020-08-24)" in line for line in pushed)
