@@ -1,5 +1,5 @@
 """Rule checks over loaded boards and play-by-play, one row per violation, so a load can
-be judged before any analysis reads it."""
+be checked before any analysis reads it."""
 
 from __future__ import annotations
 

@@ -177,7 +177,7 @@ def test_lookup_csv_with_quotes(spark, tmp_path):
     from draftlens.schemas import ROOKIE_LIST
     from draftlens.sources.csv_files import read_lookup_csv
 
-    path = tmp_path / "rookies.csv"
+    path = tmp_path / "rookie_lookup.csv"
     # Made-up rookie names for the test, quoted as the lookup files are.
     path.write_text('"Player","Rookie"\n"D\'Andre Hill",1\n"Smith, Jr.",1\n"Trailing ",1\n')
     got = read_lookup_csv(spark, str(path), "Player string, Rookie int",
