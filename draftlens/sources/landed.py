@@ -117,3 +117,80 @@ def file_status(files: DataFrame, parsed: DataFrame) -> DataFrame:
     return ranked.select("file_name", "board_id", "scrape_date", "landed_at",
                          label.alias("status"), F.col("accepted").cast("long").alias("accepted"),
                          F.col("rejected").cast("long").alias("rejected"))
+
+
+# DuckDB statements stating what the loaders above return: the same field pattern, the
+# same header-named columns and conversions, the same choice of file per board day.
+_PARSED_LINES_SQL = r"""
+with u as (
+  select *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                           lambda x: case when length(x) >= 2 and x like '"%"'
+                                     then replace(x[2:-2], '""', '"') else x end) as fields
+  from board_files),
+h as (select file_name, fields as header from u where line_no = 1),
+d as (select u.*, h.header from u left join h using (file_name)
+      where line_no > 1 and line != ''),
+t as (
+  select *,
+    try_cast(fields[list_position(header, 'Rk')] as integer) as rk,
+    try_cast(fields[list_position(header, 'Min')] as integer) as min_pick,
+    try_cast(fields[list_position(header, 'Max')] as integer) as max_pick,
+    try_cast(fields[list_position(header, '# Picks')] as integer) as picks,
+    try_cast(fields[list_position(header, 'ADP')] as decimal(7,2)) as adp,
+    fields[list_position(header, 'ScrapeDate')] as scrape_text,
+    fields[list_position(header, 'StartDate')] as start_text,
+    fields[list_position(header, 'Player')] as player,
+    fields[list_position(header, 'Team')] as team,
+    fields[list_position(header, 'Position(s)')] as position
+  from d),
+p as (
+  select *, try_strptime(scrape_text, '%Y-%m-%d')::date as scrape_date,
+         try_strptime(start_text, '%Y-%m-%d')::date as start_date
+  from t)
+select *, case
+    when header is null or len(fields) != len(header) then 'field_count'
+    when rk is null or min_pick is null or max_pick is null or picks is null or adp is null
+      or scrape_date is null or player is null
+      or not (start_text is null or start_text = '' or start_date is not null) then 'bad_value'
+  end as reason
+from p
+"""
+
+BOARD_FILE_REJECTS_SQL = f"""
+select file_name, line_no, board_id, line, reason from ({_PARSED_LINES_SQL})
+where reason is not null
+"""
+
+LOAD_BOARD_FILES_SQL = f"""
+with a as (select * from ({_PARSED_LINES_SQL}) where reason is null),
+f as (select board_id, scrape_date, file_name, max(landed_at) as landed_at from a group by all),
+w as (select * from (select *, row_number() over (partition by board_id, scrape_date
+                                                  order by landed_at desc, file_name desc) as rn
+                     from f) where rn = 1)
+select a.board_id, a.scrape_date, a.start_date, a.rk, a.player, a.team, a.position, a.adp,
+       a.min_pick, a.max_pick, a.picks
+from a join w using (board_id, scrape_date, file_name)
+"""
+
+BOARD_FILE_STATUS_SQL = f"""
+with p as ({_PARSED_LINES_SQL}),
+files as (select file_name, first(board_id) as board_id, max(landed_at) as landed_at,
+                 count(*) filter (where line != '') as non_empty
+          from board_files group by file_name),
+counts as (select file_name, count(*) filter (where reason is null) as accepted,
+                  count(*) filter (where reason is not null) as rejected,
+                  arg_min(scrape_date, line_no) filter (where reason is null) as scrape_date
+           from p group by file_name),
+s as (select files.*, coalesce(accepted, 0) as accepted, coalesce(rejected, 0) as rejected,
+             counts.scrape_date
+      from files left join counts using (file_name)),
+r as (select *, case when scrape_date is not null then row_number() over (
+                  partition by board_id, scrape_date order by landed_at desc, file_name desc)
+                end as rn
+      from s)
+select file_name, board_id, scrape_date, landed_at,
+       case when non_empty = 0 then 'empty' when rn > 1 then 'superseded' else 'loaded' end
+         as status,
+       accepted::bigint as accepted, rejected::bigint as rejected
+from r
+"""

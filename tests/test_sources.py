@@ -282,3 +282,24 @@ def test_made_up_files(spark):
 def test_stored_files(spark, data_dir, folder):
     table = pq.read_table(f"{data_dir}/{folder}/board_files.parquet").to_pylist()
     _check_files(spark, [tuple(r.values()) for r in table])
+
+
+@pytest.mark.parametrize("which", ["rows", "rejects", "status"])
+def test_made_up_files_match_sql(spark, tmp_path, which):
+    import pyarrow as pa
+
+    from draftlens.sources import landed
+    from tests.compare import assert_same, duck
+
+    lines = _made_up_lines()
+    table = pa.Table.from_pylist([dict(zip(BOARD_FILES.fieldNames(), r)) for r in lines])
+    pq.write_table(table, tmp_path / "board_files.parquet")
+    for name in ["adp_snapshots", "board_pages", "draft_picks", "rookie_list", "roster",
+                 "plays"]:
+        pq.write_table(pa.table({"x": [1]}), tmp_path / f"{name}.parquet")
+    df = spark.createDataFrame(lines, BOARD_FILES)
+    rows, rejects = collection.load_board_files(df)
+    spark_df, sql = {"rows": (rows, landed.LOAD_BOARD_FILES_SQL),
+                     "rejects": (rejects, landed.BOARD_FILE_REJECTS_SQL),
+                     "status": (collection.board_file_status(df), landed.BOARD_FILE_STATUS_SQL)}[which]
+    assert assert_same(spark_df, duck(tmp_path), sql) > 0
