@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.schemas import BOARD_ROW
 from draftlens.sources import landed
-from draftlens.sources.html import TABLE_PATTERN, parse_board_pages
+from draftlens.sources.html import PARSED_PAGES_SQL, TABLE_PATTERN, parse_board_pages, sql_text
 
 PAGE_KEYS = ["page_id", "board_id", "scrape_date", "start_date", "captured_at"]
 
@@ -168,3 +168,30 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(EXPORT_SCHEMA).option("header", True).options(**CSV_TEXT_EXACT)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
+
+
+# DuckDB statements stating what the page jobs return (registered date ranges cover
+# every captured date).
+BOARD_PAGE_STATUS_SQL = f"""
+select page_id, board_id, scrape_date, captured_at, status, n_rows, missing_columns
+from ({PARSED_PAGES_SQL})
+"""
+
+COLLECT_DAILY_BOARDS_SQL = f"""
+with w as (select * from (
+             select *, row_number() over (partition by board_id, scrape_date
+                                          order by (status = 'ok') desc, captured_at desc,
+                                                   page_id desc) as rn
+             from ({PARSED_PAGES_SQL}))
+           where rn = 1 and status = 'ok')
+select board_id, scrape_date, start_date, unnest(rows, recursive := true) from w
+"""
+
+MISSING_BOARD_DATES_SQL = f"""
+with r as (select min(scrape_date) as lo, max(scrape_date) as hi from board_pages),
+d as (select b.board_id, unnest(generate_series(r.lo, r.hi, interval 1 day))::date as scrape_date
+      from (select distinct board_id from board_pages) b, r),
+done as (select board_id, scrape_date from board_pages
+         where regexp_matches(html, {sql_text(TABLE_PATTERN)}))
+select d.board_id, d.scrape_date from d anti join done using (board_id, scrape_date)
+"""

@@ -17,7 +17,9 @@ HEADER_COLUMNS = {"Rk": "rk", "Player": "player", "Team": "team", "Position(s)":
                   "ADP": "adp", "Min": "min_pick", "Max": "max_pick", "# Picks": "picks"}
 INT_HEADERS = ["Rk", "Min", "Max", "# Picks"]
 
-TABLE_PATTERN = (r"(?is)<table\b[^>]*?\bid\s*=\s*(?:\"adp\"|'adp'|adp(?=[\s>]))[^>]*>"
+# An unquoted id must end at white space or the tag's end; written without look-ahead so
+# the same pattern also runs in engines that lack it.
+TABLE_PATTERN = (r"(?is)<table\b[^>]*?\bid\s*=\s*(?:\"adp\"[^>]*|'adp'[^>]*|adp(?:\s[^>]*)?)>"
                  r"(.*?)</table\s*>")
 HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
@@ -117,3 +119,67 @@ def parse_board_pages(pages: DataFrame, html: str = "html") -> DataFrame:
 def rows_type() -> str:
     return ("array<struct<rk:int,player:string,team:string,position:string,"
             "adp:decimal(7,2),min_pick:int,max_pick:int,picks:int>>")
+
+
+# DuckDB statement of the same parse, for tests that compare both engines: the same
+# patterns, entity decoding and conversions, one row per page.
+def sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _cell_text_sql(x: str) -> str:
+    no_tags = f"regexp_replace({x}, '<[^>]*>', '', 'g')"
+    code = (f"case when regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 1) != '' "
+            f"then try_cast('0x' || regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 2) as bigint) "
+            f"else try_cast(regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 2) as bigint) end")
+    numeric = (f"list_reduce(list_distinct(regexp_extract_all({no_tags}, "
+               f"{sql_text(NUMERIC_ENTITY)}, 0)), lambda acc, e: case when {code} between 1 "
+               f"and 65535 then replace(acc, e, chr(({code})::integer)) else acc end, {no_tags})")
+    out = numeric
+    for entity, char in NAMED_ENTITIES:
+        out = f"replace({out}, {sql_text(entity)}, {sql_text(char)})"
+    return f"regexp_replace({out}, '^\\s+|\\s+$', '', 'g')"
+
+
+_REQUIRED_SQL = "[" + ", ".join(sql_text(h) for h in REQUIRED_HEADERS) + "]"
+
+
+def _typed_sql(h: str) -> str:
+    cell = f"r[list_position(headers, {sql_text(h)})]"
+    if h in INT_HEADERS:
+        return f"try_cast({cell} as integer)"
+    if h == "ADP":
+        return f"try_cast({cell} as decimal(7,2))"
+    return cell
+
+
+_ROW_SQL = ", ".join(f"{c} := {_typed_sql(h)}" for h, c in HEADER_COLUMNS.items())
+
+
+PARSED_PAGES_SQL = f"""
+with p as (select *, regexp_matches(html, {sql_text(TABLE_PATTERN)}) as has_table,
+                  regexp_extract(html, {sql_text(TABLE_PATTERN)}, 1) as tbl
+           from board_pages),
+c as (select *,
+        list_transform(regexp_extract_all(tbl, {sql_text(HEADER_CELL)}, 1),
+                       lambda x: {_cell_text_sql("x")}) as headers,
+        list_transform(list_filter(regexp_extract_all(tbl, {sql_text(ROW)}, 1),
+                                   lambda r: regexp_matches(r, '(?is)<td\\b')),
+                       lambda r: list_transform(regexp_extract_all(r, {sql_text(DATA_CELL)}, 1),
+                                                lambda x: {_cell_text_sql("x")})) as cells
+      from p),
+t as (select *,
+        list_filter({_REQUIRED_SQL}, lambda h: not list_contains(headers, h)) as missing,
+        list_transform(cells, lambda r: struct_pack({_ROW_SQL})) as rows
+      from c),
+s as (select *, case when not has_table then 'no_table'
+                     when len(missing) > 0 or len(list_filter(rows, lambda r: r.rk is null
+                          or r.adp is null or r.min_pick is null or r.max_pick is null
+                          or r.picks is null)) > 0 then 'unparsed'
+                     else 'ok' end as status
+      from t)
+select page_id, board_id, scrape_date, start_date, captured_at, status,
+       (case when status = 'ok' then len(rows) else 0 end)::integer as n_rows,
+       case when has_table then missing end as missing_columns, rows
+from s
+"""

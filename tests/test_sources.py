@@ -303,3 +303,20 @@ def test_made_up_files_match_sql(spark, tmp_path, which):
                      "rejects": (rejects, landed.BOARD_FILE_REJECTS_SQL),
                      "status": (collection.board_file_status(df), landed.BOARD_FILE_STATUS_SQL)}[which]
     assert assert_same(spark_df, duck(tmp_path), sql) > 0
+
+
+@pytest.mark.parametrize("which", ["status", "rows"])
+def test_made_up_pages_match_sql(spark, tmp_path, which):
+    import pyarrow as pa
+
+    from tests.compare import assert_same, duck
+
+    table = pa.Table.from_pylist([dict(zip(BOARD_PAGES.fieldNames(), r)) for r in MADE_UP_PAGES])
+    pq.write_table(table, tmp_path / "board_pages.parquet")
+    for name in ["adp_snapshots", "board_files", "draft_picks", "rookie_list", "roster", "plays"]:
+        pq.write_table(pa.table({"x": [1]}), tmp_path / f"{name}.parquet")
+    df = spark.createDataFrame(MADE_UP_PAGES, BOARD_PAGES)
+    spark_df, sql = {"status": (collection.board_page_status(df), collection.BOARD_PAGE_STATUS_SQL),
+                     "rows": (collection.collect_daily_boards(df)[0],
+                              collection.COLLECT_DAILY_BOARDS_SQL)}[which]
+    assert assert_same(spark_df, duck(tmp_path), sql) > 0
