@@ -307,3 +307,13 @@ select board_id, player, count(*) as days, count(ch) as changes,
        max(-ch) as biggest_rise, max(ch) as biggest_fall
 from c group by board_id, player
 """
+
+PLAYER_RANK_SERIES_SQL = f"""
+with g as (select board_id, player,
+                  list(struct_pack(scrape_date := scrape_date, rk := rk, adp := adp::double,
+                                   picks := picks) order by scrape_date, rk) as series
+           from {DISTINCT_SNAPSHOTS_SQL} group by board_id, player)
+select board_id, player, len(series)::bigint as n, series[1].scrape_date as first_date,
+       series[-1].scrape_date as last_date, series
+from g
+"""

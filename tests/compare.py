@@ -8,6 +8,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["adp_snapshots", "board_pages", "board_files", "draft_picks", "rookie_list", "roster",
           "plays"]
@@ -22,6 +23,8 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6) + 0.0
     if isinstance(v, decimal.Decimal):
