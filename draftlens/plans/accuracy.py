@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from draftlens.functions.expr import normalize_name
 from draftlens.operators.band import loess_band
 from draftlens.operators.ranking import bucketed_row_number
-from draftlens.operators.stats import loess_curve, pearson
+from draftlens.operators.stats import (loess_curve, loess_curve_sql, pearson_exact,
+                                      pearson_exact_sql)
 from draftlens.plans.boards import DAILY_BOARD_RANK_SQL, RANK_BUCKET, board_rows, daily_board_rank
 from draftlens.plans.scoring import (EXCLUDED_GAMES, MAX_WEEK, SEASON_RESULTS_SQL, SEASONS,
                                      season_results)
@@ -36,8 +37,7 @@ def adp_accuracy(snapshots: DataFrame, results: DataFrame,
         F.col("full_player_name").alias("__name"), F.col("rank").alias("__finish"))
     pairs = ranked.join(finish, "__name", "left")
     return pairs.groupBy("board_id", "scrape_date", "position").agg(
-        pearson(F.col("board_rank").cast("double"), F.col("__finish").cast("double"))
-        .alias("estimate"))
+        pearson_exact(F.col("board_rank"), F.col("__finish")).alias("estimate"))
 
 
 def accuracy_curve(accuracy: DataFrame, span: float = 0.75, grid: int = 80) -> DataFrame:
@@ -103,12 +103,9 @@ def roster_namesakes(roster: DataFrame) -> DataFrame:
 ADP_ACCURACY_SQL = f"""
 with f as ({SEASON_RESULTS_SQL}),
 b as (select * from ({DAILY_BOARD_RANK_SQL}) where position != 'TDSP'),
-p as (select b.board_id, b.scrape_date, b.position, b.board_rank::double as x,
-             f.rank::double as y
+p as (select b.board_id, b.scrape_date, b.position, b.board_rank as x, f.rank as y
       from b left join f on replace(b.player, '.', '') = f.full_player_name)
-select board_id, scrape_date, position,
-       case when regr_count(y, x) >= 3 and regr_sxx(y, x) > 0 and regr_syy(y, x) > 0
-            then regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) end as estimate
+select board_id, scrape_date, position, {pearson_exact_sql("x", "y")} as estimate
 from p group by all
 """
 
@@ -144,3 +141,8 @@ select full_player_name, count(distinct player_id) as n_ids,
 from roster where full_player_name is not null
 group by full_player_name having count(distinct player_id) >= 2
 """
+
+ACCURACY_CURVE_SQL = loess_curve_sql(f"""
+select board_id, position, datediff('day', date '1970-01-01', scrape_date) as x, estimate as y
+from ({ADP_ACCURACY_SQL}) where estimate between 0 and 1
+""", ["board_id", "position"])

@@ -195,3 +195,9 @@ done as (select board_id, scrape_date from board_pages
          where regexp_matches(html, {sql_text(TABLE_PATTERN)}))
 select d.board_id, d.scrape_date from d anti join done using (board_id, scrape_date)
 """
+
+EXPORT_BOARD_CSV_SQL = """
+select (row_number() over (order by board_id, scrape_date, rk) - 1)::bigint as idx, board_id,
+       rk, player, team, position, adp, min_pick, max_pick, picks, scrape_date, start_date
+from adp_snapshots
+"""

@@ -226,3 +226,18 @@ def test_scan_hints_keep_results_and_reach_the_scan(spark, data_dir):
         boards.recent_week_board(snaps, latest_from=dt.date(2020, 8, 31)).explain("formatted")
     pushed = [line for line in out.getvalue().splitlines() if "PushedFilters" in line]
     assert any("GreaterThanOrEqual(scrape_date,2020-08-24)" in line for line in pushed)
+
+
+def test_exact_pearson_on_ranks(spark):
+    from draftlens.operators.stats import pearson_exact
+
+    rows = [("p", 1, 1), ("p", 2, 2), ("p", 10, 3), ("zero", 1, 2), ("zero", 2, 1),
+            ("zero", 3, 1), ("zero", 4, 2), ("const", 1, 5), ("const", 2, 5), ("const", 3, 5),
+            ("perfect", 3, 30), ("perfect", 1, 10), ("perfect", 2, 20), ("pairs", 1, 1),
+            ("pairs", 2, 2), ("pairs", 3, None)]
+    df = spark.createDataFrame(rows, "g string, x int, y int")
+    got = {r["g"]: r["r"] for r in
+           df.groupBy("g").agg(pearson_exact(F.col("x"), F.col("y")).alias("r")).collect()}
+    assert got["p"] == pytest.approx(0.912245, abs=1e-6)
+    assert got["zero"] == 0.0 and got["perfect"] == 1.0
+    assert got["const"] is None and got["pairs"] is None
