@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="draftlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. draft_trend")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("output", nargs="?", help="folder to write the result to")
+    parser.add_argument("output", nargs="?", help="new folder to write the result to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master (default: as configured)")
     args = parser.parse_args(argv)
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"draftlens-{args.job}", master=args.master)
     result = getattr(jobs, f"run_{args.job}")(spark, args.tables)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -313,7 +313,7 @@ def run_collect_daily_boards(spark: SparkSession, root: str) -> DataFrame:
     """Writes the collected boards by date and the page status; returns the boards."""
     work = new_work_dir(spark, "collect")
     rows, status = collection.collect_daily_boards(_pages(spark, root))
-    status.write.mode("overwrite").parquet(f"{work}/page_status")
+    status.write.mode("errorifexists").parquet(f"{work}/page_status")
     collection.write_board_dates(rows, f"{work}/boards")
     return collection.read_board_table(spark, f"{work}/boards")
 
@@ -339,7 +339,7 @@ def run_load_board_files(spark: SparkSession, root: str) -> DataFrame:
     """Loads landed files, writes rows by date and the quarantine; returns the rows."""
     work = new_work_dir(spark, "landed")
     rows, rejects = collection.load_board_files(_files(spark, root))
-    rejects.write.mode("overwrite").parquet(f"{work}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
     collection.write_board_dates(rows, f"{work}/boards")
     return collection.read_board_table(spark, f"{work}/boards")
 

@@ -111,7 +111,7 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
         todo = in_range
     rows, status = collect_daily_boards(todo)
     status.write.mode("append").parquet(status_path)
-    rows.write.mode("overwrite").partitionBy("scrape_date").parquet(staging)
+    rows.write.mode("errorifexists").partitionBy("scrape_date").parquet(staging)
     added = read_board_table(spark, staging)
     added.write.mode("append").partitionBy("scrape_date").parquet(target)
     return read_board_table(spark, staging)
@@ -146,13 +146,14 @@ def export_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def export_board_csv(snapshots: DataFrame, path: str) -> None:
-    """Writes the board table as one CSV file with a header, in ``idx`` order.
+    """Writes the board table as one CSV file with a header, in ``idx`` order, into a
+    folder that must not exist yet (nothing already there is replaced).
 
     The sort is distributed; only the final write is a single task, which is what a
     single file needs.
     """
     rows = export_rows(snapshots).orderBy("idx")
-    (rows.coalesce(1).write.mode("overwrite").option("header", True)
+    (rows.coalesce(1).write.mode("errorifexists").option("header", True)
      .options(**CSV_TEXT_EXACT).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
