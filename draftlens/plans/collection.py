@@ -102,7 +102,10 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
     """
     in_range = pages.where((F.col("scrape_date") >= F.lit(start)) & (F.col("scrape_date") < F.lit(end)))
     try:
-        present = read_board_table(spark, target).select("board_id", "scrape_date").distinct()
+        # The target is partitioned by date, so the range filter prunes to the run's dates.
+        present = (read_board_table(spark, target)
+                   .where((F.col("scrape_date") >= F.lit(start)) & (F.col("scrape_date") < F.lit(end)))
+                   .select("board_id", "scrape_date").distinct())
         todo = in_range.join(present, ["board_id", "scrape_date"], "left_anti")
     except AnalysisException as err:
         # A target that does not exist yet holds no dates.
