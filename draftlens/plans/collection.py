@@ -20,6 +20,8 @@ from draftlens.sources import landed
 from draftlens.sources.html import PARSED_PAGES_SQL, TABLE_PATTERN, parse_board_pages, sql_text
 
 PAGE_KEYS = ["page_id", "board_id", "scrape_date", "start_date", "captured_at"]
+# Spark's CSV writer and reader trim outer spaces by default; names keep theirs.
+CSV_TEXT_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -60,15 +62,24 @@ def collect_daily_boards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows_from_parsed(parsed), status
 
 
-def write_board_dates(rows: DataFrame, path: str) -> None:
-    """Writes board rows partitioned by date, replacing every date written."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scrape_date").parquet(path))
+def write_board_dates(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes board rows partitioned by date, replacing every date written (and no
+    other). ``fmt`` is ``parquet`` or ``csv`` (with a header, names kept exactly)."""
+    writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("scrape_date"))
+    if fmt == "csv":
+        writer.option("header", True).options(**CSV_TEXT_EXACT).csv(path)
+    else:
+        writer.parquet(path)
 
 
-def read_board_table(spark: SparkSession, path: str) -> DataFrame:
+def read_board_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A board table written by these jobs, columns in the standard order."""
-    return spark.read.schema(BOARD_ROW).parquet(path).select(*BOARD_ROW.fieldNames())
+    reader = spark.read.schema(BOARD_ROW)
+    if fmt == "csv":
+        reader = reader.option("header", True).options(**CSV_TEXT_EXACT)
+        return reader.csv(path).select(*BOARD_ROW.fieldNames())
+    return reader.parquet(path).select(*BOARD_ROW.fieldNames())
 
 
 def date_spine(boards: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -160,9 +171,6 @@ def export_board_csv(snapshots: DataFrame, path: str) -> None:
      .options(**CSV_TEXT_EXACT).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-# Spark's CSV writer and reader trim outer spaces by default; names keep theirs.
-CSV_TEXT_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 EXPORT_SCHEMA = ("idx long, board_id long, rk int, player string, team string, "
                  "position string, adp decimal(7,2), min_pick int, max_pick int, picks int, "
                  "scrape_date date, start_date date")

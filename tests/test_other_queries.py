@@ -185,3 +185,22 @@ def test_lookup_csv_with_quotes(spark, tmp_path):
     assert got.schema.fieldNames() == ROOKIE_LIST.fieldNames()
     assert sorted(tuple(r) for r in got.collect()) == [
         ("D'Andre Hill", 1), ("Smith, Jr.", 1), ("Trailing ", 1)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_board_dates_round_trip_and_replace_only_their_dates(spark, data_dir, tmp_path, fmt):
+    from pyspark.sql import functions as F
+
+    rows = collection.read_board_table(spark, str(data_dir / "sf0.01" / "adp_snapshots.parquet"))
+    path = str(tmp_path / "boards")
+    collection.write_board_dates(rows, path, fmt)
+    first_day = rows.agg(F.min("scrape_date")).first()[0]
+    # Rewriting one date leaves the others as they were.
+    collection.write_board_dates(rows.where(F.col("scrape_date") == first_day)
+                                 .withColumn("picks", F.lit(0)), path, fmt)
+    back = collection.read_board_table(spark, path, fmt)
+    assert back.count() == rows.count()
+    changed = back.where(F.col("picks") == 0).select("scrape_date").distinct().collect()
+    assert [r[0] for r in changed] == [first_day]
+    names = {r["player"] for r in back.collect()}
+    assert names == {r["player"] for r in rows.collect()}
