@@ -13,13 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from draftlens.plans import collection
 from draftlens.plans.picks import PICK_COLUMNS, daily_boards_from_picks
-from draftlens.schemas import BOARD_ROW
+from draftlens.schemas import ADP, BOARD_ROW
 from draftlens.sources import landed
 from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
-                                        run_until_caught_up, store_batch)
+                                        read_target, run_until_caught_up, store_batch)
 
 # Boards are spread over this many buckets inside each day partition.
 BOARD_BUCKETS = 16
@@ -66,7 +68,14 @@ def _board_day_handler(store: str, target: str, day: str,
 
 
 def read_board_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*BOARD_ROW.fieldNames())
+    return read_target(spark, target, BOARD_ROW)
+
+
+PICK_BOARD = StructType([StructField(n, t) for n, t in [
+    ("board_id", LongType()), ("scrape_date", DateType()), ("rk", IntegerType()),
+    ("player", StringType()), ("team", StringType()), ("position", StringType()),
+    ("adp", ADP), ("min_pick", IntegerType()), ("max_pick", IntegerType()),
+    ("picks", LongType())]])
 
 
 def ingest_pages_incremental(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
@@ -130,6 +139,4 @@ def picks_stream_daily_board(spark: SparkSession, picks: DataFrame, work: str) -
 
     handler = _board_day_handler(store, target, "draft_date", recompute)
     run_until_caught_up(picks, f"{work}/checkpoint", handler)
-    return (spark.read.parquet(target)
-            .select("board_id", "scrape_date", "rk", "player", "team", "position", "adp",
-                    "min_pick", "max_pick", "picks"))
+    return read_target(spark, target, PICK_BOARD)

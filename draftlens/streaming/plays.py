@@ -19,7 +19,7 @@ from draftlens.plans.scoring import (EXCLUDED_GAMES, LOADED_COLUMNS, MAX_WEEK, S
 from draftlens.schemas import COPY_KEYS
 from draftlens.sources.tables import distinct_rows
 from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
-                                        run_until_caught_up, store_batch)
+                                        read_target, run_until_caught_up, store_batch)
 
 # Games are spread over this many target partitions.
 GAME_BUCKETS = 64
@@ -81,5 +81,7 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
                              ["game_bucket"])
 
     run_until_caught_up(plays, f"{work}/checkpoint", handle)
-    columns = [c for c in spark.read.parquet(target).columns if c != "game_bucket"]
-    return spark.read.parquet(target).select(*columns)
+    # The published columns, from the batch job's plan over no plays.
+    empty = spark.createDataFrame([], plays.schema).select(*LOADED_COLUMNS)
+    schema = game_box_score(empty, roster, excluded).drop("__half", "__full").schema
+    return read_target(spark, target, schema)

@@ -15,7 +15,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark import StorageLevel
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 
@@ -55,3 +57,13 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store)
+
+
+def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The target table read back with its schema; empty while no batch has written rows."""
+    try:
+        return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

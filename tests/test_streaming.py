@@ -85,3 +85,40 @@ def test_replayed_batch_overwrites_itself(spark, tmp_path):
     store_batch(batch.limit(1), store, ["day"], 8)
     rows = sorted(tuple(r) for r in spark.read.parquet(store).collect())
     assert rows == [("a", 1, 7), ("a", 1, 8), ("b", 2, 7)]
+
+
+def _land_rows(spark, rows, schema, folder, name, cuts):
+    for i, part in enumerate(cuts):
+        spark.createDataFrame([rows[j] for j in part], schema).coalesce(1).write.mode(
+            "errorifexists").parquet(f"{folder}/{name}_{i:03d}")
+
+
+@pytest.mark.parametrize("kind", ["pages", "files"])
+def test_made_up_inputs_stream_like_batch(spark, tmp_path, kind):
+    import glob
+    import shutil
+
+    from draftlens.plans import collection
+    from draftlens.schemas import BOARD_FILES, BOARD_PAGES
+    from tests.test_sources import MADE_UP_PAGES, _made_up_lines
+
+    rows, schema, name = ((MADE_UP_PAGES, BOARD_PAGES, "board_pages") if kind == "pages"
+                          else (_made_up_lines(), BOARD_FILES, "board_files"))
+    batch = spark.createDataFrame(rows, schema)
+    expected = normalized((collection.collect_daily_boards(batch)[0] if kind == "pages"
+                           else collection.load_board_files(batch)[0]).collect())
+    staging, landing, work = (str(tmp_path / d) for d in ("staging", "landing", "work"))
+    # Later captures and retried files arrive in later batches, after earlier ones.
+    order = sorted(range(len(rows)), key=lambda i: rows[i][4] if kind == "files" else rows[i][4])
+    cuts = [order[i::3] for i in range(3)]
+    _land_rows(spark, rows, schema, staging, name, cuts)
+    import os
+    os.makedirs(landing)
+    for i, folder in enumerate(sorted(glob.glob(f"{staging}/{name}_*"))):
+        part = glob.glob(f"{folder}/*.parquet")[0]
+        shutil.copy(part, f"{landing}/{name}_{i:03d}.parquet")
+        stream = table_stream(spark, landing, name)
+        run = (stream_boards.ingest_pages_incremental if kind == "pages"
+               else stream_boards.ingest_files_incremental)
+        got = run(spark, stream, work)
+    assert normalized(got.collect()) == expected
