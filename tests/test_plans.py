@@ -31,3 +31,16 @@ def test_python_only_where_needed(spark, data_dir, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     python_nodes = [n for n in ("MapInPandas", "FlatMapGroupsInPandas") if n in plan]
     assert python_nodes == ([PANDAS[name]] if name in PANDAS else [])
+
+
+# Jobs allowed a single-partition exchange, each over a small aggregate: the per-season
+# count table behind a median, and the one-row sums of a least-squares fit.
+SINGLE_PARTITION = {"pass_plays_scored", "rush_plays_scored", "target_plays_scored",
+                    "expected_pass_points_fit", "expected_target_points_fit",
+                    "expected_rush_points_fit"}
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_no_data_funnels_through_one_partition(spark, data_dir, name):
+    plan = _plan(getattr(jobs, f"run_{name}")(spark, str(data_dir / "sf0.001")))
+    assert ("SinglePartition" in plan) == (name in SINGLE_PARTITION)
