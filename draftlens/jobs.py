@@ -248,10 +248,14 @@ def _picks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "draft_picks")
 
 
+# The range used when a table holds no dates at all: empty, so the jobs return no rows.
+NO_DATES = (dt.date(1970, 1, 1), dt.date(1969, 12, 31))
+
+
 def _date_range(df: DataFrame, column: str) -> tuple[dt.date, dt.date]:
     """First and last value of a date column: one small aggregate row."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]
+    return (row["lo"], row["hi"]) if row["lo"] is not None else NO_DATES
 
 
 def run_board_from_picks(spark: SparkSession, root: str) -> DataFrame:
@@ -264,10 +268,9 @@ def run_board_from_picks(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_boards_from_picks(spark: SparkSession, root: str) -> DataFrame:
     """Recomputes every board day and writes it partitioned by date; returns it read back."""
     path = new_work_dir(spark, "boards-from-picks")
-    picks_plan.write_daily_boards(picks_plan.daily_boards_from_picks(_picks(spark, root)), path)
-    return (spark.read.parquet(path)
-            .select("board_id", "scrape_date", "rk", "player", "team", "position", "adp",
-                    "min_pick", "max_pick", "picks"))
+    boards_df = picks_plan.daily_boards_from_picks(_picks(spark, root))
+    picks_plan.write_daily_boards(boards_df, path)
+    return spark.read.schema(boards_df.schema).parquet(path).select(*boards_df.columns)
 
 
 def run_position_runs(spark: SparkSession, root: str) -> DataFrame:

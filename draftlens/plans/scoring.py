@@ -59,8 +59,9 @@ def stored_plays(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
     """
     spark = plays.sparkSession
     path = new_work_dir(spark, "loaded-plays")
-    store_seasons(loaded_plays(plays, seasons, max_week), path)
-    stored = spark.read.parquet(path)
+    loaded = loaded_plays(plays, seasons, max_week)
+    store_seasons(loaded, path)
+    stored = spark.read.schema(loaded.schema).parquet(path)
     if seasons is not None:
         stored = stored.where(F.col("season").isin(list(seasons)))
     return stored.select(*LOADED_COLUMNS)

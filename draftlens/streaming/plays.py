@@ -64,6 +64,8 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
         if seasons is not None:
             kept = kept.where(F.col("season").isin(list(seasons)))
         kept = kept.select(*STORED).withColumn("game_bucket", game_bucket())
+        if kept.isEmpty():
+            return
         store_batch(kept, store, ["game_bucket"], batch_id)
         # One row per team and game seen in this batch: the numbering input.
         batch_games = (kept.groupBy("season", "game_id", "posteam", "game_bucket")

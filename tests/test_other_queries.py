@@ -204,3 +204,16 @@ def test_board_dates_round_trip_and_replace_only_their_dates(spark, data_dir, tm
     assert [r[0] for r in changed] == [first_day]
     names = {r["player"] for r in back.collect()}
     assert names == {r["player"] for r in rows.collect()}
+
+
+def test_jobs_on_empty_tables(spark, tmp_path):
+    from draftlens import jobs as all_jobs
+    from draftlens.schemas import SCHEMAS
+
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    names = sorted(n[len("run_"):] for n in dir(all_jobs) if n.startswith("run_"))
+    for name in names:
+        rows = getattr(all_jobs, f"run_{name}")(spark, str(tmp_path)).collect()
+        # The fits still report their terms (with null estimates and n = 0).
+        assert all(r["estimate"] is None for r in rows) if name.endswith("_fit") else not rows, name
