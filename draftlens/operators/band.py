@@ -78,10 +78,15 @@ def t_quantile(p: float, dof: float) -> float:
         tail = 0.5 * _incomplete_beta(dof / 2, 0.5, dof / (dof + t * t))
         return 1 - tail if t > 0 else tail
 
-    lo, hi = -1e3, 1e3
-    for _ in range(200):
+    hi = 1.0
+    while cdf(hi) < p and hi < 1e300:  # widen until the quantile is bracketed
+        hi *= 2
+    lo = -hi
+    for _ in range(400):
         mid = (lo + hi) / 2
         lo, hi = (mid, hi) if cdf(mid) < p else (lo, mid)
+        if hi - lo <= 1e-12 * max(1.0, abs(mid)):
+            break
     return (lo + hi) / 2
 
 
