@@ -9,14 +9,20 @@ accuracy, so its length is bounded by the days it covers.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+# Functions of this module run inside Python workers (the grouped pandas steps); shipping
+# them with the task means workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def group_apply(df: DataFrame, keys: Sequence[str],
                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType) -> DataFrame:
