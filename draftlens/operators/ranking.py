@@ -33,13 +33,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def bucketed_row_number(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                         bucket: Column, name: str, *, descending: bool = False,
-                        nulls_last: bool = False) -> DataFrame:
+                        nulls_last: bool = False, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1..n within ``partition_by`` in ``order_by`` order.
 
     ``bucket`` must never decrease along the ordering (never increase when
     ``descending``), with its nulls placed as ``nulls_last`` says, e.g. the leading sort
     key itself. Rows that tie on the whole ordering get distinct, arbitrary numbers, so
-    give a total order when the result must be deterministic.
+    give a total order when the result must be deterministic. ``kind`` is the type of
+    ``name``; pass ``long`` where a partition may hold more than 2^31 rows.
     """
     parts = list(partition_by)
     b = "__bucket"
@@ -53,7 +54,7 @@ def bucketed_row_number(df: DataFrame, partition_by: Sequence[str], order_by: Se
     inner = Window.partitionBy(*parts, b).orderBy(*order_by)
     numbered = with_bucket.withColumn(name, F.row_number().over(inner))
     joined = null_safe_join(numbered, offsets, [*parts, b])
-    return (joined.withColumn(name, (F.col(name) + F.col("__offset")).cast("int"))
+    return (joined.withColumn(name, (F.col(name) + F.col("__offset")).cast(kind))
             .drop(b, "__offset"))
 
 
