@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from draftlens.operators.ranking import null_safe_join
 from draftlens.session import new_work_dir
 
-# A table of at most this many narrow rows may be broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The largest table that is broadcast, in bytes of its values.
+BROADCAST_BYTES = 16 << 20
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
@@ -27,14 +27,25 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def value_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``; nested values count as their JSON text."""
+    size = F.lit(16)
+    for field in df.schema:
+        column, kind = F.col(field.name), field.dataType.typeName()
+        if kind in ("array", "map", "struct"):
+            column, kind = F.to_json(F.struct(column)), "string"
+        size += F.coalesce(F.octet_length(column), F.lit(0)) if kind in ("string", "binary") else 8
+    return df.agg(F.sum(size.cast("long"))).first()[0] or 0
+
+
 def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-               rows: int = BROADCAST_ROWS) -> DataFrame:
+               most: int = BROADCAST_BYTES) -> DataFrame:
     """Join on ``keys`` (null matches null), broadcasting ``right`` only if it is small.
 
-    ``right`` must be a stored table of narrow rows; it is counted first. Above ``rows``
+    ``right`` must be a stored table; its values are measured first. Above ``most`` bytes
     both sides are shuffled, where adaptive execution splits skewed keys.
     """
-    small = right.limit(rows + 1).count() <= rows
+    small = value_bytes(right) <= most
     return null_safe_join(left, F.broadcast(right) if small else right, keys, how)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.common import sized_join, store
+from draftlens.operators.ranking import null_safe_join
 from draftlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -77,8 +78,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     suspects = store(candidates.select("doc").distinct(), "suspects")
     suspected = sized_join(source, suspects, ["doc"], "left_semi").select(
         "doc", _shingles(F.col("words"), words).alias("own"))
-    pairs = sized_join(sized_join(candidates, targets, ["item"], rows=20_000),
-                       suspected, ["doc"], rows=0)
+    pairs = null_safe_join(sized_join(candidates, targets, ["item"]), suspected, ["doc"])
     shared = F.size(F.array_intersect("own", "shingles"))
     return (pairs.select("doc", "item", shared.alias("shared"), F.size("shingles").alias("shingles"))
             .where(F.col("shared") >= F.col("shingles") * least - 1e-9)
