@@ -26,10 +26,10 @@ MAX_LABELLED = 20_000
 # The most telling word beginnings kept.
 MAX_SIGNS = 50_000
 # Strength of the prior share of toxic documents when a sign has been seen rarely.
-PRIOR_DOCUMENTS = 10.0
-STEM_LENGTHS = (3, 4, 5, 6)
+PRIOR_DOCUMENTS = 4.0
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Words whose evidence counts for a document, strongest first.
-TOP_WORDS = 3
+TOP_WORDS = 6
 
 # Letters that a symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
