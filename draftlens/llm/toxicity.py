@@ -67,9 +67,8 @@ class CharacterModel:
     def decode(self, word: str) -> str:
         """The most likely letters behind a disguised lower-case word.
 
-        Each run of one symbol is a step of the lattice. It may stand for one or two of
-        its letters, or for one letter only if the symbol is a look-alike. Separators are
-        passed over. States are the last three bytes, so the best path is exact.
+        Each run of one symbol is a step of the lattice. It stands for one or two of its
+        letters, or of the letters that the symbol looks like. Separators are passed over. States are the last three bytes, so the best path is exact.
         """
         paths = {b"   ": (0.0, "")}
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
@@ -79,7 +78,8 @@ class CharacterModel:
                 if length > 1:
                     options.append((symbol * 2, REPEAT_COST * (length - 2)))
             else:
-                options = [(letter, SYMBOL_COST) for letter in LOOKALIKES.get(symbol, "")]
+                options = [(letter * n, SYMBOL_COST) for letter in LOOKALIKES.get(symbol, "")
+                           for n in range(1, min(length, 2) + 1)]
             if not options:
                 continue
             longer: dict[bytes, tuple[float, str]] = {}
