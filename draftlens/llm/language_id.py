@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 # The context trees keep this many four-byte sequences per language, the most frequent ones.
 MAX_SEQUENCES = 200_000
 # Bytes scored at once in a task.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 # Letters and bytes beyond ASCII keep their value; everything else is one gap symbol.
 _SYMBOLS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
 

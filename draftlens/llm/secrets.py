@@ -150,6 +150,10 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.drop("secrets").withColumn("secrets", spans(F.col(text)))
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind))
+
+
 def _listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
                         ",")
@@ -159,8 +163,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per pattern kind, a digest of those, and all spans."""
     found = scan(read_table(spark, folder, "documents").select("doc_id", "text"))
     by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*PATTERN_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in PATTERN_KINDS]
+    counts = [_count(kind).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return found.select("doc_id", *counts,
                         F.sha2(_listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))
