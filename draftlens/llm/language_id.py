@@ -20,7 +20,7 @@ from draftlens.sources.tables import read_table
 
 UNDETERMINED = "und"
 # The context trees keep this many four-byte sequences per language, the most frequent ones.
-MAX_SEQUENCES = 200_000
+MAX_SEQUENCES = 30_000
 # Bytes scored at once in a task.
 PIECE_BYTES = 1 << 19
 # Letters and bytes beyond ASCII keep their value; everything else is one gap symbol.
