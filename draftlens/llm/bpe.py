@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from draftlens.llm.common import short_batches
 from draftlens.sources.tables import read_table
 
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 # Text handled at once in a task, and distinct words remembered between such pieces.
-PIECE_BYTES = 8 << 20
-REMEMBERED_WORDS = 500_000
+PIECE_BYTES = 2 << 20
+REMEMBERED_WORDS = 400_000
 _SPACE = regex.compile(rb"[ \t-\r]")
 
 
@@ -268,7 +269,7 @@ def encode_documents(docs: DataFrame, text: str, definition: str,
 
     schema = rest.select("*", F.array(F.lit(0)).alias("ids"),
                          *([F.lit("").alias(decoded)] if decoded else [])).schema
-    return source.mapInArrow(run, schema)
+    return short_batches(source).mapInArrow(run, schema)
 
 
 def digests(ids: str, decoded: str) -> dict[str, Column]:

@@ -15,6 +15,23 @@ from draftlens.session import new_work_dir
 BROADCAST_BYTES = 16 << 20
 
 
+# Documents handed to a Python worker at once; some of them are long.
+BATCH_ROWS = 1000
+
+
+def short_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session's Arrow batches cut to ``BATCH_ROWS`` rows.
+
+    This bounds the memory of workers that read whole texts. It holds for later queries
+    of the session too; a smaller setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return df
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.common import held_out
+from draftlens.llm.common import held_out, short_batches
 from draftlens.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -87,7 +87,7 @@ def sequence_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
         for name, (seq, n) in held.items():
             yield pd.DataFrame({"label": name, "seq": seq.astype(np.int64), "n": n})
 
-    return (docs.select(F.col(text).alias("text"), F.col(label).alias("label"))
+    return (short_batches(docs).select(F.col(text).alias("text"), F.col(label).alias("label"))
             .mapInPandas(run, "label string, seq long, n long")
             .groupBy("label", "seq").agg(F.sum("n").alias("n")))
 
@@ -171,7 +171,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
     The score is the winner's share of the labels' likelihoods. A null text, or one
     without any letter, is ``und`` with score 0; so is every text if there are no trees.
     """
-    rest = docs.drop("lang_pred", "score")
+    rest = short_batches(docs).drop("lang_pred", "score")
     if trees is None or not trees.labels:
         return rest.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(trees)

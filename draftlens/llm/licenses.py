@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.llm.common import short_batches
 from draftlens.sources.tables import read_table
 
 # Known sentences. Words count, punctuation and white space don't; "..." stands for up to
@@ -139,7 +140,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.Series([[f._asdict() for f in find_licenses(t)] for t in texts], dtype=object)
 
-    return docs.drop("licenses").withColumn("licenses", found(F.col(text)))
+    return short_batches(docs).drop("licenses").withColumn("licenses", found(F.col(text)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.common import sized_join, store
+from draftlens.llm.common import short_batches, sized_join, store
 from draftlens.llm.components import connected_components
 from draftlens.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                                 "fp": [fingerprint(t, words) for t in batch["text"]]})
 
     kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).cast("string").alias("doc"), F.col(text).alias("text"))
+    return (short_batches(docs).select(F.col(key).cast("string").alias("doc"), F.col(text).alias("text"))
             .mapInPandas(run, "doc string, fp long").select(F.col("doc").cast(kind), "fp"))
 
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.llm.common import short_batches
 from draftlens.sources.tables import read_table
 
 # Pattern kinds in their order of report, with the least length of the telling part.
@@ -147,7 +148,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)]
                              for t in texts], dtype=object)
 
-    return docs.drop("secrets").withColumn("secrets", spans(F.col(text)))
+    return short_batches(docs).drop("secrets").withColumn("secrets", spans(F.col(text)))
 
 
 def _count(kind: str) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.common import held_out, sized_join, store
+from draftlens.llm.common import held_out, short_batches, sized_join, store
 from draftlens.llm.language_id import ContextTrees, train
 from draftlens.sources.tables import read_table
 
@@ -237,7 +237,7 @@ def _evidence(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
         for texts in batches:
             yield pd.Series([own.evidence(restorer.words(t)) for t in texts], dtype=object)
 
-    return docs.withColumn("evidence", found(F.col(text)))
+    return short_batches(docs).withColumn("evidence", found(F.col(text)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
