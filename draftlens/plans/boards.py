@@ -7,8 +7,6 @@ here) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,31 +49,16 @@ def _board_bounds(snapshots: DataFrame) -> DataFrame:
                                         F.max("scrape_date").alias("__last"))
 
 
-def first_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS,
-                    first_by: dt.date | None = None) -> DataFrame:
-    """Rows of each board's first ``days`` + 1 days.
-
-    ``first_by``, when every board is known to start on or before it, adds a literal
-    bound that reaches the scan (or prunes date partitions); the result is the same.
-    """
-    if first_by is not None:
-        snapshots = snapshots.where(F.col("scrape_date") <= F.lit(first_by + dt.timedelta(days)))
+def first_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS) -> DataFrame:
+    """Rows of each board's first ``days`` + 1 days."""
     bounds = _board_bounds(snapshots)
     return (board_rows(snapshots, columns).join(bounds, "board_id")
             .where(F.col("scrape_date") <= F.date_add("__first", days))
             .drop("__first", "__last"))
 
 
-def recent_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS,
-                     latest_from: dt.date | None = None) -> DataFrame:
-    """Rows of each board's latest ``days`` + 1 days.
-
-    ``latest_from``, when every board is known to reach it, adds a literal bound that
-    reaches the scan (or prunes date partitions); the result is the same.
-    """
-    if latest_from is not None:
-        snapshots = snapshots.where(
-            F.col("scrape_date") >= F.lit(latest_from - dt.timedelta(days)))
+def recent_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS) -> DataFrame:
+    """Rows of each board's latest ``days`` + 1 days."""
     bounds = _board_bounds(snapshots)
     return (board_rows(snapshots, columns).join(bounds, "board_id")
             .where(F.col("scrape_date") >= F.date_sub("__last", days))
@@ -90,33 +73,27 @@ def _weighted_board(rows: DataFrame, keys: list[str]) -> DataFrame:
     return bucketed_row_number(board, ["board_id"], order, F.col("adp"), "rk", nulls_last=True)
 
 
-def first_week_board(snapshots: DataFrame, days: int = WEEK_DAYS,
-                     first_by: dt.date | None = None) -> DataFrame:
+def first_week_board(snapshots: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """Pick-weighted board of each board's first week, one row per exact player name."""
-    rows = first_week_rows(snapshots, ["board_id", "scrape_date", "player", "adp", "picks"], days,
-                           first_by)
+    rows = first_week_rows(snapshots, ["board_id", "scrape_date", "player", "adp", "picks"], days)
     return _weighted_board(rows, ["player"]).select(
         "board_id", "player", "adp_agg", "picks", "adp", "rk")
 
 
-def recent_week_board(snapshots: DataFrame, days: int = WEEK_DAYS,
-                      latest_from: dt.date | None = None) -> DataFrame:
+def recent_week_board(snapshots: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """Pick-weighted board of each board's latest week, by player, position and team."""
     rows = recent_week_rows(snapshots, ["board_id", "scrape_date", "player", "position", "team",
-                                        "adp", "picks"], days, latest_from)
+                                        "adp", "picks"], days)
     return _weighted_board(rows, ["player", "position", "team"]).select(
         "board_id", "player", "position", "team", "adp_agg", "picks", "adp", "rk")
 
 
 def draft_trend(snapshots: DataFrame, rookies: DataFrame, days: int = WEEK_DAYS,
-                top: int = TOP_RANKS, missing_rank: int = MISSING_START_RANK,
-                first_by: dt.date | None = None, latest_from: dt.date | None = None
-                ) -> DataFrame:
+                top: int = TOP_RANKS, missing_rank: int = MISSING_START_RANK) -> DataFrame:
     """Latest-week rank against the first week, cut to the top ranks, with positional
-    labels and a rookie flag. A negative ``diff`` means the player is rising. The two
-    optional dates are scan hints, as in ``first_week_rows`` and ``recent_week_rows``."""
-    recent = recent_week_board(snapshots, days, latest_from).where(F.col("rk") <= top)
-    first = first_week_board(snapshots, days, first_by).select(
+    labels and a rookie flag. A negative ``diff`` means the player is rising."""
+    recent = recent_week_board(snapshots, days).where(F.col("rk") <= top)
+    first = first_week_board(snapshots, days).select(
         "board_id", "player", F.col("rk").alias("start_rank"))
     rookie_names = rookies.select("player").distinct().withColumn("rookie", F.lit(1))
     trend = (recent.join(first, ["board_id", "player"], "left")

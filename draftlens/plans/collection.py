@@ -154,7 +154,7 @@ def export_rows(snapshots: DataFrame) -> DataFrame:
     and rank order. Rows are numbered per board day and shifted by the rows of earlier
     board days, so no task holds the whole table."""
     day = F.struct("board_id", "scrape_date")
-    numbered = bucketed_row_number(snapshots, [], [F.col("rk")], day, "__rn")
+    numbered = bucketed_row_number(snapshots, [], [F.col("rk")], day, "__rn", kind="long")
     return numbered.select((F.col("__rn") - 1).cast("long").alias("idx"),
                            *EXPORT_COLUMNS[1:])
 
@@ -163,11 +163,10 @@ def export_board_csv(snapshots: DataFrame, path: str) -> None:
     """Writes the board table as one CSV file with a header, in ``idx`` order, into a
     folder that must not exist yet (nothing already there is replaced).
 
-    The sort is distributed; only the final write is a single task, which is what a
-    single file needs.
+    One file needs one writer task; it sorts its rows itself, spilling to disk.
     """
-    rows = export_rows(snapshots).orderBy("idx")
-    (rows.coalesce(1).write.mode("errorifexists").option("header", True)
+    rows = export_rows(snapshots).repartition(1).sortWithinPartitions("idx")
+    (rows.write.mode("errorifexists").option("header", True)
      .options(**CSV_TEXT_EXACT).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 

@@ -146,14 +146,13 @@ RUN_LENGTH = 3
 
 
 def position_runs(picks: DataFrame, min_length: int = RUN_LENGTH) -> DataFrame:
-    """Streaks of consecutive picks (in pick order) at one position within a draft, of at
+    """Streaks of consecutive pick numbers at one position within a draft, of at
     least ``min_length`` picks: when the room starts taking one position in a row."""
     rows = distinct_rows(picks, "draft_picks", ["draft_id", "board_id", "draft_date", "pick",
                                                  "position"])
-    # A draft holds at most num_teams × 20 picks, so these windows stay small.
-    in_draft = Window.partitionBy("draft_id").orderBy("pick")
+    # A draft holds at most num_teams × 20 picks, so this window stays small.
     in_position = Window.partitionBy("draft_id", "position").orderBy("pick")
-    islands = rows.withColumn("__run", F.row_number().over(in_draft)
+    islands = rows.withColumn("__run", F.col("pick")
                               - F.row_number().over(in_position))
     runs = islands.groupBy("draft_id", "board_id", "draft_date", "position", "__run").agg(
         F.min("pick").alias("first_pick"), F.max("pick").alias("last_pick"),
@@ -234,8 +233,7 @@ select *, ({_UTC_DAY_SQL.format(ts="arrived")} - day)::int as days_late from a
 
 POSITION_RUNS_SQL = """
 with s as (select distinct * from draft_picks),
-i as (select *, row_number() over (partition by draft_id order by pick)
-                - row_number() over (partition by draft_id, position order by pick) as run
+i as (select *, pick - row_number() over (partition by draft_id, position order by pick) as run
       from s),
 r as (select draft_id, board_id, draft_date, position, min(pick) as first_pick,
              max(pick) as last_pick, count(*) as length

@@ -19,7 +19,7 @@ INT_HEADERS = ["Rk", "Min", "Max", "# Picks"]
 
 # An unquoted id must end at white space or the tag's end; written without look-ahead so
 # the same pattern also runs in engines that lack it.
-TABLE_PATTERN = (r"(?is)<table\b[^>]*?\bid\s*=\s*(?:\"adp\"[^>]*|'adp'[^>]*|adp(?:\s[^>]*)?)>"
+TABLE_PATTERN = (r"(?is)<table\b[^>]*?\sid\s*=\s*(?:\"adp\"[^>]*|'adp'[^>]*|adp(?:\s[^>]*)?)>"
                  r"(.*?)</table\s*>")
 HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Each field is matched together with the comma before it, on the line with a comma put
 # in front, so every match consumes at least one character.
-FIELD = r",(\"(?:[^\"]|\"\")*\"|[^,]*)"
+FIELD = r",(\"[^\"]*(?:\"\"[^\"]*)*\"|[^,]*)"
 INT_FIELDS = {"Rk": "rk", "Min": "min_pick", "Max": "max_pick", "# Picks": "picks"}
 TEXT_FIELDS = {"Player": "player", "Team": "team", "Position(s)": "position"}
 DATE_FORMAT = "yyyy-MM-dd"

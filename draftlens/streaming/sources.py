@@ -1,17 +1,19 @@
-"""Streaming reads of the stored tables: every Parquet file of one table in a folder."""
+"""Streaming reads of the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.schemas import SCHEMAS
+from draftlens.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``<folder>/<name>*.parquet`` files with the table's schema; new
-    files appearing in the folder are picked up by later runs."""
+    """A file stream over ``<folder>/<name>.parquet``, one file or a folder of part files,
+    with the table's schema; part files added to the folder are picked up by later runs."""
+    # A pattern that matches this one path: a plain path would have to be a folder.
+    path = table_path(folder, name)
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))

@@ -3,6 +3,7 @@ after a restart, with repeated rows, and when a rerun finds nothing new."""
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
@@ -19,8 +20,10 @@ from tests.compare import normalized
 
 
 def _land(table: pa.Table, folder: str, name: str, chunks: list[list[int]], start: int) -> None:
+    """A table stored as a folder, with one part file for each chunk of rows."""
+    os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
     for i, rows in enumerate(chunks):
-        pq.write_table(table.take(rows), f"{folder}/{name}_{start + i:03d}.parquet")
+        pq.write_table(table.take(rows), f"{folder}/{name}.parquet/part-{start + i:03d}.parquet")
 
 
 def _cuts(n: int, seed: int) -> tuple[list[list[int]], list[list[int]]]:
@@ -112,11 +115,10 @@ def test_made_up_inputs_stream_like_batch(spark, tmp_path, kind):
     order = sorted(range(len(rows)), key=lambda i: rows[i][4] if kind == "files" else rows[i][4])
     cuts = [order[i::3] for i in range(3)]
     _land_rows(spark, rows, schema, staging, name, cuts)
-    import os
-    os.makedirs(landing)
+    os.makedirs(f"{landing}/{name}.parquet")
     for i, folder in enumerate(sorted(glob.glob(f"{staging}/{name}_*"))):
         part = glob.glob(f"{folder}/*.parquet")[0]
-        shutil.copy(part, f"{landing}/{name}_{i:03d}.parquet")
+        shutil.copy(part, f"{landing}/{name}.parquet/part-{i:03d}.parquet")
         stream = table_stream(spark, landing, name)
         run = (stream_boards.ingest_pages_incremental if kind == "pages"
                else stream_boards.ingest_files_incremental)

@@ -209,23 +209,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert all(r["lo"] == 1 and r["hi"] == r["n"] == r["d"] for r in ranks)
 
 
-def test_scan_hints_keep_results_and_reach_the_scan(spark, data_dir):
-    import contextlib
-    import io
-
-    from draftlens.sources.tables import read_table
-    root = str(data_dir / "sf0.01")
-    snaps = read_table(spark, root, "adp_snapshots")
-    rookies = read_table(spark, root, "rookie_list")
-    plain = sorted(tuple(r) for r in boards.draft_trend(snaps, rookies).collect())
-    hinted = boards.draft_trend(snaps, rookies, first_by=dt.date(2020, 6, 1),
-                                latest_from=dt.date(2020, 8, 31))
-    assert sorted(tuple(r) for r in hinted.collect()) == plain
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        boards.recent_week_board(snaps, latest_from=dt.date(2020, 8, 31)).explain("formatted")
-    pushed = [line for line in out.getvalue().splitlines() if "PushedFilters" in line]
-    assert any("GreaterThanOrEqual(scrape_date,2020-08-24)" in line for line in pushed)
+def test_position_runs_need_consecutive_picks(spark):
+    day, at = dt.date(2020, 6, 1), dt.datetime(2020, 6, 1)
+    rows = [(d, 1, day, 12, p, f"P{p}", "T", "QB", at) for d, ps in ((1, (1, 2, 7)), (2, (3, 4, 5, 9)))
+            for p in ps]
+    drafted = spark.createDataFrame(rows, "draft_id long, board_id long, draft_date date, num_teams int, "
+                                    "pick int, player string, team string, position string, "
+                                    "recorded_at timestamp")
+    found = [(r.draft_id, r.first_pick, r.last_pick, r.length)
+             for r in picks.position_runs(drafted).collect()]
+    assert found == [(2, 3, 5, 3)]
 
 
 def test_exact_pearson_on_ranks(spark):
