@@ -22,7 +22,7 @@ WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 # Text handled at once in a task, and distinct words remembered between such pieces.
 PIECE_BYTES = 2 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 _SPACE = regex.compile(rb"[ \t-\r]")
 
 
