@@ -277,6 +277,10 @@ def run_position_runs(spark: SparkSession, root: str) -> DataFrame:
     return picks_plan.position_runs(_picks(spark, root))
 
 
+def run_pick_value_vs_board(spark: SparkSession, root: str) -> DataFrame:
+    return picks_plan.pick_value_vs_board(_picks(spark, root), _snapshots(spark, root))
+
+
 def run_drafts_per_day(spark: SparkSession, root: str) -> DataFrame:
     return picks_plan.drafts_per_day(_picks(spark, root))
 
@@ -347,6 +351,15 @@ def run_load_board_files(spark: SparkSession, root: str) -> DataFrame:
     return collection.read_board_table(spark, f"{work}/boards")
 
 
+def run_full_board_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the combined board history by date; returns it read back."""
+    path = new_work_dir(spark, "board-history")
+    rows = collection.full_board_history(_snapshots(spark, root), _files(spark, root),
+                                         _pages(spark, root))
+    collection.write_board_dates(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def run_board_file_rejects(spark: SparkSession, root: str) -> DataFrame:
     return collection.board_file_rejects(_files(spark, root))
 

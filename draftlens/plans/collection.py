@@ -9,12 +9,14 @@ same dates leaves the same table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators.ranking import bucketed_row_number
+from draftlens.plans.boards import board_rows
 from draftlens.schemas import BOARD_ROW
 from draftlens.sources import landed
 from draftlens.sources.html import PARSED_PAGES_SQL, TABLE_PATTERN, parse_board_pages, sql_text
@@ -32,9 +34,12 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 def board_page_status(pages: DataFrame) -> DataFrame:
     """Status of every captured page (ok, unparsed, no_table), rows it yields and the
     required headers it lacks."""
-    return parsed_pages(pages).select(
-        "page_id", "board_id", "scrape_date", "captured_at", "__page.status", "__page.n_rows",
-        "__page.missing_columns")
+    return status_from_parsed(parsed_pages(pages))
+
+
+def status_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.select("page_id", "board_id", "scrape_date", "captured_at", "__page.status",
+                         "__page.n_rows", "__page.missing_columns")
 
 
 def rows_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -57,9 +62,7 @@ def rows_from_parsed(parsed: DataFrame) -> DataFrame:
 def collect_daily_boards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Board rows and the per-page status, from captured pages."""
     parsed = parsed_pages(pages)
-    status = parsed.select("page_id", "board_id", "scrape_date", "captured_at", "__page.status",
-                           "__page.n_rows", "__page.missing_columns")
-    return rows_from_parsed(parsed), status
+    return rows_from_parsed(parsed), status_from_parsed(parsed)
 
 
 def write_board_dates(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -109,7 +112,7 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
 
     The new rows are first written to ``staging`` (a folder unique to this run), then
     appended to ``target``; the staged rows are returned. A second run finds nothing
-    missing and adds nothing.
+    missing and adds nothing; each page has one status row, from the run that first saw it.
     """
     in_range = pages.where((F.col("scrape_date") >= F.lit(start)) & (F.col("scrape_date") < F.lit(end)))
     try:
@@ -124,6 +127,12 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
             raise
         todo = in_range
     rows, status = collect_daily_boards(todo)
+    try:
+        status = status.join(spark.read.parquet(status_path).select("page_id"), "page_id",
+                             "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
     status.write.mode("append").parquet(status_path)
     rows.write.mode("errorifexists").partitionBy("scrape_date").parquet(staging)
     added = read_board_table(spark, staging)
@@ -131,6 +140,21 @@ def daily_collection_run(spark: SparkSession, pages: DataFrame, target: str, sta
     return read_board_table(spark, staging)
 
 
+def full_board_history(snapshots: DataFrame, files: DataFrame, pages: DataFrame) -> DataFrame:
+    """One history from loaded boards, landed files and captured pages, with ``source``
+    (``loaded``, ``file`` or ``page``). Each board day comes whole from the first of them, in
+    this order, that has rows for it."""
+    columns = BOARD_ROW.fieldNames()
+    sources = {"loaded": board_rows(snapshots, columns), "file": load_board_files(files)[0],
+               "page": collect_daily_boards(pages)[0]}
+    parts = [rows.select(*columns, F.lit(name).alias("source"), F.lit(i).alias("__order"))
+             for i, (name, rows) in enumerate(sources.items())]
+    # A window holds the rows of one board day, a few hundred for each source.
+    day = Window.partitionBy("board_id", "scrape_date")
+    return (reduce(DataFrame.unionByName, parts).withColumn("__first", F.min("__order").over(day))
+            .where(F.col("__order") == F.col("__first")).select(*columns, "source"))
+
+
 def load_board_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Board rows from landed CSV lines, and the quarantined lines."""
     parsed = landed.parse_lines(files)
@@ -198,6 +222,16 @@ with w as (select * from (
 select board_id, scrape_date, start_date, unnest(rows, recursive := true) from w
 """
 
+_BOARD_ROW_SQL = ", ".join(BOARD_ROW.fieldNames())
+
+FULL_BOARD_HISTORY_SQL = f"""
+select {_BOARD_ROW_SQL}, source from (
+  select 1 as o, 'loaded' as source, {_BOARD_ROW_SQL} from (select distinct * from adp_snapshots)
+  union all select 2, 'file', {_BOARD_ROW_SQL} from ({landed.LOAD_BOARD_FILES_SQL})
+  union all select 3, 'page', {_BOARD_ROW_SQL} from ({COLLECT_DAILY_BOARDS_SQL}))
+qualify o = min(o) over (partition by board_id, scrape_date)
+"""
+
 MISSING_BOARD_DATES_SQL = f"""
 with r as (select min(scrape_date) as lo, max(scrape_date) as hi from board_pages),
 d as (select b.board_id, unnest(generate_series(r.lo, r.hi, interval 1 day))::date as scrape_date

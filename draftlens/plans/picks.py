@@ -162,6 +162,46 @@ def position_runs(picks: DataFrame, min_length: int = RUN_LENGTH) -> DataFrame:
                     "last_pick", "length"))
 
 # DuckDB statements stating what the queries above return.
+def pick_value_vs_board(picks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every pick of a player against the latest board from before the draft's day.
+
+    ``value`` is the pick minus the player's ADP there: positive for a bargain, negative for
+    one taken early, null where that board does not list the player.
+    """
+    made = distinct_rows(picks, "draft_picks", ["draft_id", "board_id", "draft_date", "pick",
+                                                "player", "position"]).where("player is not null")
+    # Board days and draft days of a board in one sequence, a row for each day.
+    days = (snapshots.select("board_id", F.col("scrape_date").alias("day"),
+                             F.col("scrape_date").alias("__board")).distinct()
+            .unionByName(made.select("board_id", F.col("draft_date").alias("day"),
+                                     F.lit(None).cast("date").alias("__board")).distinct()))
+    before = (Window.partitionBy("board_id").orderBy(F.unix_date("day"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    seen = (days.withColumn("board_date", F.max("__board").over(before)).where("__board is null")
+            .select("board_id", F.col("day").alias("draft_date"), "board_date"))
+    listed = (snapshots.groupBy("board_id", F.col("scrape_date").alias("board_date"), "player",
+                                "position")
+              .agg(F.min(F.struct("rk", "adp")).alias("__row")))
+    return (made.join(seen, ["board_id", "draft_date"], "left")
+            .join(listed, ["board_id", "board_date", "player", "position"], "left")
+            .select("draft_id", "pick", "player", "position", "board_date",
+                    F.col("__row.rk").alias("board_rk"), F.col("__row.adp").alias("adp"),
+                    (F.col("pick") - F.col("__row.adp")).cast("decimal(13,2)").alias("value")))
+
+
+PICK_VALUE_VS_BOARD_SQL = """
+with s as (select board_id, scrape_date, player, position, min(rk) as rk, arg_min(adp, rk) as adp
+           from adp_snapshots group by all),
+p as (select p.*, (select max(scrape_date) from adp_snapshots a
+                   where a.board_id = p.board_id and a.scrape_date < p.draft_date) as board_date
+      from (select distinct * from draft_picks where player is not null) p)
+select p.draft_id, p.pick, p.player, p.position, p.board_date, s.rk as board_rk, s.adp,
+       (p.pick - s.adp)::decimal(13,2) as value
+from p left join s on s.board_id = p.board_id and s.scrape_date = p.board_date
+                  and s.player = p.player and s.position = p.position
+"""
+
+
 def _adp_board_sql(source: str, keys: list[str]) -> str:
     k = ", ".join(keys)
     return f"""

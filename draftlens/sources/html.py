@@ -7,6 +7,8 @@ HTML entities decoded and outer white space trimmed. All of it runs as JVM expre
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,10 @@ TABLE_PATTERN = (r"(?is)<table\b[^>]*?\sid\s*=\s*(?:\"adp\"[^>]*|'adp'[^>]*|adp(
 HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
-NUMERIC_ENTITY = r"&#([xX]?)([0-9a-fA-F]+);"
-
-# Named entities decoded in cell text; ``&amp;`` comes last so that ``&amp;lt;`` stays
-# the text ``&lt;``.
-NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-                  ("&nbsp;", " "), ("&amp;", "&")]
+ENTITY = r"&(?:#[0-9]{1,10}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]*);"
+# White space trimmed around cell text: ASCII white space and the no-break space.
+OUTER_SPACE = r"^[\s\x{a0}]+|[\s\x{a0}]+$"
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _lit(pattern: str) -> Column:
@@ -37,27 +37,29 @@ def _lit(pattern: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decodes numeric entities (Basic Multilingual Plane) and the common named ones."""
-    found = F.array_distinct(F.regexp_extract_all(text, _lit(NUMERIC_ENTITY), F.lit(0)))
+    """Decodes each ``&…;`` once, named or numeric; one that names no character stays."""
+    named = F.str_to_map(F.lit("\x01".join(f"{k}\x02{v}" for k, v in NAMED_ENTITIES.items())),
+                         F.lit("\x01"), F.lit("\x02"))
 
-    def replace_one(acc, entity):
-        is_hex = F.regexp_extract(entity, NUMERIC_ENTITY, 1) != ""
-        digits = F.regexp_extract(entity, NUMERIC_ENTITY, 2)
-        code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
-        return F.when(code.isNotNull() & (code > 0) & (code <= 0xFFFF),
-                      F.replace(acc, entity, char)).otherwise(acc)
+    def decode_one(entity: Column) -> Column:
+        name = F.substring(entity, F.lit(2), F.length(entity) - 2)
+        code = (F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10))
+                .when(name.startswith("#"), F.substring(name, 2, 10)).try_cast("long"))
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.coalesce(F.when(is_character, char), F.try_element_at(named, name), entity)
 
-    out = F.aggregate(found, text, replace_one)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    between = F.split(text, ENTITY, -1)
+    decoded = F.transform(F.regexp_extract_all(text, _lit(ENTITY), F.lit(0)), decode_one)
+    joined = F.array_join(F.zip_with(between, decoded, lambda a, b: F.concat(
+        a, F.coalesce(b, F.lit("")))), "")
+    return F.when(F.contains(text, F.lit("&")), joined).otherwise(text)
 
 
 def cell_text(cell: Column) -> Column:
     """Visible text of a cell: tags removed, entities decoded, outer white space trimmed."""
     no_tags = F.regexp_replace(cell, r"<[^>]*>", "")
-    return F.regexp_replace(decode_entities(no_tags), r"^\s+|\s+$", "")
+    return F.regexp_replace(decode_entities(no_tags), OUTER_SPACE, "")
 
 
 def parse_board_pages(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -127,21 +129,26 @@ def sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
+def _list_sql(texts) -> str:
+    return "[" + ", ".join(map(sql_text, texts)) + "]"
+
+
 def _cell_text_sql(x: str) -> str:
     no_tags = f"regexp_replace({x}, '<[^>]*>', '', 'g')"
-    code = (f"case when regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 1) != '' "
-            f"then try_cast('0x' || regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 2) as bigint) "
-            f"else try_cast(regexp_extract(e, {sql_text(NUMERIC_ENTITY)}, 2) as bigint) end")
-    numeric = (f"list_reduce(list_distinct(regexp_extract_all({no_tags}, "
-               f"{sql_text(NUMERIC_ENTITY)}, 0)), lambda acc, e: case when {code} between 1 "
-               f"and 65535 then replace(acc, e, chr(({code})::integer)) else acc end, {no_tags})")
-    out = numeric
-    for entity, char in NAMED_ENTITIES:
-        out = f"replace({out}, {sql_text(entity)}, {sql_text(char)})"
-    return f"regexp_replace({out}, '^\\s+|\\s+$', '', 'g')"
-
-
-_REQUIRED_SQL = "[" + ", ".join(sql_text(h) for h in REQUIRED_HEADERS) + "]"
+    code = ("(case when z[2][3] in ('x', 'X') then try_cast('0x' || z[2][4:-2] as bigint) "
+            "when z[2][2] = '#' then try_cast(z[2][3:-2] as bigint) end)")
+    char = (f"case when {code} between 1 and 1114111 and {code} not between 55296 and 57343 "
+            f"and z[2][2] = '#' then chr({code}::integer) end")
+    named = (f"{_list_sql(NAMED_ENTITIES.values())}"
+             f"[list_position({_list_sql(NAMED_ENTITIES)}, z[2][2:-2])]")
+    pieces = (f"list_zip(regexp_split_to_array({no_tags}, {sql_text(ENTITY)}), "
+              f"regexp_extract_all({no_tags}, {sql_text(ENTITY)}))")
+    joined = (f"array_to_string(list_transform({pieces}, "
+              f"lambda z: z[1] || coalesce({char}, {named}, z[2], '')), '')")
+    return f"regexp_replace({joined}, {sql_text(OUTER_SPACE)}, '', 'g')"
+
+
+_REQUIRED_SQL = _list_sql(REQUIRED_HEADERS)
 
 
 def _typed_sql(h: str) -> str:

@@ -1,7 +1,7 @@
 """Incremental board-day tables: captured pages, landed CSV lines and raw draft picks
 streamed into date-partitioned board tables.
 
-All three keep whole board days consistent: the store is partitioned by day and a hash
+All three keep whole board days consistent: a store is partitioned by day and a hash
 bucket of the board, a batch touches the (day, bucket) slices it carries, and those
 slices are recomputed from the store and overwritten in the target, which is partitioned
 the same way. A late item therefore replaces its own day, never mixing old and new rows.
@@ -20,8 +20,8 @@ from draftlens.plans import collection
 from draftlens.plans.picks import PICK_COLUMNS, daily_boards_from_picks
 from draftlens.schemas import ADP, BOARD_ROW
 from draftlens.sources import landed
-from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
-                                        read_target, run_until_caught_up, store_batch)
+from draftlens.streaming.upsert import (persisted, read_store, read_target, replace_slices,
+                                        run_until_caught_up, store_batch)
 
 # Boards are spread over this many buckets inside each day partition.
 BOARD_BUCKETS = 16
@@ -63,7 +63,7 @@ def _board_day_handler(store: str, target: str, day: str,
             return
         stored = _in_slices(read_store(spark, store), day, slices).drop("batch_id")
         rows = recompute(stored.drop("board_bucket"))
-        overwrite_partitions(rows.withColumn("board_bucket", board_bucket()), target, SLICE)
+        replace_slices(rows.withColumn("board_bucket", board_bucket()), target, SLICE, slices)
     return handle
 
 
@@ -80,52 +80,55 @@ PICK_BOARD = StructType([StructField(n, t) for n, t in [
 
 def ingest_pages_incremental(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
     """Streams captured pages into ``<work>/boards``; a page captured later for a day
-    already loaded replaces that day whole. Page status rows go to
+    already loaded replaces that day whole, also when it lists nobody. Pages are parsed once,
+    on arrival, and stored as typed rows. Page status rows go to
     ``<work>/page_status``. Returns the target read back."""
     store, target, status_path = f"{work}/page_store", f"{work}/boards", f"{work}/page_status"
 
     def statuses(batch: DataFrame, batch_id: int) -> None:
-        _, status = collection.collect_daily_boards(batch)
-        (status.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (collection.status_from_parsed(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(status_path))
 
     def recompute(stored: DataFrame) -> DataFrame:
-        rows, _ = collection.collect_daily_boards(stored.dropDuplicates(["page_id"]))
-        return rows
+        return collection.rows_from_parsed(stored.dropDuplicates(["page_id"]))
 
     handler = _board_day_handler(store, target, "scrape_date", recompute, statuses)
-    run_until_caught_up(pages, f"{work}/checkpoint", handler)
+    run_until_caught_up(collection.parsed_pages(pages), f"{work}/checkpoint", handler)
     return read_board_target(spark, target)
 
 
-NAME_DATE = r"ADP_(\d{4}-\d{2}-\d{2})"
-
-
 def ingest_files_incremental(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    """Streams landed CSV lines into ``<work>/boards``. A file is recomputed from every
-    stored line of its board day, so it counts once all its lines have arrived, and a
-    later landing of the day replaces it. Rejected lines go to ``<work>/rejects``.
-
-    Lines are grouped by the date in the file name; a file's rows are expected to carry
-    that date as their ScrapeDate, as the landing convention names them."""
-    store, target, rejects = f"{work}/line_store", f"{work}/boards", f"{work}/rejects"
-    dated = lines.withColumn(
-        "name_date", F.try_to_date(F.regexp_extract("file_name", NAME_DATE, 1), "yyyy-MM-dd"))
+    """Streams landed CSV lines into ``<work>/boards``; a later landing of a board day
+    replaces it. Rejected lines go to ``<work>/rejects``.
 
-    def recompute(stored: DataFrame) -> DataFrame:
-        files = stored.dropDuplicates(["file_name", "line_no"]).drop("name_date")
-        parsed = landed.parse_lines(files)
-        (landed.rejected_lines(parsed)
-         .withColumn("name_date", F.try_to_date(F.regexp_extract("file_name", NAME_DATE, 1),
-                                                "yyyy-MM-dd"))
-         .withColumn("board_bucket", board_bucket())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("name_date", "board_bucket").parquet(rejects))
-        return landed.board_rows_from_lines(parsed)
+    A batch parses again every file landed on the days it touches, so a file counts once all
+    its lines have arrived. Its rows belong to the board day that the lines themselves give,
+    whatever the file is called.
+    """
+    store, accepted, target = f"{work}/line_store", f"{work}/accepted", f"{work}/boards"
 
-    handler = _board_day_handler(store, target, "name_date", recompute)
-    run_until_caught_up(dated, f"{work}/checkpoint", handler)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("landed_day", F.to_date("landed_at"))
+        store_batch(dated, store, ["landed_day"], batch_id)
+        days = [r[0] for r in dated.select("landed_day").distinct().collect()]
+        landed_lines = (read_store(spark, store).where(F.col("landed_day").isin(days))
+                        .dropDuplicates(["file_name", "line_no"]))
+        with persisted(landed.parse_lines(landed_lines)) as parsed:
+            dated = parsed.withColumn("landed_day", F.to_date("landed_at"))
+            rejects = dated.where("reason is not null").select(
+                "file_name", "line_no", "board_id", "line", "reason", "landed_day")
+            replace_slices(rejects, f"{work}/rejects", ["landed_day"], [(d,) for d in days])
+            good = dated.where("reason is null").withColumn("board_bucket", board_bucket())
+            # Accepted lines only grow in number, so overwriting their partitions is enough.
+            replace_slices(good, accepted, [*SLICE, "landed_day"], [])
+            slices = _slices(good, "scrape_date")
+        if slices:
+            stored = _in_slices(read_store(spark, accepted), "scrape_date", slices)
+            rows = landed.board_rows_from_lines(stored)
+            replace_slices(rows.withColumn("board_bucket", board_bucket()), target, SLICE, slices)
+
+    run_until_caught_up(lines, f"{work}/checkpoint", handle)
     return read_board_target(spark, target)
 
 

@@ -18,7 +18,7 @@ from draftlens.plans.scoring import (EXCLUDED_GAMES, LOADED_COLUMNS, MAX_WEEK, S
                                      game_box_score, team_game_numbers)
 from draftlens.schemas import COPY_KEYS
 from draftlens.sources.tables import distinct_rows
-from draftlens.streaming.upsert import (overwrite_partitions, persisted, read_store,
+from draftlens.streaming.upsert import (replace_slices, persisted, read_store,
                                         read_target, run_until_caught_up, store_batch)
 
 # Games are spread over this many target partitions.
@@ -79,8 +79,7 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
                               "plays", LOADED_COLUMNS)
         numbers = team_game_numbers(games.select("season", "game_id", "posteam", "week"))
         box = game_box_score(plays, roster, excluded, numbers).drop("__half", "__full")
-        overwrite_partitions(box.withColumn("game_bucket", game_bucket()), target,
-                             ["game_bucket"])
+        replace_slices(box.withColumn("game_bucket", game_bucket()), target, ["game_bucket"], [])
 
     run_until_caught_up(plays, f"{work}/checkpoint", handle)
     # The published columns, from the batch job's plan over no plays.

@@ -28,10 +28,22 @@ def store_batch(batch: DataFrame, store: str, partition_by: Sequence[str], batch
      .partitionBy(*partition_by, "batch_id").parquet(store))
 
 
-def overwrite_partitions(rows: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Replaces the target partitions present in ``rows`` and leaves all others."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
+def replace_slices(rows: DataFrame, target: str, partition_by: Sequence[str],
+                   slices: Sequence[tuple]) -> None:
+    """Makes the target's partitions ``slices`` hold exactly ``rows``; others stay.
+
+    Spark's partition overwrite leaves alone a partition for which no row comes, so those
+    of ``slices`` are overwritten one by one with an empty table.
+    """
+    keys = list(partition_by)
+    with persisted(rows) as found:
+        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(target))
+        filled = {tuple(r) for r in found.select(*keys).distinct().collect()}
+    empty = rows.sparkSession.createDataFrame([], rows.drop(*keys).schema)
+    for values in set(slices) - filled:
+        folder = "/".join(f"{k}={v}" for k, v in zip(keys, values))
+        empty.write.mode("overwrite").parquet(f"{target}/{folder}")
 
 
 @contextlib.contextmanager

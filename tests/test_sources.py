@@ -12,7 +12,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from draftlens.plans import collection
+from draftlens.sources.html import decode_entities
 from draftlens.schemas import BOARD_FILES, BOARD_PAGES
 from draftlens.sources.html import REQUIRED_HEADERS
 
@@ -178,6 +181,19 @@ def test_daily_collection_run_is_a_no_op_the_second_time(spark, tmp_path):
                                             str(tmp_path / "s2"))
     assert again.count() == 0
     assert collection.read_board_table(spark, target).count() == first.count()
+    pages = [r[0] for r in spark.read.parquet(status).select("page_id").collect()]
+    assert len(pages) == len(set(pages)) > 0
+
+
+def test_entities_are_decoded_once(spark):
+    import html
+
+    # Made up for the test: named, numeric and doubly escaped entities, and none at all.
+    texts = ["Jos&eacute; &amp; Zo&#235;", "&#38;lt;", "&amp;eacute;", "&#x1F3C8; &#127944;", "&zzz;",
+             "a & b; c", "", "&sup2;&lt;&gt;"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(decode_entities(F.col("t"))).collect()]
+    assert got == [html.unescape(t) for t in texts]
 
 
 # ---- landed CSV files --------------------------------------------------------------

@@ -62,7 +62,7 @@ def test_trend_inference_matches_direct_formulas(spark):
     rows.append((12, 2020.2, 6.0))
     rows.append((12, 2020.3, 7.0))  # a perfect fit: zero standard error
     df = spark.createDataFrame(rows, "g int, x double, y double")
-    got = {r["g"]: r for r in linear_trend(df, ["g"], "x", "y", inference=True).collect()}
+    got = {r["g"]: r for r in linear_trend(df, ["g"], "x", "y", 3650, inference=True).collect()}
     for g, r in got.items():
         xs = np.array([x for gg, x, _ in rows if gg == g])
         ys = np.array([y for gg, _, y in rows if gg == g])

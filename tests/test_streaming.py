@@ -3,6 +3,7 @@ after a restart, with repeated rows, and when a rerun finds nothing new."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -124,3 +125,52 @@ def test_made_up_inputs_stream_like_batch(spark, tmp_path, kind):
                else stream_boards.ingest_files_incremental)
         got = run(spark, stream, work)
     assert normalized(got.collect()) == expected
+
+
+def _stream_in_order(spark, folder, name, batches, schema, run):
+    """Each batch of rows lands as one more part file and is processed before the next."""
+    os.makedirs(f"{folder}/{name}.parquet")
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pandas(spark.createDataFrame(rows, schema).toPandas())
+        if "html" in table.column_names or "line_no" in table.column_names:
+            types = {"line_no": pa.int32(), "scrape_date": pa.date32(), "start_date": pa.date32(),
+                     "captured_at": pa.timestamp("us", "UTC"), "landed_at": pa.timestamp("us", "UTC")}
+            table = table.cast(pa.schema([(c, types.get(c, table.schema.field(c).type))
+                                          for c in table.column_names]))
+        pq.write_table(table, f"{folder}/{name}.parquet/part-{i:03d}.parquet")
+        got = run(spark, table_stream(spark, folder, name), f"{folder}/work").collect()
+    return got
+
+
+def test_a_later_empty_page_empties_its_day(spark, tmp_path):
+    from draftlens.schemas import BOARD_PAGES
+
+    # Pages made up for the test: the second capture of the day lists nobody.
+    head = "".join(f"<th>{h}</th>" for h in
+                   ["Rk", "Player", "Team", "Position(s)", "ADP", "Min", "Max", "# Picks"])
+    row = "".join(f"<td>{v}</td>" for v in [1, "Al Ba", "AAA", "RB", "1.5", 1, 2, 9])
+    page = "<table id='adp'><tr>" + head + "</tr>{}</table>"
+    day, noon = dt.date(2020, 9, 1), dt.datetime(2020, 9, 1, 12)
+    batches = [[(1, 5, day, None, noon, page.format(f"<tr>{row}</tr>"))],
+               [(2, 5, day, None, noon + dt.timedelta(hours=1), page.format(""))]]
+    assert _stream_in_order(spark, str(tmp_path), "board_pages", batches, BOARD_PAGES,
+                            stream_boards.ingest_pages_incremental) == []
+
+
+def test_files_count_for_the_day_their_lines_give(spark, tmp_path):
+    from draftlens.schemas import BOARD_FILES
+
+    # Files made up for the test: one without a date in its name, one named for another day.
+    head = "Rk,Player,Team,Position(s),ADP,Min,Max,# Picks,ScrapeDate"
+    noon = dt.datetime(2020, 9, 3, 12)
+
+    def lines(name, player, day):
+        return [(name, 5, 1, head, noon), (name, 5, 2, f"1,{player},AAA,RB,1.5,1,2,9,{day}", noon)]
+
+    batches = [lines("ADP_2020-09-01.csv", "Al Ba", "2020-09-01"),
+               lines("board.csv", "Bo Ca", "2020-09-02"),
+               lines("ADP_2020-09-01b.csv", "Cy Da", "2020-09-03")]
+    got = _stream_in_order(spark, str(tmp_path), "board_files", batches, BOARD_FILES,
+                           stream_boards.ingest_files_incremental)
+    assert sorted((str(r["scrape_date"]), r["player"]) for r in got) == [
+        ("2020-09-01", "Al Ba"), ("2020-09-02", "Bo Ca"), ("2020-09-03", "Cy Da")]

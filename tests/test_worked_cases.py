@@ -3,6 +3,7 @@ teams and ids are made up for the tests)."""
 
 from __future__ import annotations
 
+from decimal import Decimal
 import datetime as dt
 import decimal
 
@@ -167,7 +168,7 @@ def test_slopes_and_correlations(spark):
     rows = [("a", 2020 + (150 + d) / 365, float(r)) for d, r in enumerate([10, 12, 14])]
     rows += [("one", 2020.5, 3.0), ("two", 2020.1, 1.0), ("two", 2020.2, 2.0)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    got = {r["g"]: r for r in linear_trend(df, ["g"], "x", "y", inference=True).collect()}
+    got = {r["g"]: r for r in linear_trend(df, ["g"], "x", "y", 3650, inference=True).collect()}
     assert got["a"]["estimate"] == pytest.approx(730)
     assert got["one"]["estimate"] is None
     assert got["two"]["estimate"] is not None and got["two"]["std_error"] is None
@@ -234,3 +235,33 @@ def test_exact_pearson_on_ranks(spark):
     assert got["p"] == pytest.approx(0.912245, abs=1e-6)
     assert got["zero"] == 0.0 and got["perfect"] == 1.0
     assert got["const"] is None and got["pairs"] is None
+
+
+def test_equal_slopes_are_exactly_equal(spark):
+    # The same ranks on the same days, moved by whole ranks.
+    rows = [(f"p{p}", 2021 + (100 + d) / 365, float(10 + p + 3 * d + d % 2))
+            for p in range(5) for d in range(9)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(7)
+    slopes = linear_trend(df, ["g"], "x", "y", 365).select("estimate").distinct()
+    assert slopes.count() == 1
+
+
+def test_picks_against_the_latest_earlier_board(spark):
+    from draftlens.plans.picks import pick_value_vs_board
+    from draftlens.schemas import ADP_SNAPSHOTS, DRAFT_PICKS
+
+    def board(day, rk, player, adp):
+        return (7, 12, rk, player, "AAA", "RB", Decimal(adp), 1, 9, 9, dt.date(2021, 8, day), None)
+
+    def pick(day, n, player):
+        return (day, 7, dt.date(2021, 8, day), 12, n, player, "AAA", "RB", dt.datetime(2021, 8, day))
+
+    boards = [board(2, 1, "Al Ba", "1.50"), board(4, 1, "Bo Ca", "1.25"), board(4, 2, "Al Ba", "3.00")]
+    picks = [pick(2, 1, "Al Ba"), pick(4, 5, "Al Ba"), pick(4, 6, "Bo Ca"), pick(9, 1, "Al Ba"),
+             pick(9, 1, "Al Ba"), pick(9, 2, None)]
+    got = pick_value_vs_board(spark.createDataFrame(picks, DRAFT_PICKS),
+                              spark.createDataFrame(boards, ADP_SNAPSHOTS))
+    assert sorted((r["draft_id"], r["pick"], str(r["board_date"]), r["board_rk"], str(r["value"]))
+                  for r in got.collect()) == [
+        (2, 1, "None", None, "None"), (4, 5, "2021-08-02", 1, "3.50"),
+        (4, 6, "2021-08-02", None, "None"), (9, 1, "2021-08-04", 2, "-2.00")]
