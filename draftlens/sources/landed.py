@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 # Each field is matched together with the comma before it, on the line with a comma put
 # in front, so every match consumes at least one character.
-FIELD = r",(\"[^\"]*(?:\"\"[^\"]*)*\"|[^,]*)"
+QUOTED = r"\"[^\"]*(?:\"\"[^\"]*)*\""
+# Text after a closing quote belongs to the field, which is then kept as written.
+FIELD = f",({QUOTED}[^,]*|[^,]*)"
 INT_FIELDS = {"Rk": "rk", "Min": "min_pick", "Max": "max_pick", "# Picks": "picks"}
 TEXT_FIELDS = {"Player": "player", "Team": "team", "Position(s)": "position"}
 DATE_FORMAT = "yyyy-MM-dd"
@@ -25,7 +27,7 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
     def unquote(f):
-        quoted = f.rlike(r"(?s)^\".*\"$") & (F.length(f) >= 2)
+        quoted = f.rlike(f"^{QUOTED}$")
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
@@ -123,8 +125,8 @@ def file_status(files: DataFrame, parsed: DataFrame) -> DataFrame:
 # same header-named columns and conversions, the same choice of file per board day.
 _PARSED_LINES_SQL = r"""
 with u as (
-  select *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                           lambda x: case when length(x) >= 2 and x like '"%"'
+  select *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+                           lambda x: case when regexp_full_match(x, '"(?:[^"]|"")*"')
                                      then replace(x[2:-2], '""', '"') else x end) as fields
   from board_files),
 h as (select file_name, fields as header from u where line_no = 1),

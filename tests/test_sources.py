@@ -336,3 +336,12 @@ def test_made_up_pages_match_sql(spark, tmp_path, which):
                      "rows": (collection.collect_daily_boards(df)[0],
                               collection.COLLECT_DAILY_BOARDS_SQL)}[which]
     assert assert_same(spark_df, duck(tmp_path), sql) > 0
+
+
+def test_text_after_a_closing_quote_is_kept(spark):
+    from draftlens.sources.landed import split_fields
+
+    lines = ['1,"Ann" Smith,"a,b","say ""hi""",', '"a" "b",' + '"' + "x" * 100_000 + '"', ""]
+    df = spark.createDataFrame([(t,) for t in lines], "t string")
+    assert [r[0] for r in df.select(split_fields(F.col("t"))).collect()] == [
+        ["1", '"Ann" Smith', "a,b", 'say "hi"', ""], ['"a" "b"', "x" * 100_000], [""]]
