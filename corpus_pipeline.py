@@ -45,9 +45,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with their count and digests."""
-    rows = bpe.encode_documents(docs, "text", bpe.read_definition(), "decoded")
+    texts = docs.select("doc_id", "lang", "source", "text")
+    rows = bpe.encode_documents(texts, "text", bpe.read_definition(), "text")
     return rows.select("doc_id", "lang", "source", "ids",
-                       *[c.alias(n) for n, c in bpe.digests("ids", "decoded").items()])
+                       *[c.alias(n) for n, c in bpe.digests("ids", "text").items()])
 
 
 STAGES = [

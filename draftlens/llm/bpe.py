@@ -20,9 +20,11 @@ from draftlens.sources.tables import read_table
 
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
-# Text handled at once in a task, and distinct words remembered between such pieces.
-PIECE_BYTES = 2 << 20
-REMEMBERED_WORDS = 100_000
+# Text handled at once in a task, and distinct chunks remembered between such pieces.
+PIECE_BYTES = 1 << 20
+REMEMBERED_CHUNKS = 300_000
+# Pairs of tokens whose boundary is remembered.
+REMEMBERED_PAIRS = 200_000
 _SPACE = regex.compile(rb"[ \t-\r]")
 
 
@@ -47,7 +49,10 @@ class Vocabulary:
 
     def __init__(self, definition: str):
         config = json.loads(definition)
-        library = Tokenizer.from_str(definition)
+        # Only the library's text steps are needed, so it gets no tokens to hold.
+        empty = {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps(config | {"model": empty, "added_tokens": [],
+                                                          "post_processor": None}))
         self.normal, self.words = library.normalizer, library.pre_tokenizer
         self.ids = config["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
@@ -59,16 +64,17 @@ class Vocabulary:
         self.rank = {(self.ids[a], self.ids[b]): n for n, (a, b) in enumerate(merges)}
         self.made = {self.ids[a + b]: (n, self.ids[a], self.ids[b])
                      for n, (a, b) in enumerate(merges)}
+        self.edges: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        self.beside: dict[int, bool] = {}
+        self.whole: dict[int, bool] = {}
         self.inner, self.final = {}, {}
         self.to_byte = to_byte = _byte_characters()
         for token, i in self.ids.items():
             ends = token.endswith(WORD_END) and token != WORD_END
             name = token.removesuffix(WORD_END) if ends else token
-            (self.final if ends else self.inner)[bytes(to_byte[c] for c in name)] = i
+            if self.is_whole(i):
+                (self.final if ends else self.inner)[bytes(to_byte[c] for c in name)] = i
         self.longest = max(map(len, chain(self.inner, self.final)))
-        self.edges: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        self.beside: dict[tuple[int, int], bool] = {}
-        self.whole: dict[int, bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
         """The parts that stand at a token's edge while merges run: part, from, until rank."""
@@ -105,39 +111,43 @@ class Vocabulary:
                                              and self._apart(made[1], made[2], made[0]))
         return self.whole[token]
 
-    def last_token(self, word: bytes, end: int, last: list[int], starts: list[int],
-                   tokens: dict[bytes, int]) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it starts, from shorter prefixes' tokens."""
-        for start in range(max(0, end - self.longest), end):
-            token = tokens.get(word[start:end])
-            if token is None or not self.is_whole(token):
-                continue
-            if start == 0:
-                return token, start
-            pair = (last[start], token)
-            if pair not in self.beside:
-                self.beside[pair] = self._apart(*pair, len(self.rank))
-            if self.beside[pair]:
-                return token, start
-        raise ValueError(f"no token ends {word[:end]!r}")
-
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """Token ids of distinct words, in a depth-first walk over their shared prefixes.
 
         Sorted order visits the words as a trie would. The last tokens along the current
-        path stay on a stack, so a prefix is worked out once for all words that have it.
+        path, and where each starts, stay on a stack, so a prefix is worked out once for
+        all words that have it.
         """
+        if len(self.beside) > REMEMBERED_PAIRS:
+            self.beside.clear()
+        beside, longest, merges = self.beside, self.longest, len(self.rank)
         found, last, starts, before = {}, [0], [0], b""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
-            depth = min(shared, len(last) - 1, len(word) - 1)
+            size = len(word)
+            depth = 0
+            for depth in range(min(len(last), size)):
+                if word[:depth + 1] != before[:depth + 1]:
+                    break
             del last[depth + 1:], starts[depth + 1:]
-            for end in range(depth + 1, len(word)):
-                token, start = self.last_token(word, end, last, starts, self.inner)
+            for end in range(depth + 1, size + 1):
+                tokens = self.inner if end < size else self.final
+                for start in range(end - longest if end > longest else 0, end):
+                    token = tokens.get(word[start:end])
+                    if token is None:
+                        continue
+                    if not start:
+                        break
+                    pair = last[start] << 32 | token
+                    apart = beside.get(pair)
+                    if apart is None:
+                        apart = beside[pair] = self._apart(last[start], token, merges)
+                    if apart:
+                        break
+                else:
+                    raise ValueError(f"no token ends {word[:end]!r}")
                 last.append(token)
                 starts.append(start)
-            token, at = self.last_token(word, len(word), last, starts, self.final)
-            ids = [token]
+            ids, at = [last.pop()], starts.pop()
             while at:
                 ids.append(last[at])
                 at = starts[at]
@@ -152,7 +162,8 @@ class Vocabulary:
             if piece in self.special:
                 parts.append(self.special[piece])
                 continue
-            if piece.isascii():
+            if piece.isascii() or max(piece) < "\u0100":
+                # Latin-1 text is normal already.
                 parts += [w.encode() for w in self.pattern.findall(piece.lower())]
             else:
                 words = self.words.pre_tokenize_str(self.normal.normalize_str(piece))
@@ -161,21 +172,32 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts of one task, remembering the chunks between white space it has seen."""
+    """Encodes texts of one task, remembering the chunks between white space it meets most."""
 
     def __init__(self, definition: str):
         self.vocabulary = Vocabulary(definition)
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[bytes, int] = {}
         self.flat = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
 
-    def _learn(self, chunks: set[bytes]) -> None:
-        if len(self.index) > REMEMBERED_WORDS:
-            self._forget()
-        new = [c for c in chunks if c not in self.index]
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of remembered chunks in a row, and where each chunk's ids end."""
+        lengths = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.flat[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(total)], ends
+
+    def _forget(self) -> None:
+        """Keep only the chunks used most, half as many as may be remembered."""
+        kept = np.argpartition(self.uses, -(REMEMBERED_CHUNKS // 2))[-(REMEMBERED_CHUNKS // 2):]
+        chunks = list(self.index)
+        self.index = {chunks[i]: n for n, i in enumerate(kept.tolist())}
+        self.flat, ends = self._ids(kept)
+        self.starts = np.concatenate([[0], ends])
+        self.uses = self.uses[kept] // 2
+
+    def _learn(self, new: list[bytes]) -> None:
         split = [self.vocabulary.split(c.decode("utf-8", "replace")) for c in new]
         words = self.vocabulary.encode_words({w for s in split for w in s if isinstance(w, bytes)})
         ids = [[i for w in s for i in ((w,) if isinstance(w, int) else words[w])] for s in split]
@@ -183,17 +205,16 @@ class Encoder:
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32)])
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), dtype=np.int64)])
 
     def _piece(self, chunk_lists: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of several texts in a row, and how many each has."""
-        forgets = len(self.index) > REMEMBERED_WORDS
-        seen = set(chain.from_iterable(chunk_lists))
-        self._learn(seen if forgets else seen - self.index.keys())
+        if len(self.index) > REMEMBERED_CHUNKS:
+            self._forget()
+        self._learn(list(set(chain.from_iterable(chunk_lists)) - self.index.keys()))
         at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(chunk_lists)), np.int64)
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(total)]
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        ids, ends = self._ids(at)
         sums = np.concatenate([[0], ends])
         bounds = np.cumsum([0, *map(len, chunk_lists)])
         return ids, np.diff(sums[bounds])
@@ -249,12 +270,13 @@ def encode_documents(docs: DataFrame, text: str, definition: str,
 
     ``definition`` is the vocabulary's JSON text. Texts are normalised, split into words
     and encoded as that file says, without special tokens around them. A null or empty text has no
-    tokens. Each task encodes its distinct words once; columns of ``docs`` are kept,
-    except that an existing ``ids`` is replaced.
+    tokens. Columns of ``docs`` are kept, except that existing columns of the new names are
+    replaced; naming the text column itself for the decoded text moves each text only once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    rest = docs.drop("ids", *([decoded] if decoded else []))
-    source = rest.withColumn("__text", F.col(text))
+    added = ["ids", *([decoded] if decoded else [])]
+    rest = docs.drop(*added)
+    source = docs.withColumn("__text", F.col(text)).drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
@@ -287,8 +309,8 @@ def read_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Token count and digests of every document of ``docs``."""
-    encoded = encode_documents(docs.select("doc_id", "text"), "text", definition, "decoded")
-    return encoded.select("doc_id", *[c.alias(n) for n, c in digests("ids", "decoded").items()])
+    encoded = encode_documents(docs.select("doc_id", "text"), "text", definition, "text")
+    return encoded.select("doc_id", *[c.alias(n) for n, c in digests("ids", "text").items()])
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
