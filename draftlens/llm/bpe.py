@@ -288,6 +288,7 @@ def encode_documents(docs: DataFrame, text: str, definition: str,
                 columns.append(encoder.decode_column(ids))
                 names.append(decoded)
             yield pa.RecordBatch.from_arrays(columns, names)
+            pa.default_memory_pool().release_unused()
 
     schema = rest.select("*", F.array(F.lit(0)).alias("ids"),
                          *([F.lit("").alias(decoded)] if decoded else [])).schema
