@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.plans import accuracy, boards, collection, models, quality, scoring, trends
+from draftlens.plans import accuracy, boards, collection, models, quality, schedule, scoring, trends
 from draftlens.plans import picks as picks_plan
 from draftlens.session import new_work_dir
 from draftlens.sources.tables import read_table
@@ -335,6 +335,14 @@ def run_daily_collection_run(spark: SparkSession, root: str) -> DataFrame:
                                            f"{work}/staging-1")
 
 
+def run_scheduled_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily run from the first capture to the day after the last, into a new target."""
+    pages = _pages(spark, root)
+    _, last = _date_range(pages.select(schedule.utc_date("captured_at").alias("day")), "day")
+    return schedule.collect_until(spark, pages, new_work_dir(spark, "schedule"),
+                                  last + dt.timedelta(days=1))
+
+
 def run_missing_board_dates(spark: SparkSession, root: str) -> DataFrame:
     """Board days still to collect over the captured date span."""
     pages = _pages(spark, root)

@@ -185,6 +185,23 @@ def test_daily_collection_run_is_a_no_op_the_second_time(spark, tmp_path):
     assert len(pages) == len(set(pages)) > 0
 
 
+def test_daily_runs_give_what_one_late_run_gives(spark, tmp_path):
+    from draftlens.plans import schedule
+
+    df = spark.createDataFrame(MADE_UP_PAGES, BOARD_PAGES)
+    captured = sorted(r[0] for r in df.select(schedule.utc_date("captured_at")).collect())
+    run, last = captured[0] + dt.timedelta(days=1), captured[-1] + dt.timedelta(days=1)
+    once = schedule.collect_until(spark, df, str(tmp_path / "once"), last)
+    while run <= last:
+        daily = schedule.collect_until(spark, df, str(tmp_path / "daily"), run)
+        run += dt.timedelta(days=1)
+    again = schedule.collect_until(spark, df, str(tmp_path / "daily"), last)
+    want = sorted(map(str, once.collect()))
+    assert want and sorted(map(str, daily.collect())) == sorted(map(str, again.collect())) == want
+    pages = spark.read.parquet(str(tmp_path / "daily" / "pages")).select("page_id").collect()
+    assert len(pages) == len(set(pages)) > 0
+
+
 def test_entities_are_decoded_once(spark):
     import html
 
