@@ -21,24 +21,31 @@ SNAPSHOT_HEADERS = {"Rk": "rk", "Player": "player", "Team": "team", "Position(s)
                     "ScrapeDate": "scrape_date"}
 SNAPSHOT_FILE_SCHEMA = ("Rk int, Player string, Team string, `Position(s)` string, "
                         "ADP decimal(7,2), Min int, Max int, `# Picks` int, ScrapeDate date")
-# Outer spaces in names are data, so the reader keeps them.
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Outer spaces, backslashes and line breaks in quoted names are data, so they are kept;
+# a quote inside a quoted field is doubled.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "escape": '"', "multiLine": True}
 
 
 def read_snapshot_csvs(spark: SparkSession, folder: str, board_id: int | None = None,
                        mode: str = "FAILFAST") -> DataFrame:
     """Every ``*.csv`` in ``folder`` as one board table, columns renamed to snake case.
 
-    The schema is declared, not inferred; ``mode`` is Spark's CSV parse mode, failing on
-    a malformed line by default. A file with only an empty line contributes nothing.
+    Without a ``board_id``, files lie in folders named ``board_id=<number>``. The schema
+    is declared, not inferred; ``mode`` is Spark's CSV parse mode, failing on a malformed
+    line by default. A file with only an empty line contributes nothing. A text field left
+    empty is an empty text.
     """
-    raw = (spark.read.schema(SNAPSHOT_FILE_SCHEMA).option("header", True)
+    schema = SNAPSHOT_FILE_SCHEMA + (", board_id long" if board_id is None else "")
+    raw = (spark.read.schema(schema).option("header", True)
            .option("enforceSchema", False).option("mode", mode)
            .option("pathGlobFilter", "*.csv").option("dateFormat", "yyyy-MM-dd")
-           .options(**KEEP_SPACES).csv(folder))
+           .options(**EXACT_TEXT).csv(folder))
     renamed = raw.withColumnsRenamed(SNAPSHOT_HEADERS)
-    stamped = renamed.withColumns({"board_id": F.lit(board_id).cast("long"),
-                                   "start_date": F.lit(None).cast("date")})
+    board = F.col("board_id") if board_id is None else F.lit(board_id).cast("long")
+    stamped = renamed.withColumns({"board_id": board, "start_date": F.lit(None).cast("date"),
+                                   **{c: F.coalesce(c, F.lit(""))
+                                      for c in ("player", "team", "position")}})
     return stamped.where(F.col("rk").isNotNull()).select(*BOARD_ROW.fieldNames())
 
 
@@ -46,10 +53,22 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str,
                     renames: dict[str, str] | None = None) -> DataFrame:
     """A small quoted CSV lookup (rookies, roster) with a declared schema."""
     df = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-          .option("mode", "FAILFAST").options(**KEEP_SPACES).csv(path))
+          .option("mode", "FAILFAST").options(**EXACT_TEXT).csv(path))
     return df.withColumnsRenamed(renames) if renames else df
 
 
+def board_history_from_csv(spark: SparkSession, folder: str, rookies: str) -> DataFrame:
+    """All daily board files under ``folder``, with ``rookie`` = 1 for players that the
+    rookie lookup file names exactly as the board does, else 0."""
+    names = (read_lookup_csv(spark, rookies, "Player string, Rookie int")
+             .select(F.coalesce("Player", F.lit("")).alias("player"), F.lit(1).alias("rookie"))
+             .distinct())
+    rows = read_snapshot_csvs(spark, folder).drop("start_date")
+    return (rows.join(names, "player", "left").withColumn("rookie", F.coalesce("rookie", F.lit(0)))
+            .select("board_id", "scrape_date", *[c for c in rows.columns if c not in
+                                                 ("board_id", "scrape_date")], "rookie"))
+
+
 def stamp_snapshot(rows: DataFrame, scrape_date: dt.date | Column,
                    start_date: dt.date | Column | None = None) -> DataFrame:
     """Adds the board's date to parsed rows; a board covering a two-day range also gets
