@@ -224,6 +224,10 @@ def run_accuracy_band(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.accuracy_band(acc)
 
 
+def run_points_over_expected(spark: SparkSession, root: str) -> DataFrame:
+    return models.points_over_expected(_plays(spark, root), _roster(spark, root))
+
+
 def run_unmatched_board_names(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.unmatched_board_names(_snapshots(spark, root), _roster(spark, root))
 

@@ -114,8 +114,11 @@ def centered_on_median(df: DataFrame, column: str, out: str) -> DataFrame:
 
 
 def pass_plays_scored(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
-                      max_week: int = MAX_WEEK) -> DataFrame:
-    """Every non-sack dropback with the passer's fantasy points and passing features."""
+                      max_week: int = MAX_WEEK, carry: Sequence[str] = ()) -> DataFrame:
+    """Every non-sack dropback with the passer's fantasy points and passing features.
+
+    ``carry`` names further columns of the loaded plays to keep, as in the other two.
+    """
     rows = (loaded_plays(plays, seasons, max_week)
             .where(F.col("passer_player_id").isNotNull() & (F.col("sack") == 0))
             .withColumn("fp", pass_play_points()))
@@ -123,17 +126,17 @@ def pass_plays_scored(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
     return (rows.withColumn("xyac_mean_yardage", F.coalesce("xyac_mean_yardage", F.lit(0.0)))
             .where(F.col("air_yards").isNotNull() & F.col("cp").isNotNull())
             .select("season", "play_id", "game_id", "yardline_100", "air_yards", "cp", "fp",
-                    "xyac_mean_yardage", "season_c"))
+                    "xyac_mean_yardage", "season_c", *carry))
 
 
 def _with_roster_position(rows: DataFrame, roster: DataFrame, id_col: str) -> DataFrame:
     """Left join on player id; a repeated roster id gives one row per listing."""
-    positions = roster.select(F.col("player_id").alias("__pid"), "position")
+    positions = roster.select(F.col("player_id").alias("__pid"), "position", "roster_seq")
     return rows.join(positions, rows[id_col] == positions["__pid"], "left").drop("__pid")
 
 
 def rush_plays_scored(plays: DataFrame, roster: DataFrame, seasons: Sequence[int] | None = SEASONS,
-                      max_week: int = MAX_WEEK) -> DataFrame:
+                      max_week: int = MAX_WEEK, carry: Sequence[str] = ()) -> DataFrame:
     """Every run with a rusher, with the rusher's points and roster position."""
     rows = (loaded_plays(plays, seasons, max_week)
             .where(F.col("rusher_player_id").isNotNull())
@@ -141,12 +144,13 @@ def rush_plays_scored(plays: DataFrame, roster: DataFrame, seasons: Sequence[int
     rows = centered_on_median(_with_roster_position(rows, roster, "rusher_player_id"),
                               "season", "season_c")
     return (rows.where(F.col("position").isNotNull())
-            .select("season", "play_id", "game_id", "yardline_100", "fp", "position", "season_c"))
+            .select("season", "play_id", "game_id", "yardline_100", "fp", "position", "season_c",
+                    *carry))
 
 
 def target_plays_scored(plays: DataFrame, roster: DataFrame,
                         seasons: Sequence[int] | None = SEASONS,
-                        max_week: int = MAX_WEEK) -> DataFrame:
+                        max_week: int = MAX_WEEK, carry: Sequence[str] = ()) -> DataFrame:
     """Every pass target, with the receiver's full-PPR points, features and position."""
     columns = [*LOADED_COLUMNS, "desc"]
     rows = (loaded_plays(plays, seasons, max_week, columns)
@@ -158,7 +162,7 @@ def target_plays_scored(plays: DataFrame, roster: DataFrame,
             .where(F.col("position").isNotNull() & F.col("cp").isNotNull())
             .select("season", "desc", "play_id", "game_id", "yardline_100", "air_yards",
                     "yards_gained", "touchdown", "position", "cp", "xyac_median_yardage", "fp",
-                    "season_c"))
+                    "season_c", *carry))
 
 
 # Which plays credit each role, and which column names the player.

@@ -110,8 +110,10 @@ def ingest_files_incremental(spark: SparkSession, lines: DataFrame, work: str) -
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("landed_day", F.to_date("landed_at"))
-        store_batch(dated, store, ["landed_day"], batch_id)
         days = [r[0] for r in dated.select("landed_day").distinct().collect()]
+        if not days:
+            return
+        store_batch(dated, store, ["landed_day"], batch_id)
         landed_lines = (read_store(spark, store).where(F.col("landed_day").isin(days))
                         .dropDuplicates(["file_name", "line_no"]))
         with persisted(landed.parse_lines(landed_lines)) as parsed:

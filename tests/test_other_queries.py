@@ -123,6 +123,51 @@ def test_expected_points_fit_against_numpy(spark, data_dir, job, rows_job, targe
         assert fit[t]["estimate"] is None
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_points_over_expected_against_numpy(spark, data_dir, folder):
+    got = {(r["role"], r["player_id"]): r
+           for r in jobs.run_points_over_expected(spark, str(data_dir / folder)).collect()}
+    plays = [dict(p) for p in {tuple(r.items()) for r in _rows(data_dir, folder, "plays")}
+             if dict(p)["season"] == 2020 and dict(p)["week"] <= 16]
+    listings = defaultdict(list)
+    for r in sorted(_rows(data_dir, folder, "roster"), key=lambda r: r["roster_seq"]):
+        if r["position"] is not None:
+            listings[r["player_id"]].append(r["position"])
+    want = {}
+    for role, player, terms in [
+            ("pass", "passer_player_id", ["air_yards", "cp", "yardline_100", "xyac_mean_yardage"]),
+            ("target", "receiver_player_id",
+             ["air_yards", "cp", "yardline_100", "xyac_median_yardage"])]:
+        used = []
+        for p in plays:
+            parts = [p[c] for c in ("yards_gained", "touchdown",
+                                    "interception" if role == "pass" else "complete_pass")]
+            x = [(p[t] or 0.0) if t.startswith("xyac") else p[t] for t in terms]
+            if p[player] is None or None in parts + x or (role == "pass" and p["sack"] != 0):
+                continue
+            yards, score, other = parts
+            fp = (0.04 * yards + 4 * score - other if role == "pass"
+                  else other / 2 + yards / 10 + 6 * score)
+            copies = 1 if role == "pass" else len(listings[p[player]])
+            used += [(p[player], i, fp, [1.0, *x]) for i in range(copies)]
+        beta = np.linalg.lstsq(np.array([u[3] for u in used]), np.array([u[2] for u in used]))[0]
+        for who, copy, fp, x in used:
+            if copy == 0:
+                total = want.setdefault((role, who), [0, 0.0, 0.0])
+                total[0] += 1
+                total[1] += fp
+                total[2] += float(beta @ x)
+    assert want and want.keys() == {k for k in got if k[0] != "rush"}
+    assert any(role == "rush" for role, _ in got)
+    for key, (n, points, expected) in want.items():
+        row = got[key]
+        assert row["plays"] == n
+        assert (row["points"], row["expected"], row["over_expected"]) == pytest.approx(
+            (points, expected, points - expected), abs=2e-4)
+    assert sum(r["over_expected"] for (role, _), r in got.items() if role == "pass") == \
+        pytest.approx(0, abs=1e-4 * len(got))
+
+
 def test_rush_fit_position_terms(spark, data_dir):
     root = str(data_dir / "sf0.01")
     fit = [r["term"] for r in jobs.run_expected_rush_points_fit(spark, root).collect()]

@@ -13,7 +13,8 @@ STREAMS = {"stream_game_box_score", "picks_stream_daily_board", "ingest_pages_in
            "ingest_files_incremental"}
 # Jobs that hand one small aggregate row or one chart series at a time to pandas.
 PANDAS = {"expected_pass_points_fit": "MapInPandas", "expected_target_points_fit": "MapInPandas",
-          "expected_rush_points_fit": "MapInPandas", "accuracy_band": "FlatMapGroupsInPandas"}
+          "expected_rush_points_fit": "MapInPandas", "points_over_expected": "MapInPandas",
+          "accuracy_band": "FlatMapGroupsInPandas"}
 NAMES = sorted(n[len("run_"):] for n in dir(jobs) if n.startswith("run_")
                and n[len("run_"):] not in STREAMS)
 
@@ -37,7 +38,7 @@ def test_python_only_where_needed(spark, data_dir, name):
 # count table behind a median, and the one-row sums of a least-squares fit.
 SINGLE_PARTITION = {"pass_plays_scored", "rush_plays_scored", "target_plays_scored",
                     "expected_pass_points_fit", "expected_target_points_fit",
-                    "expected_rush_points_fit"}
+                    "expected_rush_points_fit", "points_over_expected"}
 
 
 @pytest.mark.parametrize("name", NAMES)
