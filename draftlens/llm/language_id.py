@@ -19,8 +19,6 @@ from draftlens.llm.common import held_out, short_batches
 from draftlens.sources.tables import read_table
 
 UNDETERMINED = "und"
-# The context trees keep this many four-byte sequences per language, the most frequent ones.
-MAX_SEQUENCES = 30_000
 # Bytes scored at once in a task.
 PIECE_BYTES = 1 << 19
 # Letters and bytes beyond ASCII keep their value; everything else is one gap symbol.
@@ -92,77 +90,93 @@ def sequence_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
             .groupBy("label", "seq").agg(F.sum("n").alias("n")))
 
 
-def _shares(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each symbol (last axis) given its context's counts.
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of ``n`` of each."""
+    keys, where = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(where, n, len(keys))
 
-    The escape takes one share for each distinct symbol seen. A context that was never
-    seen adds nothing to the shorter one.
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether each is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ContextTree:
+    """Frozen context tree of one label: sorted tables of what was seen, longest contexts first.
+
+    ``seen`` has the code length of a byte after its context, by both as one number.
+    ``escapes`` has the code length of a byte not seen after a context, by the context.
     """
-    distinct = (counts > 0).sum(axis=-1, keepdims=True)
-    total = counts.sum(axis=-1, keepdims=True) + distinct
-    safe = np.maximum(total, 1)
-    return np.where(counts > 0, counts / safe, np.where(total > 0, distinct / safe, 1.0) * shorter)
+
+    def __init__(self, seq: np.ndarray, n: np.ndarray, symbols: int):
+        self.unseen = float(np.log(symbols))
+        self.seen: list[tuple[np.ndarray, np.ndarray]] = []
+        self.escapes: list[tuple[np.ndarray, np.ndarray]] = []
+        for length in (3, 2, 1, 0):
+            keys, n = _summed(seq & np.uint32((1 << 8 * (length + 1)) - 1), n)
+            contexts, first, distinct = np.unique(keys >> 8, return_index=True, return_counts=True)
+            # The escape takes one share for each distinct byte seen.
+            total = np.add.reduceat(n, first) + distinct
+            self.seen.append((keys, np.log(np.repeat(total, distinct) / n).astype(np.float32)))
+            self.escapes.append((contexts, np.log(total / distinct).astype(np.float32)))
+            seq = keys
+
+    def code_lengths(self, seq: np.ndarray) -> np.ndarray:
+        """Code length in nats of the last byte of each sequence after the three before it."""
+        cost, rest = np.zeros(len(seq), dtype=np.float32), np.arange(len(seq))
+        for length, (keys, lengths), (contexts, escapes) in zip((3, 2, 1, 0), self.seen, self.escapes):
+            tail = seq[rest] & np.uint32((1 << 8 * (length + 1)) - 1)
+            at, known = _find(keys, tail)
+            cost[rest[known]] += lengths[at[known]]
+            rest, tail = rest[~known], tail[~known]
+            # A context that was never seen adds nothing to the shorter one.
+            at, known = _find(contexts, tail >> 8)
+            cost[rest[known]] += escapes[at[known]]
+        cost[rest] += self.unseen
+        return cost
 
 
 class ContextTrees:
-    """Frozen context trees of several labels, laid out as one table of code lengths."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.labels = sorted(counts["label"].unique())
-        seq = counts["seq"].to_numpy()
-        used = np.unique(np.concatenate([[32], *[seq >> s & 255 for s in (0, 8, 16, 24)]]))
-        size = len(used) + 1  # one more for bytes never seen
-        self.size = size
-        self.symbol = np.full(256, size - 1, dtype=np.int32)
-        self.symbol[used] = np.arange(len(used))
-        heads = np.unique(seq >> 8)
-        a, b, c = (self.symbol[heads >> s & 255] for s in (16, 8, 0))
-        self.context = np.full(size**3, -1, dtype=np.int32)
-        self.context[(a * size + b) * size + c] = np.arange(len(heads))
-        # Rows: first all contexts of two symbols, then the known contexts of three.
-        self.lengths = np.zeros(((size**2 + len(heads)) * size, len(self.labels)), dtype=np.float32)
-        for column, label in enumerate(self.labels):
-            own = counts[counts["label"] == label]
-            seq, n = own["seq"].to_numpy(), own["n"].to_numpy().astype(float)
-            s1, s2, s3 = (self.symbol[seq >> s & 255] for s in (16, 8, 0))
-            two = np.bincount((s1 * size + s2) * size + s3, n, size**3).reshape(size, size, size)
-            one, none = two.sum(axis=0), two.sum(axis=(0, 1))
-            p = _shares(none, np.full(size, 1 / size))
-            p = _shares(one, p[None])
-            p2 = _shares(two, p[None]).reshape(size**2, size)
-            three = np.bincount(np.searchsorted(heads, seq >> 8) * size + s3, n,
-                                len(heads) * size).reshape(-1, size)
-            p3 = _shares(three, p2[b * size + c])
-            self.lengths[:, column] = -np.log(np.concatenate([p2, p3]).ravel())
+    """Frozen context trees of several labels."""
+
+    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
+        self.labels = sorted(counts)
+        used = {32}.union(*[np.unique(seq >> s & 255).tolist() for seq, _ in counts.values()
+                            for s in (0, 8, 16, 24)])
+        # One more for bytes never seen.
+        self.trees = [ContextTree(*counts[label], len(used) + 1) for label in self.labels]
 
     def code_lengths(self, texts: pd.Series) -> np.ndarray:
         """Code length in nats of every text under every label."""
         result = np.zeros((len(texts), len(self.labels)))
         for symbols, rows, starts in _pieces(texts):
-            s = self.symbol[symbols]
-            two = s[1:-2] * self.size + s[2:-1]
-            three = self.context[s[:-3] * self.size**2 + two]
-            row = np.where(three >= 0, three + self.size**2, two)
-            cost = self.lengths[row.astype(np.int64) * self.size + s[3:]]
+            if len(symbols) < 4:
+                continue
+            seq = _sequences(symbols)
+            distinct = np.unique(seq)
+            where = np.searchsorted(distinct, seq)
             # Positions whose sequence would run into the next text cost nothing.
-            sums = np.concatenate([np.zeros((1, len(self.labels))),
-                                   np.cumsum(cost, axis=0, dtype=np.float64)])
-            np.add.at(result, rows, sums[np.maximum(starts[1:] - 3, starts[:-1])] - sums[starts[:-1]])
+            ends = np.maximum(starts[1:] - 3, starts[:-1])
+            for column, tree in enumerate(self.trees):
+                sums = np.concatenate([[0.0], np.cumsum(tree.code_lengths(distinct)[where], dtype=np.float64)])
+                np.add.at(result[:, column], rows, sums[ends] - sums[starts[:-1]])
         return result
 
 
 def train(docs: DataFrame, text: str, label: str) -> ContextTrees | None:
     """Context trees of every label, from all rows of ``docs`` with a text and a label.
 
-    None if there is no such row. The tree of a label keeps its most frequent sequences.
+    None if there is no such row. Every sequence counts, however rare.
     """
     counts = sequence_counts(docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()),
                              text, label).persist()
-    labels = [r[0] for r in counts.select("label").distinct().collect()]
-    frames = [counts.where(F.col("label") == name).orderBy(F.desc("n"), "seq")
-              .limit(MAX_SEQUENCES).toPandas() for name in sorted(labels)]
+    found = {}
+    for name in [r[0] for r in counts.select("label").distinct().collect()]:
+        own = counts.where(F.col("label") == name).select("seq", "n").toArrow()
+        found[name] = own["seq"].to_numpy().astype(np.uint32), own["n"].to_numpy().astype(float)
     counts.unpersist()
-    return ContextTrees(pd.concat(frames)) if frames else None
+    return ContextTrees(found) if found else None
 
 
 def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") -> DataFrame:

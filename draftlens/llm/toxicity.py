@@ -9,6 +9,7 @@ restored words are then scored against word beginnings learned from labelled doc
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -47,21 +48,32 @@ class CharacterModel:
     """Price of a letter after the three bytes before it, from a context tree."""
 
     def __init__(self, trees: ContextTrees):
-        self.trees = trees
+        tree = trees.trees[0]
+        # Views give plain numbers, which single look-ups need.
+        self.levels = [tuple(map(memoryview, (*seen, *escapes)))
+                       for seen, escapes in zip(tree.seen, tree.escapes)]
+        self.unseen = tree.unseen
         self.prices: dict[tuple[bytes, bytes], float] = {}
 
+    def _byte_price(self, seq: int) -> float:
+        """Code length of the last of four bytes, as in ``ContextTree.code_lengths``."""
+        total = 0.0
+        for length, (keys, lengths, contexts, escapes) in zip((3, 2, 1, 0), self.levels):
+            seq &= (1 << 8 * (length + 1)) - 1
+            at = bisect_left(keys, seq)
+            if at < len(keys) and keys[at] == seq:
+                return total + lengths[at]
+            at = bisect_left(contexts, seq >> 8)
+            if at < len(contexts) and contexts[at] == seq >> 8:
+                total += escapes[at]
+        return total + self.unseen
+
     def price(self, before: bytes, letter: bytes) -> float:
         key = (before, letter)
         if key not in self.prices:
-            t, total, context = self.trees, 0.0, before
-            for byte in letter:
-                a, b, c = t.symbol[list(context)].tolist()
-                two = b * t.size + c
-                three = int(t.context[a * t.size**2 + two])
-                row = three + t.size**2 if three >= 0 else two
-                total += float(t.lengths[row * t.size + t.symbol[byte], 0])
-                context = (context + bytes([byte]))[-3:]
-            self.prices[key] = total
+            data = before + letter
+            self.prices[key] = sum(self._byte_price(int.from_bytes(data[at:at + 4]))
+                                   for at in range(len(letter)))
         return self.prices[key]
 
     def decode(self, word: str) -> str:

@@ -110,6 +110,19 @@ def test_languages(spark, odd, empty):
     assert language_id.train(empty, "text", "lang") is None
 
 
+@pytest.fixture(scope="module")
+def varied():
+    """Made-up letters with some 90,000 different four-letter sequences, each at least twice."""
+    return " ".join(["".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))] * 2)
+
+
+def test_languages_know_rare_words(spark, varied):
+    rows = [(i, f"{varied} {word}", word, "s", 0) for i, word in enumerate(["quixoz", "vorblek", "wampyj"])]
+    trees = language_id.train(spark.createDataFrame(rows, SCHEMA), "text", "lang")
+    words = spark.createDataFrame([(i, word, word, "s", 0) for i, _, word, *_ in rows], SCHEMA)
+    assert all(r.lang_pred == r.lang for r in language_id.identify(words, trees).collect())
+
+
 def test_encoding_equals_the_library():
     definition = bpe.read_definition()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
