@@ -184,6 +184,14 @@ def test_toxicity(spark, empty):
     assert toxicity.train_toxicity(empty, labels) is None
 
 
+def test_rare_words_are_restored(spark, varied):
+    # Invented words, once each; the disguised spellings are made up for the test.
+    words = {"zorf1k": "zorflk", "vump1t": "vumpit", "kew1b": "kewlb", "dax1n": "daxin"}
+    docs = spark.createDataFrame([(f"{varied} {' '.join(words.values())}", "all")], "text string, label string")
+    model = toxicity.CharacterModel(language_id.train(docs, "text", "label"))
+    assert {w: model.decode(w) for w in words} == words
+
+
 def test_tool_calls(spark):
     # Made-up chat turns.
     calls = spark.createDataFrame([
