@@ -27,8 +27,6 @@ SENTENCES = {
                     "distributed under the license is distributed on an as is basis ...",
     "apache-terms": "see the license for the specific language governing permissions and "
                     "limitations under the license",
-    "mit-short": "released under the mit license",
-    "mit-short-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
                  "this software ...",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all "
@@ -43,55 +41,101 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice ...",
     "bsd-names": "neither the name of ... may be used to endorse or promote products derived from "
                  "this software without specific prior written permission",
-    "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl3-grant": "this program is free software you can redistribute it and or modify it under the "
-                  "terms of the gnu general public license as published by the free software "
-                  "foundation either version 3 of the license or at your option any later version",
-    "gpl2-grant": "this program is free software you can redistribute it and or modify it under the "
-                  "terms of the gnu general public license as published by the free software "
-                  "foundation either version 2 of the license or at your option any later version",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization "
+                   "obtaining a copy of the software and accompanying documentation covered by this "
+                   "license ...",
+    "epl2-short": "this program and the accompanying materials are made available under the terms of "
+                  "the eclipse public license 2.0",
     "mpl-short": "this source code form is subject to the terms of the mozilla public license v 2.0",
-    "cc-by-short": "licensed under cc by 4.0",
-    "cc-by-sa-short": "licensed under cc by sa 4.0",
-    "cc-by-nc-short": "licensed under cc by nc 4.0",
 }
 
+# Names of licences in short notices: "licensed under" or "released under" one of them.
+# Longer names come before those that they begin with.
+NAMES = {
+    "MIT": ["mit license"],
+    "ISC": ["isc license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license v 2.0",
+                "mozilla public license 2.0", "mpl 2.0"],
+    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license v 2.0",
+                "eclipse public license 2.0", "epl 2.0"],
+    "BSL-1.0": ["boost software license version 1.0", "boost software license 1.0"],
+    "Unlicense": ["unlicense"],
+    "CC0-1.0": ["cc0 1.0", "cc0"],
+    "CC-BY-4.0": ["cc by 4.0", "creative commons attribution 4.0"],
+    "CC-BY-SA-4.0": ["cc by sa 4.0", "creative commons attribution sharealike 4.0"],
+    "CC-BY-NC-4.0": ["cc by nc 4.0", "creative commons attribution noncommercial 4.0"],
+    "Apache-2.0": ["apache license 2.0", "apache 2.0 license", "apache 2.0"],
+}
+# The GNU licences: full name, short name and versions.
+_GNU = {"GPL": ("gnu general public license", "gpl", ("2.0", "3.0")),
+        "LGPL": ("gnu lesser general public license", "lgpl", ("2.1", "3.0")),
+        "AGPL": ("gnu affero general public license", "agpl", ("3.0",))}
+for _short, (_full, _abbreviated, _versions) in _GNU.items():
+    for _version in _versions:
+        _numbers = [_version, _version.removesuffix(".0")] if _version.endswith(".0") else [_version]
+        _forms = [f"{name} {v}" for name in (_full, _abbreviated, f"gnu {_abbreviated}")
+                  for n in _numbers for v in (f"version {n}", f"v{n}", f"v {n}", n)]
+        _forms += [f"{_abbreviated}v{n}" for n in _numbers]
+        NAMES[f"{_short}-{_version}-or-later"] = [f"{form} or {end}" for form in _forms
+                                                  for end in ("later", "any later version",
+                                                              "at your option any later version")]
+        NAMES[f"{_short}-{_version}-only"] = _forms
+        for _end, _terms in (("or-later", "{0} as published by the free software foundation either "
+                                          "version {1} of the license or at your option any later version"),
+                             ("only", "{0} version {1} as published by the free software foundation")):
+            SENTENCES[f"{_short}-{_version}-{_end}-grant"] = (
+                "free software you can redistribute it and or modify it under the terms of the "
+                + _terms.format(_full, _numbers[-1]))
+
 # Licences and their sentence sequences. Earlier rules win, so longer ones come first.
 RULES = [
     ("Apache-2.0", ["apache-short", "apache-compliance", "apache-copy", "apache-as-is", "apache-terms"]),
     ("Apache-2.0", ["apache-short"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
-    ("MIT", ["mit-short"]),
-    ("MIT", ["mit-short-licensed"]),
     ("ISC", ["isc-grant", "isc-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-or-later", ["gpl3-grant"]),
-    ("GPL-2.0-or-later", ["gpl2-grant"]),
-    ("GPL-3.0-only", ["gpl3-short"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("EPL-2.0", ["epl2-short"]),
     ("MPL-2.0", ["mpl-short"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-short"]),
-    ("CC-BY-4.0", ["cc-by-short"]),
+    *[(name.removesuffix("-grant"), [name]) for name in SENTENCES if name.startswith(tuple(_GNU))],
+    *[(license, [f"{license}-short"]) for license in NAMES],
 ]
 
 # Every known sentence has one of these words; other texts need no closer look.
-_TELLING = re.compile("licens|permission|warrant|redistribution")
+_TELLING = re.compile("licens|permission|warrant|redistribution|free software|unencumbered|released under")
 # Sentences begin at the start of a text or line, or after closing punctuation.
 _START = r"(?:^|(?<=[\n.;:!?*#)>]))[^\w\n]*"
 _GAP = r"[\W_]+"
+# What may stand before "licensed under" and the like: "this project is", for example.
+_SUBJECT = r"(?:(?:\w+[^\w\n.;:!?]+){0,12}?(?:is|are)[^\w\n.;:!?]+)?"
 
 
 def _pattern(sentence: str) -> str:
     parts = [_GAP.join(re.findall(r"\w+", part)) for part in sentence.split("...")]
     between = rf"(?:{_GAP}\w+){{0,40}}?{_GAP}"
     closed = r"(?:[^.]*\.?)" if not parts[-1] else r"(?!\w|\.\d)\.?"
-    return between.join(p for p in parts if p) + closed
+    subject = _SUBJECT if sentence.startswith(("licensed", "free software")) else ""
+    return subject + between.join(p for p in parts if p) + closed
+
+
+def _notice(names: list[str]) -> str:
+    """Pattern of the sentences that put a work under a licence of one of these names."""
+    known = "|".join(_GAP.join(re.findall(r"\w+", name)) for name in names)
+    return (rf"{_SUBJECT}(?:licensed|released){_GAP}under{_GAP}(?:the{_GAP}terms{_GAP}of{_GAP})?"
+            rf"(?:(?:the|an?){_GAP})?(?:{known})(?!\w|\.\d)\.?")
 
 
+_PATTERNS = ({name: _pattern(sentence) for name, sentence in SENTENCES.items()}
+             | {f"{license}-short": _notice(names) for license, names in
+                sorted(NAMES.items(), key=lambda item: not item[0].endswith("-or-later"))})
 _KNOWN = re.compile(_START + "(?:" + "|".join(
-    f"(?P<s{n}>{_pattern(s)})" for n, s in enumerate(SENTENCES.values())) + ")")
-_NAMES = list(SENTENCES)
+    f"(?P<s{n}>{pattern})" for n, pattern in enumerate(_PATTERNS.values())) + ")")
+_NAMES = list(_PATTERNS)
 
 
 class Found(NamedTuple):

@@ -169,6 +169,20 @@ def test_licenses():
     assert all(licenses._TELLING.search(s) for s in licenses.SENTENCES.values())
 
 
+def test_license_notices():
+    notices = {
+        "This project is licensed under the MIT License.": "MIT",
+        "The code and its tools are released under the terms of the GNU LGPL v2.1 or later.": "LGPL-2.1-or-later",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+        "2.1 of the License, or (at your option) any later version.": "LGPL-2.1-or-later"}
+    for text, license in notices.items():
+        assert licenses.find_licenses(f"Read me\n{text}\nMore") == [(license, 8, 8 + len(text))]
+    assert licenses.find_licenses("This project is not licensed under the MIT License.") == []
+
+
 def test_toxicity(spark, empty):
     rng = random.Random(4)
     plain = lambda: " ".join(rng.choices("river stone cloud window garden table".split(), k=30))
