@@ -26,7 +26,12 @@ PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("private_key", "public_key", "ssh_key", "signed_token")
 KINDS = PATTERN_KINDS + CONFIRMED_KINDS
 
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:[\r\n]+[A-Za-z0-9+/_-]+)*={0,2}")
+# Line breaks, also as written in JSON strings.
+_BREAKS = r"(?:[\r\n]|\\[rn])+"
+# Starts behind a written line break, not inside it, and ends before a line of dashes.
+_ENCODED = re.compile(r"(?:(?<=\\[rn])|(?<![A-Za-z0-9+/_-])(?!(?<=\\)[rn]))[A-Za-z0-9+/_-]{32,}"
+                      rf"(?:{_BREAKS}(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
+_ENCODED_PART = re.compile(rf"{_BREAKS}|[^\r\n\\]+")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # Object identifiers of key algorithms as encoded: RSA, elliptic curve, Ed25519, X25519.
 _KEY_ALGORITHMS = (bytes.fromhex("2a864886f70d010101"), bytes.fromhex("2a8648ce3d0201"),
@@ -38,7 +43,6 @@ _SSH_PRIVATE = b"openssh-key-v1\0"
 
 def _decode(text: str) -> bytes | None:
     """The bytes of a hexadecimal or base64 string, or None."""
-    text = re.sub(r"[\r\n]+", "", text)
     if len(text) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", text):
         return bytes.fromhex(text)
     text = text.rstrip("=").replace("-", "+").replace("_", "/")
@@ -67,6 +71,13 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _first_element(data: bytes) -> bytes:
+    """The DER element that ``data`` begins with; all of ``data`` if it is not complete."""
+    size = data[1] & 0x7F if len(data) > 1 and data[1] >= 0x80 else 0
+    length = int.from_bytes(data[2:2 + size]) if size else int.from_bytes(data[1:2])
+    return data[:2 + size + length]
+
+
 def _der_key(data: bytes) -> str | None:
     """The kind of key that a DER structure holds, by its nested elements."""
     outer = _elements(data)
@@ -110,6 +121,31 @@ def _ssh_key(data: bytes) -> str | None:
     return kind if len(fields) >= 2 and fields[0] in _SSH_NAMES else None
 
 
+def _key(encoded: str) -> tuple[str, int] | None:
+    """The kind of key that an encoded string with line breaks begins with, and where it ends."""
+    parts = [m for m in _ENCODED_PART.finditer(encoded) if m[0][0] not in "\r\n\\"]
+    joined = "".join(m[0] for m in parts)
+    data = _decode(joined)
+    if data is None:
+        # Text behind a key may leave a last letter that is no whole byte.
+        data = _decode(joined.rstrip("=")[:-1])
+    if not data:
+        return None
+    first = _first_element(data)
+    kind = _der_key(first)
+    if not kind:
+        kind = _ssh_key(data)
+        return kind and (kind, len(encoded))
+    if len(first) == len(data):
+        return kind, len(encoded)
+    left = len(first) * 2 if data.hex() == joined.lower() else -(-len(first) * 4 // 3)
+    for m in parts:
+        if left <= len(m[0]):
+            return kind, m.start() + left
+        left -= len(m[0])
+    return kind, len(encoded)
+
+
 def _is_signed_token(text: str) -> bool:
     """A JSON web token: header and claims are JSON objects and the header names an algorithm."""
     head, claims, _ = text.split(".")
@@ -132,11 +168,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
-    for m in _ENCODED.finditer(text):
-        data = _decode(m[0])
-        kind = data and (_der_key(data) or _ssh_key(data))
-        if kind:
-            found.append((kind, *m.span()))
+    at = 0
+    while m := _ENCODED.search(text, at):
+        at = m.end()
+        if key := _key(m[0]):
+            at = m.start() + key[1]
+            found.append((key[0], m.start(), at))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -161,6 +161,21 @@ def test_secrets():
     assert secrets.find_secrets(base64.b64encode(b"\x30\x1b" + b"\x02\x09" * 13 + b"a").decode()) == []
 
 
+def test_secret_keys_end_where_they_end():
+    # Made-up key of the right form: 48 bytes, so its base64 has no padding.
+    data = bytes.fromhex("302e020100300506032b657004220420") + bytes(range(32))
+    key = base64.b64encode(data).decode()
+    numbers = b"\x02\x01\x00" + b"".join(b"\x02\x20" + bytes([n] * 32) for n in range(1, 9))
+    long = base64.b64encode(b"\x30\x82" + len(numbers).to_bytes(2) + numbers).decode()
+    lines = [long[at:at + 64] for at in range(0, len(long), 64)]
+    for text, wanted in [(f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END PRIVATE KEY-----\n", key),
+                         (f"{key}\nhello and more text", key), (f"{key}\r\nabc", key),
+                         ("-----BEGIN RSA PRIVATE KEY-----\\n" + "\\n".join(lines) + "\\n-----END", "\\n".join(lines)),
+                         ("\n".join(lines), "\n".join(lines))]:
+        found = [(kind, text[start:end]) for kind, start, end in secrets.find_secrets(text)]
+        assert found == [("private_key", wanted)]
+
+
 def test_licenses():
     text = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use it.\n"
             "Released under the MIT License.\nText. Licensed under CC BY-NC 4.0.")
