@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ SYMBOL_COST, REPEAT_COST = 0.5, 0.2
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){2,}(?![^\W_])")
 _DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 _EDGES = re.compile(r"^[^\w@$!|+]+|[\W_]+$")
+# Symbols at the end of a word may be letters or mere punctuation.
+_TAIL = re.compile(r"(?<=[^\W_])[@$!|+]+(?=[\W_]*$)")
 _PARTS = re.compile(r"[^\W_]+(?:[@$!|+]+[^\W_]+)*|[@$!|+]+[^\W_]+(?:[@$!|+]+[^\W_]+)*")
 
 
@@ -122,9 +125,12 @@ class Restorer:
             self.known[word] = self.model.decode(word)
         return self.known[word]
 
-    def words(self, text: str | None) -> set[str]:
+    def words(self, text: str | None) -> list[tuple[str, ...]]:
         """Distinct lower-case words of a text, as they read without disguise.
 
+        Each word comes with its other readings: those that take look-alike symbols at its
+        end for letters.
+
         A chunk between white space that is all letters reads as it stands, unless a letter
         is drawn out to three or more. Numbers are left out.
         """
@@ -132,8 +138,14 @@ class Restorer:
         chunks = set(text.split())
         plain = set(filter(str.isalpha, chunks))
         found = set(plain)
+        others: dict[str, set[str]] = {}
         for chunk in chunks - plain:
+            tail = _TAIL.search(chunk)
             chunk = _EDGES.sub("", chunk)
+            last = _PARTS.findall(chunk)[-1:] if tail else []
+            if last and any(map(str.isalpha, last[0])):
+                word = last[0] if last[0].isalpha() else self.word(last[0])
+                others.setdefault(word, set()).add(self.word(last[0] + tail[0]))
             if chunk.isalpha():
                 found.add(chunk)
                 continue
@@ -145,11 +157,12 @@ class Restorer:
         if _DRAWN_OUT.search(text):
             found.update([self.word(w) for w in found if _DRAWN_OUT.search(w)])
         found.update(self.word(m[0]) for m in _SPACED.finditer(text))
-        return found
+        return [(word, *others.get(word, ())) for word in found]
 
 
 def _signs(words: Iterable[str]) -> set[str]:
     """Whole words (marked by a closing space) and their beginnings."""
+    words = set(words)
     return {w + " " for w in words} | {w[:n] for n in STEM_LENGTHS for w in words if len(w) > n}
 
 
@@ -161,12 +174,12 @@ class ToxicityModel:
         self.heads = {s[:STEM_LENGTHS[0]] for s in signs}
         self.curve = np.array([-3.0, 1.0] + [0.0] * (TOP_WORDS - 1))
 
-    def evidence(self, words: set[str]) -> list[float]:
+    def evidence(self, words: list[tuple[str, ...]]) -> list[float]:
         """Evidence of the strongest words, highest first, in log odds; zeros fill up."""
         head, found = STEM_LENGTHS[0], []
-        for word in words:
-            if (word + " ")[:head] in self.heads:
-                best = max(self.signs.get(s, 0.0) for s in _signs((word,)))
+        for readings in words:
+            if any((word + " ")[:head] in self.heads for word in readings):
+                best = max(self.signs.get(s, 0.0) for s in _signs(readings))
                 if best > 0:
                     found.append(best)
         return (sorted(found, reverse=True) + [0.0] * TOP_WORDS)[:TOP_WORDS]
@@ -198,7 +211,7 @@ def _sign_counts(labelled: DataFrame, trees: ContextTrees) -> DataFrame:
         toxic, other = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                (toxic if label else other).update(_signs(restorer.words(text)))
+                (toxic if label else other).update(_signs(chain.from_iterable(restorer.words(text))))
         # A sign that no toxic document of this task has still counts against it elsewhere.
         names = list(toxic.keys() | other.keys())
         yield pd.DataFrame({"sign": names, "toxic": [toxic[s] for s in names],

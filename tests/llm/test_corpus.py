@@ -221,6 +221,17 @@ def test_rare_words_are_restored(spark, varied):
     assert {w: model.decode(w) for w in words} == words
 
 
+def test_symbols_at_the_end_may_be_letters(spark):
+    # Invented words; the disguised spellings are made up for the test.
+    docs = spark.createDataFrame([("grass blorfass stupid " * 50, "all")], "text string, label string")
+    trees = language_id.train(docs, "text", "label")
+    restorer = toxicity.Restorer(toxicity.CharacterModel(trees))
+    assert restorer.words("blorfa$$.") == [("blorfa", "blorfass")]
+    assert restorer.words("stupid$$$")[0][0] == "stupid"
+    model = toxicity.ToxicityModel(trees, {"blorfass ": 2.0, "stupid ": 1.5})
+    assert model.evidence(restorer.words("blorfa$$ stupid$$$"))[:3] == [2.0, 1.5, 0.0]
+
+
 def test_tool_calls(spark):
     # Made-up chat turns.
     calls = spark.createDataFrame([
