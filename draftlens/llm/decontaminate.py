@@ -18,11 +18,19 @@ from draftlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# A letter, with its marks, of a script that is written without spaces between words. All of
+# them come after U+0E00, which is quicker to test than scripts.
+_UNSPACED = (r"([\u0e00-\x{3ffff}&&\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}"
+             r"\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\p{IsJavanese}\p{IsBalinese}]]\p{M}*)")
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words: runs of letters, marks and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Lower-case words: runs of letters, marks and digits.
+
+    In scripts written without spaces, such as Chinese or Thai, each letter is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _starts(words: Column, length: int) -> Column:

@@ -81,6 +81,13 @@ def test_contained_items(spark, odd, empty):
         "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.shared) for r in decontaminate.find_items(docs, items).collect()}
     assert found == {(1, 1, 36), (2, 1, 31), (3, 1, 31), (5, 2, 1)}
+    # Scripts without spaces, inside a longer clause.
+    unspaced = ["今天天气很好我们去公园", "วันนี้อากาศดีมาก"]
+    items = spark.createDataFrame(list(enumerate(unspaced)), "item_id long, text string")
+    longer = spark.createDataFrame([(0, f"他说{unspaced[0]}散步。"), (1, f"เขาว่า{unspaced[1]}เลย"), (2, "今天我们")],
+                                   "doc_id long, text string")
+    found = decontaminate.find_items(longer, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
     assert decontaminate.find_items(empty, items).count() == 0
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
