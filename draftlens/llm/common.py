@@ -66,6 +66,6 @@ def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(left, F.broadcast(right) if small else right, keys, how)
 
 
-def held_out(key: Column, folds: int = 5) -> Column:
+def held_out(key: Column, folds: int = 5, fold: int = 0) -> Column:
     """True for the fifth of documents that no model learns from."""
-    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == 0, F.lit(False))
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))

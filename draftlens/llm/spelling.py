@@ -70,7 +70,8 @@ def word_counts(docs: DataFrame, key: str, text: str, letters: int, damaged: int
                         held[word] += n
             if len(held) > REMEMBERED:
                 yield rows()
-        yield rows()
+        if held:
+            yield rows()
 
     plain = short_batches(docs).select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                                          for name, c in (("key", key), ("text", text))])
