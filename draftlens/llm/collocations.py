@@ -28,6 +28,8 @@ MIN_COUNT = 100
 TOP = 2000
 # Word positions gathered before a task sends out its stripes.
 GATHERED = 3_000_000
+# Stripes travel in this many ranges of prefixes, by their first bits.
+RANGE_BITS = 14
 # A prefix with more than one in so many of all positions has its stripe cut in 64 slices.
 HOT_SHARE = 1000
 # ASCII letters in lower case; what ends a piece of text becomes a line break.
@@ -83,19 +85,29 @@ def _added(prefix: np.ndarray, following: np.ndarray, n: np.ndarray) -> tuple[np
 
 
 def _rows(prefix: np.ndarray, following: np.ndarray, n: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
-    """One row for each stripe, or for each slice of the stripe of a hot prefix."""
-    part = np.where(np.isin(prefix, hot), following >> np.uint64(58), np.uint64(0)).astype(np.int64)
+    """Stripes in rows of neighbouring prefixes, with the length of each stripe.
+
+    The stripe of a hot prefix is cut in slices that travel apart.
+    """
+    apart = np.isin(prefix, hot)
+    place = np.where(apart, joined(prefix, following >> np.uint64(58)), prefix) >> np.uint64(64 - RANGE_BITS)
     new = np.ones(len(prefix), dtype=bool)
-    new[1:] = (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])
-    first = np.flatnonzero(new)
-    ends = pa.array(np.append(first, len(prefix)).astype(np.int32))
+    new[1:] = place[1:] != place[:-1]
+    rows = np.flatnonzero(new)
+    new[1:] |= prefix[1:] != prefix[:-1]
+    stripe = np.flatnonzero(new)
+
+    def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+    inside = np.searchsorted(stripe, rows)
     return pa.record_batch({
-        "prefix": prefix[first].view(np.int64), "part": part[first],
-        "following": pa.ListArray.from_arrays(ends, pa.array(following.view(np.int64))),
-        "n": pa.ListArray.from_arrays(ends, pa.array(n))})
+        "place": place[rows].astype(np.int64), "prefix": lists(prefix[stripe].view(np.int64), inside),
+        "size": lists(np.diff(stripe, append=len(prefix)), inside),
+        "following": lists(following.view(np.int64), rows), "n": lists(n, rows)})
 
 
-_STRIPES = "prefix long, part long, following array<long>, n array<long>"
+_STRIPES = "place long, prefix array<long>, size array<long>, following array<long>, n array<long>"
 
 
 def stripes(texts: DataFrame, shorter: int, longest: int, seen: np.ndarray,
@@ -162,11 +174,9 @@ def merged(found: DataFrame, least: int) -> DataFrame:
             return _added(*[np.concatenate(side) for side in zip(total, *waiting)])
 
         for batch in batches:
-            lists = batch["following"]
-            lengths = np.diff(lists.offsets.to_numpy())
-            waiting.append((np.repeat(batch["prefix"].to_numpy().view(np.uint64), lengths),
-                            lists.flatten().to_numpy().view(np.uint64),
-                            batch["n"].flatten().to_numpy()))
+            prefix, size_of, following, n = (batch[c].flatten().to_numpy()
+                                             for c in ("prefix", "size", "following", "n"))
+            waiting.append((np.repeat(prefix, size_of).view(np.uint64), following.view(np.uint64), n))
             size += len(waiting[-1][0])
             if size > max(GATHERED, len(total[0])):
                 total, waiting, size = add(), [], 0
@@ -176,7 +186,7 @@ def merged(found: DataFrame, least: int) -> DataFrame:
         yield pa.record_batch({"prefix": prefix.view(np.int64), "following": following.view(np.int64),
                                "n": n[often], "key": joined(prefix, following).view(np.int64)})
 
-    return (found.repartition("prefix", "part")
+    return (found.repartition("place")
             .mapInArrow(run, "prefix long, following long, n long, key long"))
 
 
