@@ -23,7 +23,7 @@ from draftlens.llm.words import WordKeys, joined, parts
 from draftlens.sources.tables import read_table
 
 ORDER = 2
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_500_000
 # N-gram keys are dealt into this many ranges, by their first bits.
 RANGE_BITS = 10
 # Counts up to this many are discounted by Good-Turing, larger ones by half an occurrence.
