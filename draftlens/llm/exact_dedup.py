@@ -2,28 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.common import sized_join, store
+from draftlens.llm.common import store
+from draftlens.llm.words import bit_set, may_hold
 from draftlens.sources.tables import read_table
 
 FIRST_BYTES = 64
 GROWTH = 8
 
 
-def _shared_groups(rows: DataFrame, keys: list[str], *extra) -> DataFrame:
+def _bytes(start: int, end: int) -> Column:
+    """Bytes ``start`` to ``end`` of the text; a null text is an empty one."""
+    return F.substring(F.coalesce(F.col("__text"), F.lit("")).cast("binary"), start + 1, end - start)
+
+
+def _shared(rows: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     """Groups of two or more rows with equal ``keys``, stored with an id for each."""
     grouped = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), *extra)
     return store(grouped.where("__n > 1").withColumn("__next", F.monotonically_increasing_id()),
                  "radix-groups")
 
 
-def _after(step: int) -> Column:
-    """The bytes of a text beyond the first ``step`` of those left."""
-    return F.substring("__rest", step + 1, 2**31 - 1).alias("__rest")
+def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> DataFrame:
+    """Every row's ``columns`` as ``__c0`` and so on, with ``__keep``, ``__size`` and ``__kept``."""
+    carried = [f"__c{i}" for i in range(len(columns))]
+    source = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"),
+                         *[F.col(c).alias(name) for c, name in zip(columns, carried) if c != text])
+    output = [F.col("__text").alias(n) if c == text else F.col(n) for c, n in zip(columns, carried)]
+    alone = [F.col("__key").alias("__keep"), F.lit(1).cast("long").alias("__size"), F.lit(True).alias("__kept")]
+
+    # Most texts share their first bytes with no other. A bit set of those that are shared
+    # tells them apart where they lie, so that only the others move.
+    step = FIRST_BYTES
+    cut = source.withColumn("__head", _bytes(0, step))
+    heads = _shared(cut, ["__head"])
+    shared = docs.sparkSession.sparkContext.broadcast(bit_set(heads, F.xxhash64("__head")))
+
+    @F.pandas_udf("boolean")
+    def may_be_shared(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, hashes.to_numpy().view("u8")))
+
+    cut = cut.withColumn("__open", may_be_shared(F.xxhash64("__head")))
+    done = [cut.where(~F.col("__open")).select(*output, *alone)]
+    texts = store(cut.where("__open").join(heads.select("__head", F.col("__next").alias("__group")), "__head", "left")
+                  .drop("__head", "__open").withColumn("__row", F.monotonically_increasing_id()), "radix-texts")
+    done.append(texts.where("__group is null").select(*output, *alone))
+    rows, found = texts.where("__group is not null").select("__row", "__group"), []
+    while not rows.isEmpty():
+        start, step = step, step * GROWTH
+        # Only this step's bytes of rows that are still open meet their groups.
+        # The first step also takes texts that ended within the first bytes.
+        length = F.octet_length(F.coalesce("__text", F.lit("")))
+        reach = F.col("__group").isNotNull() & (length >= (start if found else 0))
+        part = texts.where(reach).select("__row", "__key", _bytes(start, step).alias("__head"))
+        cut = part.join(rows, "__row")
+        groups = _shared(cut, ["__group", "__head"], F.max(F.struct("__key", "__row")).alias("__top"))
+        split = store(cut.join(groups, ["__group", "__head"], "left").select(
+            "__row", "__next", (F.octet_length("__head") < step - start).alias("__ended"),
+            F.coalesce(F.col("__top.__key"), F.when(F.col("__next").isNull(), F.col("__key"))).alias("__keep"),
+            F.coalesce("__n", F.lit(1)).alias("__size"),
+            F.coalesce(F.col("__row") == F.col("__top.__row"), F.lit(True)).alias("__kept")), "radix-split")
+        over = F.col("__next").isNull() | F.col("__ended")
+        found.append(split.where(over).select("__row", "__keep", "__size", "__kept"))
+        rows = split.where(~over).select("__row", F.col("__next").alias("__group"))
+    if found:
+        done.append(texts.join(reduce(DataFrame.unionAll, found), "__row")
+                    .select(*output, "__keep", "__size", "__kept"))
+    return reduce(DataFrame.unionAll, done)
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -33,43 +84,25 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Documents are split by their first bytes, and each group that still has two or more
     members by the bytes that follow, until it holds one document or its texts have
     ended. Each step takes eight times as many bytes as the last, so long texts need few
-    steps. Only documents that share all bytes so far move on. Groups are counted before
-    any text moves, so a text repeated in a third of all rows is one row of the counts.
+    steps, and moves only those bytes of the documents that share all bytes so far. A text
+    repeated in a third of all rows is counted before it moves.
 
     Returns ``key``, ``keep_id`` (the largest key of the group), ``group_size``, ``kept``
-    and the ``carry`` columns, one row per input row. A null text is an empty one. Of
-    rows that repeat both key and text, one is kept. Null keys sort below all others.
+    and the ``carry`` columns, one row per input row; a carried column of one of these
+    names gives way. A null text is an empty one. Of rows that repeat both key and text,
+    one is kept. Null keys sort below all others. An empty table gives no rows.
     """
-    source = docs.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__c_{c}") for c in carry],
-                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("__rest"))
-    kept_columns = ["__key", *[f"__c_{c}" for c in carry]]
-    step = FIRST_BYTES
-    cut = source.withColumn("__head", F.substring("__rest", 1, step))
-    split = sized_join(cut, _shared_groups(cut, ["__head"]), ["__head"], "left")
-    alone = [F.col("__key").alias("__keep"), F.lit(1).cast("long").alias("__size"),
-             F.lit(True).alias("__kept")]
-    done = [split.where("__next is null").select(*kept_columns, *alone)]
-    rows = store(split.where("__next is not null")
-                 .select(*kept_columns, F.col("__next").alias("__group"), _after(step),
-                         F.monotonically_increasing_id().alias("__row")), "radix-open")
-    while not rows.isEmpty():
-        step *= GROWTH
-        cut = rows.withColumn("__head", F.substring("__rest", 1, step))
-        groups = _shared_groups(cut, ["__group", "__head"],
-                                F.max(F.struct("__key", "__row")).alias("__top"))
-        split = sized_join(cut, groups, ["__group", "__head"], "left")
-        ended = F.octet_length("__head") < step
-        done.append(split.where("__next is null").select(*kept_columns, *alone))
-        done.append(split.where(F.col("__next").isNotNull() & ended).select(
-            *kept_columns, F.col("__top")["__key"].alias("__keep"), F.col("__n").alias("__size"),
-            (F.col("__row") == F.col("__top")["__row"]).alias("__kept")))
-        rows = store(split.where(F.col("__next").isNotNull() & ~ended)
-                     .select(*kept_columns, F.col("__next").alias("__group"), _after(step),
-                             "__row"), "radix-open")
-    return reduce(DataFrame.unionAll, done).select(
-        F.col("__key").alias(key), F.col("__keep").alias("keep_id"),
-        F.col("__size").alias("group_size"), F.col("__kept").alias("kept"),
-        *[F.col(f"__c_{c}").alias(c) for c in carry])
+    result = {"keep_id": "__keep", "group_size": "__size", "kept": "__kept"}
+    columns = [key, *[c for c in carry if c not in (key, *result)]]
+    return _split(docs, key, text, columns).select(
+        F.col("__c0").alias(key), *[F.col(c).alias(name) for name, c in result.items()],
+        *[F.col(f"__c{i}").alias(c) for i, c in enumerate(columns) if i])
+
+
+def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one with the largest key."""
+    return _split(docs, key, text, docs.columns).where("__kept").select(
+        *[F.col(f"__c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
