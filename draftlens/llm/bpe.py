@@ -21,10 +21,12 @@ from draftlens.sources.tables import read_table
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 # Text handled at once in a task, and distinct chunks remembered between such pieces.
-PIECE_BYTES = 1 << 20
-REMEMBERED_CHUNKS = 300_000
+PIECE_BYTES = 1 << 18
+REMEMBERED_CHUNKS = 100_000
 # Pairs of tokens whose boundary is remembered.
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 100_000
+# Texts whose ids and decoded text a task hands on at once.
+ROWS_AT_ONCE = 250
 _SPACE = regex.compile(rb"[ \t-\r]")
 
 
@@ -280,7 +282,7 @@ def encode_documents(docs: DataFrame, text: str, definition: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = encoder.encode_column(batch.column("__text"))
             columns = [*batch.columns[:-1], ids]
             names = [*batch.schema.names[:-1], "ids"]
