@@ -22,15 +22,17 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language and fill in the language where none was given."""
-    found = language_id.identify(docs, language_id.train_on_documents(docs))
+    # The document stays whole beside its text, apart from the columns that are added.
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    found = language_id.identify(rows, language_id.train_on_documents(docs))
     kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return kept.select(*[F.coalesce("document.lang", "lang_pred").alias(c) if c == "lang"
+                         else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal texts, the one with the largest id."""
-    rest = tuple(c for c in docs.columns if c != "doc_id")
-    return exact_dedup.exact_duplicates(docs, carry=rest).where("kept").select(docs.columns)
+    return exact_dedup.distinct_texts(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
