@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.plans import accuracy, boards, collection, models, quality, schedule, scoring, trends
+from draftlens.plans import (accuracy, boards, collection, models, quality, schedule, scoring,
+                             standings, trends)
 from draftlens.plans import picks as picks_plan
 from draftlens.session import new_work_dir
 from draftlens.sources.tables import read_table
@@ -232,6 +233,10 @@ def run_unmatched_board_names(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.unmatched_board_names(_snapshots(spark, root), _roster(spark, root))
 
 
+def run_suggest_name_aliases(spark: SparkSession, root: str) -> DataFrame:
+    return accuracy.suggest_name_aliases(_snapshots(spark, root), _roster(spark, root))
+
+
 def run_board_value_gap(spark: SparkSession, root: str) -> DataFrame:
     return accuracy.board_value_gap(_snapshots(spark, root), _results(spark, root))
 
@@ -285,6 +290,10 @@ def run_pick_value_vs_board(spark: SparkSession, root: str) -> DataFrame:
     return picks_plan.pick_value_vs_board(_picks(spark, root), _snapshots(spark, root))
 
 
+def run_draft_standings(spark: SparkSession, root: str) -> DataFrame:
+    return standings.draft_standings(_picks(spark, root), _plays(spark, root), _roster(spark, root))
+
+
 def run_drafts_per_day(spark: SparkSession, root: str) -> DataFrame:
     return picks_plan.drafts_per_day(_picks(spark, root))
 

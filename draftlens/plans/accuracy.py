@@ -5,17 +5,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import normalize_name
 from draftlens.operators.band import loess_band
+from draftlens.operators.edit_join import edit_distance_join
 from draftlens.operators.ranking import bucketed_row_number
 from draftlens.operators.stats import (loess_curve, loess_curve_sql, pearson_exact,
                                       pearson_exact_sql)
 from draftlens.plans.boards import DAILY_BOARD_RANK_SQL, RANK_BUCKET, board_rows, daily_board_rank
 from draftlens.plans.scoring import (EXCLUDED_GAMES, MAX_WEEK, SEASON_RESULTS_SQL, SEASONS,
                                      season_results)
+from draftlens.sources.tables import distinct_rows
 
 # Team defences have no roster entry and are left out of accuracy work.
 DEFENCE = "TDSP"
@@ -70,6 +72,39 @@ def unmatched_board_names(snapshots: DataFrame, roster: DataFrame,
             .select("board_id", "player", "normalized", "days"))
 
 
+def _comparison_form(name: str) -> Column:
+    """Letters and digits of a name in lower case, so that only spelling counts."""
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", "")
+
+
+def suggest_name_aliases(snapshots: DataFrame, roster: DataFrame, max_distance: int = 3) -> DataFrame:
+    """The roster names nearest to each board name that no roster entry has.
+
+    Names are compared by their letters and digits alone. ``suggestions`` has all roster
+    names at the smallest ``distance`` (edited characters), if that is at most
+    ``max_distance``; otherwise it is empty. ``lost_rows`` counts the board rows that
+    accuracy figures miss for want of an alias.
+    """
+    rows = distinct_rows(snapshots.where(F.col("position") != DEFENCE), "adp_snapshots",
+                         snapshots.columns)
+    lost = (rows.groupBy(normalize_name("player").alias("normalized"))
+            .agg(F.count(F.lit(1)).alias("lost_rows")))
+    names = (roster.where(F.col("full_player_name").isNotNull())
+             .select(F.col("full_player_name").alias("name")).distinct())
+    unmatched = (lost.join(names, F.col("normalized") == F.col("name"), "left_anti")
+                 .where(F.col("normalized").isNotNull())
+                 .withColumn("left", _comparison_form("normalized")))
+    known = names.withColumn("right", _comparison_form("name"))
+    near = edit_distance_join(unmatched.select("left").distinct(), known.select("right").distinct(),
+                              max_distance)
+    best = near.groupBy("left").agg(F.min("distance").alias("distance"))
+    suggested = (near.join(best, ["left", "distance"]).join(known, "right")
+                 .groupBy("left", "distance").agg(F.array_sort(F.collect_set("name")).alias("suggestions")))
+    return unmatched.join(suggested, "left", "left").select(
+        "normalized", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions"),
+        "distance", "lost_rows")
+
+
 def board_value_gap(snapshots: DataFrame, results: DataFrame,
                     aliases: dict[str, str] | None = None) -> DataFrame:
     """Positional rank on each board's latest day against the player's finish rank;
@@ -146,3 +181,19 @@ ACCURACY_CURVE_SQL = loess_curve_sql(f"""
 select board_id, position, datediff('day', date '1970-01-01', scrape_date) as x, estimate as y
 from ({ADP_ACCURACY_SQL}) where estimate between 0 and 1
 """, ["board_id", "position"])
+
+SUGGEST_NAME_ALIASES_SQL = r"""
+with lost as (select replace(player, '.', '') as normalized, count(*) as lost_rows
+              from (select distinct * from adp_snapshots where position <> 'TDSP') group by 1),
+names as (select distinct full_player_name as name, regexp_replace(lower(full_player_name), '[^\p{L}\p{Nd}]', '', 'g') as form
+          from roster where full_player_name is not null),
+missing as (select *, regexp_replace(lower(normalized), '[^\p{L}\p{Nd}]', '', 'g') as form from lost
+            where normalized is not null and normalized not in (select name from names)),
+near as (select normalized, name, levenshtein(m.form, n.form) as d from missing m, names n
+         where abs(length(m.form) - length(n.form)) <= 3),
+best as (select normalized, min(d) as distance from near where d <= 3 group by 1)
+select m.normalized,
+       coalesce((select list(name order by name) from near where near.normalized = m.normalized and d = distance), []) as suggestions,
+       distance::int as distance, lost_rows
+from missing m left join best b on m.normalized = b.normalized
+"""
