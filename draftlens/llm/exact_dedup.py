@@ -29,6 +29,17 @@ def _shared(rows: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
                  "radix-groups")
 
 
+def _in_bit_set(rows: DataFrame, column: str, value: Column) -> Column:
+    """False where ``value`` is surely not in a column of ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast(bit_set(rows, F.xxhash64(column)))
+
+    @F.pandas_udf("boolean")
+    def found(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, hashes.to_numpy().view("u8")))
+
+    return found(F.xxhash64(value))
+
+
 def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> DataFrame:
     """Every row's ``columns`` as ``__c0`` and so on, with ``__keep``, ``__size`` and ``__kept``."""
     carried = [f"__c{i}" for i in range(len(columns))]
@@ -39,28 +50,18 @@ def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> Data
 
     # Most texts share their first bytes with no other. A bit set of those that are shared
     # tells them apart where they lie, so that only the others move.
-    step = FIRST_BYTES
-    cut = source.withColumn("__head", _bytes(0, step))
-    heads = _shared(cut, ["__head"])
-    shared = docs.sparkSession.sparkContext.broadcast(bit_set(heads, F.xxhash64("__head")))
-
-    @F.pandas_udf("boolean")
-    def may_be_shared(hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(shared.value, hashes.to_numpy().view("u8")))
-
-    cut = cut.withColumn("__open", may_be_shared(F.xxhash64("__head")))
-    done = [cut.where(~F.col("__open")).select(*output, *alone)]
-    texts = store(cut.where("__open").join(heads.select("__head", F.col("__next").alias("__group")), "__head", "left")
-                  .drop("__head", "__open").withColumn("__row", F.monotonically_increasing_id()), "radix-texts")
-    done.append(texts.where("__group is null").select(*output, *alone))
-    rows, found = texts.where("__group is not null").select("__row", "__group"), []
+    heads = source.groupBy(_bytes(0, FIRST_BYTES).alias("__head")).count().where("count > 1")
+    opened = source.withColumn("__open", _in_bit_set(heads, "__head", _bytes(0, FIRST_BYTES)))
+    done = [opened.where(~F.col("__open")).select(*output, *alone)]
+    texts = store(opened.where("__open").drop("__open")
+                  .withColumn("__row", F.monotonically_increasing_id()), "radix-texts")
+    rows, found = texts.select("__row", F.lit(0).cast("long").alias("__group")), []
+    start, step = 0, FIRST_BYTES
     while not rows.isEmpty():
-        start, step = step, step * GROWTH
         # Only this step's bytes of rows that are still open meet their groups.
-        # The first step also takes texts that ended within the first bytes.
-        length = F.octet_length(F.coalesce("__text", F.lit("")))
-        reach = F.col("__group").isNotNull() & (length >= (start if found else 0))
-        part = texts.where(reach).select("__row", "__key", _bytes(start, step).alias("__head"))
+        part = texts.select("__row", "__key", _bytes(start, step).alias("__head"))
+        if found:
+            part = part.where(_in_bit_set(rows, "__row", F.col("__row")))
         cut = part.join(rows, "__row")
         groups = _shared(cut, ["__group", "__head"], F.max(F.struct("__key", "__row")).alias("__top"))
         split = store(cut.join(groups, ["__group", "__head"], "left").select(
@@ -71,6 +72,7 @@ def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> Data
         over = F.col("__next").isNull() | F.col("__ended")
         found.append(split.where(over).select("__row", "__keep", "__size", "__kept"))
         rows = split.where(~over).select("__row", F.col("__next").alias("__group"))
+        start, step = step, step * GROWTH
     if found:
         done.append(texts.join(reduce(DataFrame.unionAll, found), "__row")
                     .select(*output, "__keep", "__size", "__kept"))
