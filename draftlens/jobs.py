@@ -110,8 +110,8 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _played(spark: SparkSession, root: str) -> DataFrame:
-    """Played plays, stored once for jobs that read them in several branches."""
-    return scoring.without_excluded(scoring.stored_plays(_plays(spark, root)))
+    """What box scores read of the default seasons, without excluded games."""
+    return scoring.load_seasons(_plays(spark, root), columns=scoring.BOX_COLUMNS)
 
 
 def run_load_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +137,6 @@ def run_target_plays_scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sack_totals(spark: SparkSession, root: str) -> DataFrame:
-    # One pass over the plays, so they are read lazily rather than stored first.
     return scoring.sack_totals(scoring.load_seasons(_plays(spark, root)))
 
 

@@ -1,17 +1,18 @@
 """Play-by-play to fantasy results: loading seasons, scoring single plays, box scores per
 role and game, the merged game box score, and season and weekly finishes.
 
-Box scores of the three roles come from one aggregation: each play is expanded into the
-roles it credits (passer, rusher, receiver), and a single ``groupBy`` on the game keys
-computes every role's figures with conditional aggregates. Null keys form their own
-groups, which is the null-matching merge of the three role tables, done without joins.
+Box scores come from one aggregation: each play is expanded into all it credits (passer,
+rusher, receiver, sacked passer, team), and a single ``groupBy`` on the game keys computes
+every figure with conditional aggregates. Null keys form their own groups, which is the
+null-matching merge of the role tables, done without joins. Sacks and team totals reach
+the players' rows through windows over one game's rows, so plays are read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import (game_points_hundredths, pass_play_points, round_ratio,
@@ -36,6 +37,11 @@ LOADED_COLUMNS = [
 ]
 
 
+# What box scores read of the plays.
+BOX_COLUMNS = [c for c in LOADED_COLUMNS if c not in (
+    "play_id", "yardline_100", "touchdown", "cp", "xyac_mean_yardage", "xyac_median_yardage")]
+
+
 def loaded_plays(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
                  max_week: int = MAX_WEEK, columns: Sequence[str] = tuple(LOADED_COLUMNS)
                  ) -> DataFrame:
@@ -52,10 +58,7 @@ def stored_plays(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
     """``loaded_plays`` written once as Parquet, partitioned by season, to a fresh folder
     under the shared checkpoint folder, and read back.
 
-    Box scores read the loaded plays several times (roles, sacks, team totals, game
-    numbers). Writing them once cuts the lineage, so the raw table is scanned and the
-    full-row de-duplication shuffled once; the re-reads are columnar, so each branch
-    still reads only its columns and season partitions.
+    Later jobs then read only the columns and season partitions they ask for.
     """
     spark = plays.sparkSession
     path = new_work_dir(spark, "loaded-plays")
@@ -75,10 +78,11 @@ def without_excluded(plays: DataFrame, excluded: Sequence[str] = EXCLUDED_GAMES)
 
 
 def load_seasons(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
-                 max_week: int = MAX_WEEK, excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
+                 max_week: int = MAX_WEEK, excluded: Sequence[str] = EXCLUDED_GAMES,
+                 columns: Sequence[str] = tuple(LOADED_COLUMNS)) -> DataFrame:
     """The input of every scoring job: chosen seasons, cut at a week, excluded games and
     exact repeats removed."""
-    return without_excluded(loaded_plays(plays, seasons, max_week), excluded)
+    return without_excluded(loaded_plays(plays, seasons, max_week, columns), excluded)
 
 
 def store_seasons(loaded: DataFrame, path: str) -> None:
@@ -225,24 +229,56 @@ ROLE_AGGREGATES = {
 }
 
 
-def role_totals(played: DataFrame, roles: Sequence[str] = ("pass", "rush", "rec")) -> DataFrame:
-    """Box-score figures of the given roles per game keys, in one aggregation.
+def game_figures(loaded: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+    """All box-score figures of each player in each game, from one pass over the plays.
 
-    A role's count is 0 where the player had no such play in that game. Each play becomes
-    one row per role it credits; the rusher id may be null and then forms its own group.
+    Each play becomes a row for every role it credits and one for its team. The rusher id
+    may be null and then forms its own group. A role's count is 0 where the player had no
+    such play. Sacks, team totals and the team's ``game_num`` are null where there are
+    none. Plays of ``excluded`` games count for the game numbers alone.
     """
-    credits = F.array(*[F.when(_role_filter(r), F.struct(F.lit(r).alias("role"),
-                                                          F.col(ROLE_PLAYER[r]).alias("pid")))
-                        for r in roles])
+    counts = ~F.coalesce(F.col("game_id").isin(list(excluded)), F.lit(False))
+    sacked = F.col("passer_player_id").isNotNull() & F.col("down").isNotNull() & (F.col("sack") == 1)
+    sources = [(role, _role_filter(role), F.col(ROLE_PLAYER[role])) for role in ROLE_PLAYER]
+    sources.append(("sack", sacked, F.col("passer_player_id")))
+    team = F.struct(F.lit("team").alias("role"), F.lit(None).cast("string").alias("pid"))
+    credits = F.array(team, *[F.when(own & counts, F.struct(F.lit(role).alias("role"), player.alias("pid")))
+                              for role, own, player in sources])
     needed = ["posteam", "season", "week", "game_id", "yards_gained", "air_yards",
               "yards_after_catch", "complete_pass", "pass_touchdown", "rush_touchdown",
               "interception", "fumble_lost"]
-    expanded = (played.select(*needed, F.explode(credits).alias("__c"))
+    is_run, is_target = (F.coalesce(c & counts, F.lit(False)) for c in _team_plays())
+    expanded = (loaded.select(*needed, is_run.alias("__run"), is_target.alias("__target"),
+                              F.explode(credits).alias("__c"))
                 .where(F.col("__c").isNotNull())
-                .select(*needed, F.col("__c.role").alias("__role"),
-                        F.col("__c.pid").alias("player_id")))
-    aggs = [a for r in roles for a in ROLE_AGGREGATES[r]()]
-    return expanded.groupBy(*GAME_KEYS).agg(*aggs)
+                .select("*", F.col("__c.role").alias("__role"), F.col("__c.pid").alias("player_id")))
+    kind = F.when(F.col("__role").isin(*ROLE_PLAYER), "player").otherwise(F.col("__role"))
+    in_team = F.col("__role") == "team"
+    totals = expanded.groupBy(*GAME_KEYS, kind.alias("__kind")).agg(
+        *[a for role in ROLE_PLAYER for a in ROLE_AGGREGATES[role]()],
+        _count_role("sack").alias("sacks"), _sum0_role("sack", "yards_gained").alias("sack_yards"),
+        _sum0_role("sack", "fumble_lost").alias("sack_fum"),
+        F.count_if(in_team & F.col("__run")).cast("long").alias("team_carries"),
+        F.count_if(in_team & F.col("__target")).cast("long").alias("team_targets"),
+        sum0(F.when(in_team & F.col("__target"), F.col("air_yards"))).alias("team_air_yards"))
+
+    def from_rows(kind: str, column: str, *keys: str):
+        # A game has a few dozen players, so these windows stay small.
+        return F.sum(F.when(F.col("__kind") == kind, F.col(column))).over(Window.partitionBy(*keys))
+
+    of_team = {c: from_rows("team", c, "posteam", "game_id")
+               for c in ("team_carries", "team_targets", "team_air_yards")}
+    spread = (totals.withColumns({**of_team, "__week": F.min("week").over(
+                  Window.partitionBy("posteam", "game_id", "season"))})
+              .withColumns({c: from_rows("sack", c, "player_id", "game_id", "season")
+                            for c in ("sacks", "sack_yards", "sack_fum")})
+              .withColumn("game_num", F.dense_rank().over(Window.partitionBy("season", "posteam").orderBy(
+                  F.col("__week").asc_nulls_last(), F.col("game_id").asc_nulls_last()))))
+    some = {"team_carries": "team_carries", "team_targets": "team_targets", "team_air_yards": "team_targets"}
+    return (spread.where(F.col("__kind") == "player")
+            .withColumns({**{c: F.when(F.col(n) > 0, F.col(c)) for c, n in some.items()},
+                          "game_num": F.when(F.col("posteam").isNotNull(), F.col("game_num"))})
+            .drop("__kind", "__week"))
 
 
 def sack_totals(played: DataFrame) -> DataFrame:
@@ -254,11 +290,16 @@ def sack_totals(played: DataFrame) -> DataFrame:
                  sum0("fumble_lost").alias("sack_fum")))
 
 
+def _team_plays() -> tuple[Column, Column]:
+    """Which plays count as a team's carries and as its targets."""
+    return (F.col("play_type") == "run",
+            (F.col("play_type") == "pass") & F.col("down").isNotNull() & (F.col("sack") != 1))
+
+
 def team_game_totals(played: DataFrame) -> DataFrame:
     """Team carries (every run, no down filter), targets and air yards (passes with a
     down, not sacks) per team and game; null where the team had no such play."""
-    is_run = F.col("play_type") == "run"
-    is_target = (F.col("play_type") == "pass") & F.col("down").isNotNull() & (F.col("sack") != 1)
+    is_run, is_target = _team_plays()
     carries = F.count_if(is_run)
     targets = F.count_if(is_target)
     air = sum0(F.when(is_target, F.col("air_yards")))
@@ -268,15 +309,10 @@ def team_game_totals(played: DataFrame) -> DataFrame:
         F.when(targets > 0, air).alias("team_air_yards"))
 
 
-def _with_sacks(passing: DataFrame, sacks: DataFrame) -> DataFrame:
-    joined = null_safe_join(passing, sacks, ["player_id", "season", "game_id"], "left")
-    return joined.na.fill(0, ["sacks", "sack_yards", "sack_fum"])
-
-
 def pass_box_score(played: DataFrame) -> DataFrame:
     """Passing box score per passer and game, with that passer's sacks in the game."""
-    passing = role_totals(played, ["pass"]).where(F.col("attempts") > 0)
-    return _with_sacks(passing, sack_totals(played)).select(
+    passing = game_figures(played).where(F.col("attempts") > 0)
+    return passing.na.fill(0, ["sacks", "sack_yards", "sack_fum"]).select(
         *GAME_KEYS, "attempts", "completions", F.col("pass_yards").alias("yards"),
         F.col("pass_tds").alias("tds"), "ints", F.col("pass_air_yards").alias("air_yards"),
         F.col("pass_yac").alias("yac"), "sacks", "sack_yards", "sack_fum")
@@ -284,18 +320,14 @@ def pass_box_score(played: DataFrame) -> DataFrame:
 
 def rush_box_score(played: DataFrame) -> DataFrame:
     """Rushing box score per rusher and game, with the team's carries in the game."""
-    rushing = role_totals(played, ["rush"]).where(F.col("carries") > 0)
-    team = team_game_totals(played).select("posteam", "game_id", "team_carries")
-    return null_safe_join(rushing, team, ["posteam", "game_id"], "left").select(
+    return game_figures(played).where(F.col("carries") > 0).select(
         *GAME_KEYS, "carries", F.col("rush_yards").alias("yards"),
         F.col("rush_tds").alias("tds"), "rush_fum", "team_carries")
 
 
 def rec_box_score(played: DataFrame) -> DataFrame:
     """Receiving box score per receiver and game, with the team's targets and air yards."""
-    receiving = role_totals(played, ["rec"]).where(F.col("targets") > 0)
-    team = team_game_totals(played).select("posteam", "game_id", "team_targets", "team_air_yards")
-    return null_safe_join(receiving, team, ["posteam", "game_id"], "left").select(
+    return game_figures(played).where(F.col("targets") > 0).select(
         *GAME_KEYS, "targets", "catches", F.col("rec_yards").alias("yards"),
         F.col("rec_tds").alias("tds"), "rec_fum", F.col("rec_air_yards").alias("air_yards"),
         "yac", "team_targets", "team_air_yards")
@@ -341,20 +373,15 @@ def game_box_score(loaded: DataFrame, roster: DataFrame,
     still count when numbering a team's games. ``numbers`` (from ``team_game_numbers``)
     may be given when ``loaded`` holds only some of the games, as in incremental runs.
     """
-    played = without_excluded(loaded, excluded)
-    merged = role_totals(played)
-    sacks = sack_totals(played).withColumn("__has_sacks", F.lit(True))
-    merged = null_safe_join(merged, sacks, ["player_id", "season", "game_id"], "left")
+    merged = game_figures(loaded, excluded)
     no_pass = F.col("attempts") == 0
     for c in ["sacks", "sack_yards", "sack_fum"]:
         merged = merged.withColumn(c, F.when(no_pass, F.lit(0)).otherwise(F.col(c)))
-    team = team_game_totals(played).select("posteam", "game_id", "team_targets", "team_air_yards")
-    merged = null_safe_join(merged, team, ["posteam", "game_id"], "left")
     fill = ["attempts", "completions", "pass_yards", "pass_air_yards", "pass_tds", "ints",
             "sacks", "sack_yards", "sack_fum", "carries", "rush_yards", "rush_tds", "rush_fum",
             "targets", "catches", "rec_yards", "rec_tds", "rec_fum", "rec_air_yards", "yac",
             "team_targets", "team_air_yards"]
-    merged = merged.select(*GAME_KEYS, *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long"))
+    merged = merged.select(*GAME_KEYS, "game_num", *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long"))
                                          .alias(c) for c in fill])
     merged = merged.withColumn("fum_lost", F.col("sack_fum") + F.col("rush_fum") + F.col("rec_fum"))
     for name, source, threshold in FLAGS:
@@ -365,9 +392,8 @@ def game_box_score(loaded: DataFrame, roster: DataFrame,
     names = roster_first_entry(roster).select("player_id", "full_player_name", "position",
                                               "roster_seq")
     merged = merged.join(names, "player_id", "left")
-    if numbers is None:
-        numbers = team_game_numbers(loaded)
-    merged = null_safe_join(merged, numbers, ["season", "game_id", "posteam"], "left")
+    if numbers is not None:
+        merged = null_safe_join(merged.drop("game_num"), numbers, ["season", "game_id", "posteam"], "left")
     # Rows sharing a player and game id (several posteams, or several games with a
     # null id) keep the smallest posteam (nulls last), then earliest season and week.
     first = keep_first(merged, ["player_id", "game_id"],
@@ -384,7 +410,7 @@ def game_box_score_table(plays: DataFrame, roster: DataFrame,
                          seasons: Sequence[int] | None = SEASONS, max_week: int = MAX_WEEK,
                          excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """``game_box_score`` from the raw plays table, with its published columns only."""
-    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     return box.drop("__half", "__full")
 
 
@@ -396,7 +422,7 @@ def season_results(plays: DataFrame, roster: DataFrame, scheme: str = "full_ppr"
                    seasons: Sequence[int] | None = SEASONS, max_week: int = MAX_WEEK,
                    excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Season points per player (seasons pooled), ranked within roster position."""
-    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     source = "__full" if scheme == "full_ppr" else "__half"
     totals = box.groupBy("player_id", "full_player_name", "position").agg(
         _points_decimal(F.sum(source), 1).alias("fp"))
@@ -410,7 +436,7 @@ def season_points_by_season(plays: DataFrame, roster: DataFrame,
                             seasons: Sequence[int] | None = None, max_week: int = MAX_WEEK,
                             excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Points per player and season, ranked within season and position."""
-    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     totals = box.groupBy("season", "player_id").agg(
         F.first("position", ignorenulls=True).alias("position"),
         F.count(F.lit(1)).alias("games"),
@@ -427,7 +453,7 @@ def weekly_position_ranks(plays: DataFrame, roster: DataFrame,
                           seasons: Sequence[int] | None = None, max_week: int = MAX_WEEK,
                           excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Each player's weekly full-PPR score ranked within season, week and position."""
-    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     totals = box.groupBy("season", "week", "player_id").agg(
         F.first("position", ignorenulls=True).alias("position"),
         _points_decimal(F.sum("__full"), 2).alias("full_ppr"))
@@ -442,7 +468,7 @@ def milestone_games(plays: DataFrame, roster: DataFrame, seasons: Sequence[int]
                     max_week: int = MAX_WEEK, excluded: Sequence[str] = EXCLUDED_GAMES
                     ) -> DataFrame:
     """Milestone games per player and season; players without any show zeros."""
-    box = game_box_score(stored_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     return box.groupBy("season", "player_id").agg(
         F.count(F.lit(1)).alias("games"),
         *[F.sum(name).cast("long").alias(name) for name, _, _ in FLAGS])
@@ -450,10 +476,7 @@ def milestone_games(plays: DataFrame, roster: DataFrame, seasons: Sequence[int]
 
 def usage_shares(played: DataFrame) -> DataFrame:
     """Each rusher's and receiver's share of team carries, targets and air yards."""
-    usage = role_totals(played, ["rush", "rec"]).where(
-        (F.col("carries") > 0) | (F.col("targets") > 0))
-    team = team_game_totals(played)
-    joined = null_safe_join(usage, team, ["posteam", "game_id"], "left")
+    joined = game_figures(played).where((F.col("carries") > 0) | (F.col("targets") > 0))
 
     def share(num, den):
         return F.when(F.col(den).isNotNull() & (F.col(den) != 0),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import normalize_name
-from draftlens.plans.scoring import (EXCLUDED_GAMES, GAME_BOX_SCORE_SQL, MAX_WEEK, SEASONS,
+from draftlens.plans.scoring import (BOX_COLUMNS, EXCLUDED_GAMES, GAME_BOX_SCORE_SQL, MAX_WEEK, SEASONS,
                                      game_box_score, loaded_plays)
 from draftlens.sources.tables import distinct_rows
 
@@ -28,7 +28,7 @@ def pick_slot(pick: str = "pick", teams: str = "num_teams") -> Column:
 def weekly_points(plays: DataFrame, roster: DataFrame, seasons: Sequence[int] | None = SEASONS,
                   max_week: int = MAX_WEEK, excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Full-PPR points of each player by week, in hundredths, as one array per player."""
-    box = game_box_score(loaded_plays(plays, seasons, max_week), roster, excluded)
+    box = game_box_score(loaded_plays(plays, seasons, max_week, BOX_COLUMNS), roster, excluded)
     weeks = (box.where(F.col("player_id").isNotNull()).groupBy("player_id", "season", "week")
              .agg(F.sum("__full").alias("points")))
     return weeks.groupBy("player_id").agg(F.collect_list(F.struct("season", "week", "points")).alias("weeks"))

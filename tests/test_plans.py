@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
+from pathlib import Path
 
 import pytest
 
 from draftlens import jobs
+from draftlens.session import shared_dir
 
 STREAMS = {"stream_game_box_score", "picks_stream_daily_board", "ingest_pages_incremental",
            "ingest_files_incremental"}
@@ -45,3 +48,13 @@ SINGLE_PARTITION = {"pass_plays_scored", "rush_plays_scored", "target_plays_scor
 def test_no_data_funnels_through_one_partition(spark, data_dir, name):
     plan = _plan(getattr(jobs, f"run_{name}")(spark, str(data_dir / "sf0.001")))
     assert ("SinglePartition" in plan) == (name in SINGLE_PARTITION)
+
+
+@pytest.mark.parametrize("name", ["pass_box_score", "rush_box_score", "rec_box_score", "usage_shares",
+                                  "game_box_score", "draft_standings"])
+def test_box_scores_read_plays_once_and_store_nothing(spark, data_dir, name):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir()) if folder.exists() else set()
+    plan = _plan(getattr(jobs, f"run_{name}")(spark, str(data_dir / "sf0.001")))
+    assert len(re.findall(r"Location: .*plays\.parquet", plan)) == 1
+    assert (set(folder.iterdir()) if folder.exists() else set()) == before
