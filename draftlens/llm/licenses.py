@@ -107,7 +107,7 @@ RULES = [
 ]
 
 # Every known sentence has one of these words; other texts need no closer look.
-_TELLING = re.compile("licens|permission|warrant|redistribution|free software|unencumbered|released under")
+_TELLING = re.compile("licens|permission|warrant|redistribution|free software|unencumbered|(?:released|distributed|available) under")
 # Sentences begin at the start of a text or line, or after closing punctuation.
 _START = r"(?:^|(?<=[\n.;:!?*#)>]))[^\w\n]*"
 _GAP = r"[\W_]+"
@@ -117,7 +117,7 @@ _SUBJECT = r"(?:(?:\w+[^\w\n.;:!?]+){0,12}?(?:is|are)[^\w\n.;:!?]+)?"
 
 def _pattern(sentence: str) -> str:
     parts = [_GAP.join(re.findall(r"\w+", part)) for part in sentence.split("...")]
-    between = rf"(?:{_GAP}\w+){{0,40}}?{_GAP}"
+    between = rf"(?:{_GAP}[^\W_]+){{0,40}}?{_GAP}"
     closed = r"(?:[^.]*\.?)" if not parts[-1] else r"(?!\w|\.\d)\.?"
     subject = _SUBJECT if sentence.startswith(("licensed", "free software")) else ""
     return subject + between.join(p for p in parts if p) + closed
@@ -126,7 +126,7 @@ def _pattern(sentence: str) -> str:
 def _notice(names: list[str]) -> str:
     """Pattern of the sentences that put a work under a licence of one of these names."""
     known = "|".join(_GAP.join(re.findall(r"\w+", name)) for name in names)
-    return (rf"{_SUBJECT}(?:licensed|released){_GAP}under{_GAP}(?:the{_GAP}terms{_GAP}of{_GAP})?"
+    return (rf"{_SUBJECT}(?:licensed|released|distributed|available){_GAP}under{_GAP}(?:the{_GAP}terms{_GAP}of{_GAP})?"
             rf"(?:(?:the|an?){_GAP})?(?:{known})(?!\w|\.\d)\.?")
 
 

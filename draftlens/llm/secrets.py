@@ -36,8 +36,9 @@ _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # Object identifiers of key algorithms as encoded: RSA, elliptic curve, Ed25519, X25519.
 _KEY_ALGORITHMS = (bytes.fromhex("2a864886f70d010101"), bytes.fromhex("2a8648ce3d0201"),
                    bytes.fromhex("2b6570"), bytes.fromhex("2b656e"))
-_SSH_NAMES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-nistp256",
-              b"ecdsa-sha2-nistp384", b"ecdsa-sha2-nistp521")
+# Fields of each kind of public SSH key, its name included.
+_SSH_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2, b"ecdsa-sha2-nistp256": 3,
+               b"ecdsa-sha2-nistp384": 3, b"ecdsa-sha2-nistp521": 3}
 _SSH_PRIVATE = b"openssh-key-v1\0"
 
 
@@ -103,22 +104,31 @@ def _der_key(data: bytes) -> str | None:
     return None
 
 
-def _ssh_key(data: bytes) -> str | None:
-    """An OpenSSH key, by its names and the lengths before each field."""
-    if data.startswith(_SSH_PRIVATE):
-        data, kind = data[len(_SSH_PRIVATE):], "private_key"
-    else:
-        kind = "ssh_key"
-    fields, at = [], 0
-    while at + 4 <= len(data) and len(fields) < 3:
+def _ssh_fields(data: bytes, at: int, count: int) -> tuple[list[bytes], int] | None:
+    """``count`` fields from ``at``, each behind its length, and where they end."""
+    fields = []
+    for _ in range(count):
         length = int.from_bytes(data[at:at + 4])
         if at + 4 + length > len(data):
             return None
         fields.append(data[at + 4:at + 4 + length])
         at += 4 + length
-    if kind == "private_key":
-        return kind if len(fields) == 3 and fields[0] and fields[1] else None
-    return kind if len(fields) >= 2 and fields[0] in _SSH_NAMES else None
+    return fields, at
+
+
+def _ssh_key(data: bytes) -> tuple[str, int] | None:
+    """The kind of an OpenSSH key that ``data`` begins with, and its size."""
+    if data.startswith(_SSH_PRIVATE):
+        # Cipher, key derivation and its options, then a number of public keys, then the private ones.
+        head = _ssh_fields(data, len(_SSH_PRIVATE), 3)
+        if not head or not head[0][0] or not head[0][1]:
+            return None
+        keys = int.from_bytes(data[head[1]:head[1] + 4])
+        rest = _ssh_fields(data, head[1] + 4, keys + 1) if 0 < keys <= len(data) else None
+        return rest and ("private_key", rest[1])
+    name = _ssh_fields(data, 0, 1)
+    fields = name and name[0][0] in _SSH_FIELDS and _ssh_fields(data, 0, _SSH_FIELDS[name[0][0]])
+    return ("ssh_key", fields[1]) if fields and fields[0][-1] else None
 
 
 def _key(encoded: str) -> tuple[str, int] | None:
@@ -132,13 +142,14 @@ def _key(encoded: str) -> tuple[str, int] | None:
     if not data:
         return None
     first = _first_element(data)
-    kind = _der_key(first)
+    kind, size = _der_key(first), len(first)
+    if not kind:
+        kind, size = _ssh_key(data) or (None, 0)
     if not kind:
-        kind = _ssh_key(data)
-        return kind and (kind, len(encoded))
-    if len(first) == len(data):
+        return None
+    if size == len(data):
         return kind, len(encoded)
-    left = len(first) * 2 if data.hex() == joined.lower() else -(-len(first) * 4 // 3)
+    left = size * 2 if data.hex() == joined.lower() else -(-size * 4 // 3)
     for m in parts:
         if left <= len(m[0]):
             return kind, m.start() + left
@@ -151,7 +162,8 @@ def _is_signed_token(text: str) -> bool:
     head, claims, _ = text.split(".")
     try:
         parsed = [json.loads(_decode(part) or b"") for part in (head, claims)]
-    except ValueError:
+    except (ValueError, RecursionError):
+        # Not JSON, or nested too deeply for a token.
         return False
     return all(isinstance(p, dict) for p in parsed) and isinstance(parsed[0].get("alg"), str)
 

@@ -28,9 +28,9 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     for shard, weight in enumerate(weights):
         if weight <= 0:
             continue
-        # 53 high bits of the hash, centred in their cell, give 0 < u < 1 exactly.
-        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11)
-        u = (bits.cast("double") + 0.5) / float(1 << 53)
+        # 52 high bits of the hash, centred in their cell, give 0 < u < 1 exactly.
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12)
+        u = (bits.cast("double") + 0.5) / float(1 << 52)
         scores.append(F.struct((F.lit(-float(weight)) / F.log(u)).alias("score"),
                                F.lit(-shard).alias("shard")))
     return (-F.array_max(F.array(*scores))["shard"]).cast("int")

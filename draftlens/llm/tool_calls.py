@@ -45,10 +45,10 @@ def call_levels(calls: DataFrame) -> DataFrame:
 def _schema_errors(arguments: Column, text: Column, parameters: Column) -> Column:
     """What is wrong with a call's arguments, in the order of their names."""
     names = F.transform(parameters, lambda p: p["parameter"])
+    values = F.try_variant_get(arguments, F.lit("$"), "map<string,variant>")
 
     def fault(p: Column) -> Column:
-        path = F.concat(F.lit("$['"), p["parameter"], F.lit("']"))
-        kind = F.schema_of_variant(F.try_variant_get(arguments, path, "variant"))
+        kind = F.schema_of_variant(F.try_element_at(values, p["parameter"]))
         pattern = F.lit("")
         for name, expected in TYPE_PATTERNS.items():
             pattern = F.when(p["type"] == name, F.lit(f"^({expected})$")).otherwise(pattern)
