@@ -7,6 +7,7 @@ HTML entities decoded and outer white space trimmed. All of it runs as JVM expre
 
 from __future__ import annotations
 
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ ENTITY = r"&(?:#[0-9]{1,10}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]*);"
 OUTER_SPACE = r"^[\s\x{a0}]+|[\s\x{a0}]+$"
 NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
+# Numbers that browsers read as Windows-1252 characters, or as the sign for no character.
+RENUMBERED = {n: unescape(f"&#{n};") for n in (0, *range(128, 160))}
+
 
 def _lit(pattern: str) -> Column:
     return F.lit(pattern)
@@ -41,13 +45,16 @@ def decode_entities(text: Column) -> Column:
     named = F.str_to_map(F.lit("\x01".join(f"{k}\x02{v}" for k, v in NAMED_ENTITIES.items())),
                          F.lit("\x01"), F.lit("\x02"))
 
+    renumbered = F.map_from_arrays(*[F.array(*[F.lit(x) for x in side]) for side in
+                                     (map(int, RENUMBERED), RENUMBERED.values())]).cast("map<bigint,string>")
+
     def decode_one(entity: Column) -> Column:
         name = F.substring(entity, F.lit(2), F.length(entity) - 2)
         code = (F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10))
                 .when(name.startswith("#"), F.substring(name, 2, 10)).try_cast("long"))
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.coalesce(F.when(is_character, char), F.try_element_at(named, name), entity)
+        return F.coalesce(F.try_element_at(renumbered, code), F.when(is_character, char), F.try_element_at(named, name), entity)
 
     between = F.split(text, ENTITY, -1)
     decoded = F.transform(F.regexp_extract_all(text, _lit(ENTITY), F.lit(0)), decode_one)

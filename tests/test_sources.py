@@ -207,7 +207,7 @@ def test_entities_are_decoded_once(spark):
 
     # Made up for the test: named, numeric and doubly escaped entities, and none at all.
     texts = ["Jos&eacute; &amp; Zo&#235;", "&#38;lt;", "&amp;eacute;", "&#x1F3C8; &#127944;", "&zzz;",
-             "a & b; c", "", "&sup2;&lt;&gt;"]
+             "a & b; c", "", "&sup2;&lt;&gt;", "Ja&#146;Marr &#x80;5 &#0;"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(decode_entities(F.col("t"))).collect()]
     assert got == [html.unescape(t) for t in texts]
