@@ -7,7 +7,7 @@ here) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.expr import fractional_year, half_even_sql, position_label, weighted_adp
@@ -169,7 +169,8 @@ def board_volatility(snapshots: DataFrame) -> DataFrame:
 
     ``changes`` counts those steps, ``mean_abs_change`` and ``change_sd`` (sample
     deviation, null below two changes) describe them, ``biggest_rise`` and
-    ``biggest_fall`` are the largest single-day moves up and down the board.
+    ``biggest_fall`` are the largest single-day moves up and down the board, 0 for a player
+    who never moved that way and null below one change.
     """
     daily = (board_rows(snapshots, ["board_id", "scrape_date", "player", "rk"])
              .groupBy("board_id", "player", "scrape_date").agg(F.min("rk").alias("rk")))
@@ -177,11 +178,15 @@ def board_volatility(snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("board_id", "player").orderBy("scrape_date")
     steps = daily.withColumn("__change", F.col("rk") - F.lag("rk").over(w))
     change = F.col("__change")
+
+    def largest(move: Column) -> Column:
+        return F.max(F.when(move > 0, move).when(move <= 0, 0))
+
     return steps.groupBy("board_id", "player").agg(
         F.count(F.lit(1)).alias("days"), F.count(change).alias("changes"),
         F.avg(F.abs(change)).alias("mean_abs_change"),
         F.stddev_samp(change).alias("change_sd"),
-        F.max(-change).alias("biggest_rise"), F.max(change).alias("biggest_fall"))
+        largest(-change).alias("biggest_rise"), largest(change).alias("biggest_fall"))
 
 # DuckDB statements over the stored tables (registered as views under their names) that
 # state what the queries above return; tests compare both engines.
@@ -281,7 +286,8 @@ c as (select *, rk - lag(rk) over (partition by board_id, player order by scrape
       from d)
 select board_id, player, count(*) as days, count(ch) as changes,
        avg(abs(ch))::double as mean_abs_change, stddev_samp(ch) as change_sd,
-       max(-ch) as biggest_rise, max(ch) as biggest_fall
+       case when max(-ch) < 0 then 0 else max(-ch) end as biggest_rise,
+       case when max(ch) < 0 then 0 else max(ch) end as biggest_fall
 from c group by board_id, player
 """
 
