@@ -25,20 +25,32 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
-def _adp_board(picks: DataFrame, day_keys: list[str], undrafted: int) -> DataFrame:
-    """ADP rows per ``day_keys`` + (player, team, position): D drafts in the group of
-    ``day_keys``, n picks of the player, adp = (sum(pick) + undrafted × (D − n)) / D."""
-    drafts = picks.groupBy(*day_keys).agg(F.count_distinct("draft_id").alias("__d"))
-    taken = (picks.where(F.col("player").isNotNull())
-             .groupBy(*day_keys, "player", "team", "position")
-             .agg(F.count(F.lit(1)).alias("picks"), F.sum(F.col("pick").cast("long")).alias("__sum"),
-                  F.min("pick").alias("min_pick"), F.max("pick").alias("max_pick")))
-    board = taken.join(drafts, day_keys)
-    num = F.col("__sum") + F.lit(undrafted) * (F.col("__d") - F.col("picks"))
-    board = board.withColumn("adp", round_ratio(num, F.col("__d"), 2).cast("decimal(7,2)"))
+def player_sums(picks: DataFrame, day_keys: list[str]) -> DataFrame:
+    """Picks, their sum, and the first and last pick per ``day_keys``, player, team and position.
+
+    Sums over separate picks can be added up later. Picks without a player do not count.
+    """
+    return (picks.where(F.col("player").isNotNull())
+            .groupBy(*day_keys, "player", "team", "position")
+            .agg(F.count(F.lit(1)).alias("picks"), F.sum(F.col("pick").cast("long")).alias("pick_sum"),
+                 F.min("pick").alias("min_pick"), F.max("pick").alias("max_pick")))
+
+
+def board_from_sums(sums: DataFrame, drafts: DataFrame, day_keys: list[str],
+                    undrafted: int = UNDRAFTED_PICK) -> DataFrame:
+    """ADP rows from each player's sums and the ``drafts`` behind each of ``day_keys``: with
+    D drafts and n picks of the player, adp = (sum(pick) + undrafted × (D − n)) / D."""
+    board = sums.join(drafts, day_keys)
+    num = F.col("pick_sum") + F.lit(undrafted) * (F.col("drafts") - F.col("picks"))
+    board = board.withColumn("adp", round_ratio(num, F.col("drafts"), 2).cast("decimal(7,2)"))
     order = [F.col("adp").asc_nulls_last(), F.col("player"), F.col("team"), F.col("position")]
     ranked = bucketed_row_number(board, day_keys, order, F.col("adp"), "rk", nulls_last=True)
-    return ranked.drop("__sum", "__d")
+    return ranked.drop("pick_sum", "drafts")
+
+
+def _adp_board(picks: DataFrame, day_keys: list[str], undrafted: int) -> DataFrame:
+    drafts = picks.groupBy(*day_keys).agg(F.count_distinct("draft_id").alias("drafts"))
+    return board_from_sums(player_sums(picks, day_keys), drafts, day_keys, undrafted)
 
 
 def board_from_picks(picks: DataFrame, start: dt.date, end: dt.date, num_teams: int = 12,

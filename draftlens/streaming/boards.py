@@ -1,10 +1,11 @@
 """Incremental board-day tables: captured pages, landed CSV lines and raw draft picks
 streamed into date-partitioned board tables.
 
-All three keep whole board days consistent: a store is partitioned by day and a hash
-bucket of the board, a batch touches the (day, bucket) slices it carries, and those
-slices are recomputed from the store and overwritten in the target, which is partitioned
-the same way. A late item therefore replaces its own day, never mixing old and new rows.
+All three keep whole board days consistent. For pages and files, a store is partitioned by
+day and a hash bucket of the board, a batch touches the (day, bucket) slices it carries, and
+those slices are recomputed from the store and overwritten in the target, which is
+partitioned the same way. Picks add up, so each batch stores what it adds to a board day. A
+late item therefore replaces its own day, never mixing old and new rows.
 """
 
 from __future__ import annotations
@@ -16,16 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from draftlens.operators.ranking import null_safe_join
 from draftlens.plans import collection
-from draftlens.plans.picks import PICK_COLUMNS, daily_boards_from_picks
+from draftlens.plans.picks import board_from_sums, player_sums
 from draftlens.schemas import ADP, BOARD_ROW
 from draftlens.sources import landed
-from draftlens.streaming.upsert import (persisted, read_store, read_target, replace_slices,
-                                        run_until_caught_up, store_batch)
+from draftlens.sources.tables import distinct_rows
+from draftlens.streaming.upsert import (persisted, read_earlier, read_store, read_target,
+                                        replace_slices, run_until_caught_up, store_batch,
+                                        store_sorted, write_partitions)
 
 # Boards are spread over this many buckets inside each day partition.
 BOARD_BUCKETS = 16
 SLICE = ["scrape_date", "board_bucket"]
+BOARD_DAY = ["board_id", "draft_date"]
+STORED_PICK = [*BOARD_DAY, "draft_id", "pick", "player", "team", "position"]
 
 
 def board_bucket(board_id: str | Column = "board_id") -> Column:
@@ -135,13 +141,42 @@ def ingest_files_incremental(spark: SparkSession, lines: DataFrame, work: str) -
 
 
 def picks_stream_daily_board(spark: SparkSession, picks: DataFrame, work: str) -> DataFrame:
-    """Streams raw draft picks into daily ADP boards at ``<work>/boards``; a pick recorded
-    late recomputes its own board day. Returns the target read back."""
-    store, target = f"{work}/pick_store", f"{work}/boards"
+    """Streams raw draft picks into daily ADP boards at ``<work>/boards``.
 
-    def recompute(stored: DataFrame) -> DataFrame:
-        return daily_boards_from_picks(stored.select(*PICK_COLUMNS))
+    Each batch stores the sums that its new picks add to a board day, and a board day is
+    made from the sums of all batches. So a pick recorded late rewrites its own board day
+    alone. Picks stored earlier are read only for the days a batch touches, to leave out
+    rows that repeat and drafts already counted. Returns the target read back.
+    """
+    store, sums, target = f"{work}/pick_store", f"{work}/pick_sums", f"{work}/boards"
 
-    handler = _board_day_handler(store, target, "draft_date", recompute)
-    run_until_caught_up(picks, f"{work}/checkpoint", handler)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with persisted(distinct_rows(batch, "draft_picks", STORED_PICK)) as arrived:
+            days = [r[0] for r in arrived.select("draft_date").distinct().collect()]
+            if not days:
+                return
+            earlier = (read_earlier(spark, store, arrived.schema, batch_id)
+                       .where(F.col("draft_date").isin(days)))
+            with persisted(null_safe_join(arrived, earlier, STORED_PICK, "left_anti")) as new:
+                store_sorted(new, store, "draft_date", batch_id)
+                drafts = (new.select(*BOARD_DAY, "draft_id").distinct()
+                          .join(earlier, [*BOARD_DAY, "draft_id"], "left_anti")
+                          .groupBy(*BOARD_DAY).agg(F.count(F.lit(1)).alias("drafts")))
+                # The rows without a player carry the number of drafts.
+                added = player_sums(new, BOARD_DAY).unionByName(drafts, allowMissingColumns=True)
+                store_sorted(added, sums, "draft_date", batch_id)
+            touched = arrived.select(*BOARD_DAY).distinct()
+            known = (read_earlier(spark, sums, added.schema, batch_id + 1)
+                     .where(F.col("draft_date").isin(days)).join(touched, BOARD_DAY, "left_semi"))
+            players = (known.where("player is not null")
+                       .groupBy(*BOARD_DAY, "player", "team", "position")
+                       .agg(F.sum("picks").alias("picks"), F.sum("pick_sum").alias("pick_sum"),
+                            F.min("min_pick").alias("min_pick"), F.max("max_pick").alias("max_pick")))
+            counts = known.where("player is null").groupBy(*BOARD_DAY).agg(F.sum("drafts").alias("drafts"))
+            board = board_from_sums(players, counts, BOARD_DAY)
+            write_partitions(board.withColumnRenamed("draft_date", "scrape_date"), target,
+                             ["scrape_date", "board_id"])
+
+    run_until_caught_up(picks, f"{work}/checkpoint", handle)
     return read_target(spark, target, PICK_BOARD)

@@ -1,10 +1,11 @@
 """Game box scores kept current while play-by-play streams in.
 
-The target is partitioned by a hash bucket of the game id. A batch recomputes the
-buckets of the games it carries, plus the buckets of games whose team game number can
-change: a game seen for the first time shifts the numbers of that team's games from its
-week on. Box scores of a game depend only on that game's plays (and the static roster),
-so recomputing whole buckets from the stored plays gives exactly the one-off job's rows.
+Plays, and the box scores made from them, are stored batch by batch. A batch computes anew
+the games it carries, from all their stored plays; the last stored version of a game counts.
+The target is partitioned by the season and week that begin a game id. A batch rewrites the
+weeks of its own games and of games whose team game number changes: a game seen for the
+first time shifts the numbers of that team's later games. Those weeks are put together from
+stored box scores, so no play of an untouched game is read again.
 """
 
 from __future__ import annotations
@@ -14,37 +15,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.operators.ranking import null_safe_join
 from draftlens.plans.scoring import (EXCLUDED_GAMES, LOADED_COLUMNS, MAX_WEEK, SEASONS,
                                      game_box_score, team_game_numbers)
 from draftlens.schemas import COPY_KEYS
 from draftlens.sources.tables import distinct_rows
-from draftlens.streaming.upsert import (replace_slices, persisted, read_store,
-                                        read_target, run_until_caught_up, store_batch)
+from draftlens.streaming.upsert import (persisted, read_store, read_target, run_until_caught_up,
+                                        store_sorted, write_partitions)
 
-# Games are spread over this many target partitions.
-GAME_BUCKETS = 64
 STORED = sorted(set(LOADED_COLUMNS) | set(COPY_KEYS["plays"]))
+TEAM_GAME = ["season", "game_id", "posteam"]
 
 
-def game_bucket(game_id: str | Column = "game_id") -> Column:
-    c = F.col(game_id) if isinstance(game_id, str) else game_id
-    return F.pmod(F.xxhash64(c), F.lit(GAME_BUCKETS)).cast("int")
+def game_week(game_id: str = "game_id") -> Column:
+    """Season and week as a game id begins with them; all games without an id share one value."""
+    return F.coalesce(F.substring_index(F.col(game_id), "_", 2), F.lit("none"))
 
 
-def _touched_buckets(games: DataFrame, batch_games: DataFrame, batch_id: int) -> list[int]:
-    """Buckets to recompute for one batch: its own games, and later games of every team
+def _touched_weeks(games: DataFrame, batch_id: int) -> list[str]:
+    """Weeks to rewrite for one batch: those of its own games, and of later games of every team
     that gained a game not seen in earlier batches (their game numbers shift).
 
-    ``games`` is the small table of (season, game, team, week) rows kept per batch, so
-    this never scans the stored plays."""
-    earlier = games.where(F.col("batch_id") < batch_id).select("season", "game_id", "posteam")
-    new_games = (batch_games.where(F.col("posteam").isNotNull())
-                 .join(earlier, ["season", "game_id", "posteam"], "left_anti")
+    ``games`` is the small table of (season, game, team, week) rows kept per batch."""
+    own = games.where(F.col("batch_id") == batch_id)
+    earlier = games.where(F.col("batch_id") < batch_id)
+    new_games = (own.where(F.col("posteam").isNotNull())
+                 .join(earlier.select(*TEAM_GAME), TEAM_GAME, "left_anti")
                  .groupBy("season", "posteam").agg(F.min("week").alias("__from")))
-    shifted = (games.join(new_games, ["season", "posteam"])
-               .where(F.col("week") >= F.col("__from")).select("game_bucket"))
-    wanted = batch_games.select("game_bucket").union(shifted).distinct()
-    return sorted(r[0] for r in wanted.collect())
+    shifted = (earlier.join(new_games, ["season", "posteam"])
+               .where(F.col("week") >= F.col("__from")).select("game_week"))
+    return sorted(r[0] for r in own.select("game_week").union(shifted).distinct().collect())
 
 
 def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFrame, work: str,
@@ -52,34 +52,39 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
                           excluded: Sequence[str] = EXCLUDED_GAMES) -> DataFrame:
     """Streams plays into ``<work>/game_box_score`` and returns the target read back."""
     store, target = f"{work}/play_store", f"{work}/game_box_score"
-    game_store = f"{work}/game_store"
+    game_store, box_store = f"{work}/game_store", f"{work}/box_store"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as rows:
-            update(rows, batch_id)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         kept = batch.where(F.col("week") <= max_week)
         if seasons is not None:
             kept = kept.where(F.col("season").isin(list(seasons)))
-        kept = kept.select(*STORED).withColumn("game_bucket", game_bucket())
-        if kept.isEmpty():
-            return
-        store_batch(kept, store, ["game_bucket"], batch_id)
+        with persisted(kept.select(*STORED).withColumn("game_week", game_week())) as rows:
+            if not rows.isEmpty():
+                update(rows, batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store_sorted(batch, store, "game_week", batch_id)
         # One row per team and game seen in this batch: the numbering input.
-        batch_games = (kept.groupBy("season", "game_id", "posteam", "game_bucket")
-                       .agg(F.min("week").alias("week")))
-        store_batch(batch_games, game_store, [], batch_id)
-        games = read_store(spark, game_store)
-        buckets = _touched_buckets(games, batch_games, batch_id)
-        if not buckets:
-            return
-        plays = distinct_rows(read_store(spark, store).where(F.col("game_bucket").isin(buckets)),
-                              "plays", LOADED_COLUMNS)
-        numbers = team_game_numbers(games.select("season", "game_id", "posteam", "week"))
-        box = game_box_score(plays, roster, excluded, numbers).drop("__half", "__full")
-        replace_slices(box.withColumn("game_bucket", game_bucket()), target, ["game_bucket"], [])
+        store_sorted(batch.groupBy(*TEAM_GAME, "game_week").agg(F.min("week").alias("week")),
+                     game_store, "game_week", batch_id)
+        # A batch that is replayed must not see what later batches stored.
+        games = read_store(spark, game_store).where(F.col("batch_id") <= batch_id)
+        own = games.where(F.col("batch_id") == batch_id).select("game_id", "game_week").distinct()
+        weeks = [r[0] for r in own.select("game_week").distinct().collect()]
+        stored = (read_store(spark, store)
+                  .where((F.col("batch_id") <= batch_id) & F.col("game_week").isin(weeks)))
+        played = distinct_rows(null_safe_join(stored, own.select("game_id"), ["game_id"], "left_semi"),
+                               "plays", LOADED_COLUMNS)
+        box = game_box_score(played, roster, excluded).drop("__half", "__full", "game_num")
+        store_sorted(box.withColumn("game_week", game_week()), box_store, "game_week", batch_id)
+
+        touched = F.col("game_week").isin(_touched_weeks(games, batch_id))
+        latest = games.where(touched).groupBy("game_id").agg(F.max("batch_id").alias("batch_id"))
+        current = null_safe_join(read_store(spark, box_store).where(touched), latest,
+                                 ["game_id", "batch_id"], "left_semi").drop("batch_id")
+        numbers = team_game_numbers(games).withColumn("game_num", F.col("game_num").cast("int"))
+        write_partitions(null_safe_join(current, numbers, TEAM_GAME, "left"), target, ["game_week"])
 
     run_until_caught_up(plays, f"{work}/checkpoint", handle)
     # The published columns, from the batch job's plan over no plays.

@@ -6,6 +6,9 @@ then finds the units the batch touched (board days, or buckets of games), recomp
 those units from everything stored with the same batch functions the one-off jobs use,
 and overwrites just their partitions in the *target*. Restarting from the checkpoint,
 or replaying a batch, therefore leaves the same target.
+
+Where results add up, a batch stores only what it adds, and a unit is the sum of what its
+batches added; the rows that arrived are then read again only to tell repeats.
 """
 
 from __future__ import annotations
@@ -17,15 +20,34 @@ from pyspark import StorageLevel
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrites the partitions that ``rows`` fill; others stay.
+
+    Rows are first brought together by partition, so that each gets one file, or several of
+    even size where it is large, and not one from every task.
+    """
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def store_batch(batch: DataFrame, store: str, partition_by: Sequence[str], batch_id: int) -> None:
     """Keeps one micro-batch under ``batch_id``, replacing that batch if it is replayed."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(store))
+    write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), store,
+                     [*partition_by, "batch_id"])
+
+
+def store_sorted(batch: DataFrame, store: str, key: str, batch_id: int) -> None:
+    """Keeps one micro-batch like ``store_batch``, in files that each hold a range of ``key``.
+
+    A later read of a few keys then skips most files by their statistics, without a folder
+    for each key.
+    """
+    (batch.repartitionByRange(key).sortWithinPartitions(key)
+     .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}"))
 
 
 def replace_slices(rows: DataFrame, target: str, partition_by: Sequence[str],
@@ -37,9 +59,8 @@ def replace_slices(rows: DataFrame, target: str, partition_by: Sequence[str],
     """
     keys = list(partition_by)
     with persisted(rows) as found:
-        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).parquet(target))
-        filled = {tuple(r) for r in found.select(*keys).distinct().collect()}
+        write_partitions(found, target, keys)
+        filled = {tuple(r) for r in found.select(*keys).distinct().collect()} if slices else set()
     empty = rows.sparkSession.createDataFrame([], rows.drop(*keys).schema)
     for values in set(slices) - filled:
         folder = "/".join(f"{k}={v}" for k, v in zip(keys, values))
@@ -71,6 +92,15 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store)
 
 
+def read_earlier(spark: SparkSession, store: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` left in ``store``; nothing before the first of them.
+
+    A replayed batch therefore sees the same rows as it did the first time.
+    """
+    return (read_target(spark, store, StructType([*schema, StructField("batch_id", LongType())]))
+            .where(F.col("batch_id") < batch_id).drop("batch_id"))
+
+
 def read_target(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The target table read back with its schema; empty while no batch has written rows."""
     try:
