@@ -174,3 +174,39 @@ def test_files_count_for_the_day_their_lines_give(spark, tmp_path):
                            stream_boards.ingest_files_incremental)
     assert sorted((str(r["scrape_date"]), r["player"]) for r in got) == [
         ("2020-09-01", "Al Ba"), ("2020-09-02", "Bo Ca"), ("2020-09-03", "Cy Da")]
+
+
+def _written(target: str) -> dict[str, set[str]]:
+    """The data files of each partition; a rewritten partition has files of other names."""
+    return {os.path.relpath(folder, target): {f for f in files if f.endswith(".parquet")}
+            for folder, _, files in os.walk(target) if "=" in folder}
+
+
+def test_a_late_pick_rewrites_only_its_own_board_day(spark, tmp_path):
+    from draftlens.plans.picks import daily_boards_from_picks
+    from draftlens.schemas import DRAFT_PICKS
+
+    days = [dt.date(2020, 8, 1), dt.date(2020, 8, 2)]
+    noon = dt.datetime(2020, 8, 3, 12, tzinfo=dt.timezone.utc)
+
+    def pick(board, day, n, player):
+        draft = board * 10 + day
+        return dict(draft_id=draft, board_id=board, draft_date=days[day], num_teams=12, pick=n,
+                    player=player, team="AAA", position="RB", recorded_at=noon)
+
+    first = [pick(b, d, n, f"P{n}") for b in (1, 2) for d in (0, 1) for n in (1, 2)]
+    # A new pick of one draft, together with a row that was already sent.
+    late = [pick(2, 0, 3, "P3"), first[4]]
+    work = f"{tmp_path}/work"
+    os.makedirs(f"{tmp_path}/draft_picks.parquet")
+    seen = []
+    for i, rows in enumerate([first, late]):
+        part = spark.createDataFrame([tuple(r[c] for c in DRAFT_PICKS.names) for r in rows], DRAFT_PICKS)
+        pq.write_table(part.toArrow(), f"{tmp_path}/draft_picks.parquet/part-{i}.parquet")
+        got = stream_boards.picks_stream_daily_board(
+            spark, table_stream(spark, str(tmp_path), "draft_picks"), work)
+        seen.append(_written(f"{work}/boards"))
+    own = "scrape_date=2020-08-01/board_id=2"
+    assert {p for p in seen[1] if seen[1][p] != seen[0].get(p)} == {own}
+    expected = daily_boards_from_picks(read_table(spark, str(tmp_path), "draft_picks"))
+    assert normalized(got.collect()) == normalized(expected.collect())
