@@ -9,6 +9,8 @@ Unlike a comparison of two sketches, this does not weaken as the document grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +35,18 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _starts(words: Column, length: int) -> Column:
-    """Places where a shingle starts; a shorter text is one shingle, an empty one has none."""
-    return F.when(F.size(words) > 0,
-                  F.sequence(F.lit(1), F.greatest(F.size(words) - (length - 1), F.lit(1))))
-
+def _per_shingle(words: Column, lengths: Sequence[int], value: Callable[[Column], Column]) -> Column:
+    """``value`` of each run of as many words as one of ``lengths`` says, in one array."""
+    def runs(length: int) -> Column:
+        starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1)))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
+                           lambda i: value(F.slice(words, i, length)))
 
-def _hashes(words: Column, length: int) -> Column:
-    return F.transform(_starts(words, length), lambda i: F.xxhash64(F.slice(words, i, length)))
+    return F.concat(*map(runs, lengths))
 
 
-def _shingles(words: Column, length: int) -> Column:
-    return F.array_distinct(F.transform(
-        _starts(words, length), lambda i: F.array_join(F.slice(words, i, length), " ")))
+def _shingles(words: Column, lengths: Sequence[int]) -> Column:
+    return F.array_distinct(_per_shingle(words, lengths, lambda s: F.array_join(s, " ")))
 
 
 def item_sketches(items: DataFrame, least: float) -> DataFrame:
@@ -70,22 +71,28 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     Returns ``key``, ``item_key``, ``shared``, ``shingles`` and ``containment``, one row per
     document key and item. Candidates come from the items' sketches and are confirmed on
-    the shingles themselves. An item shorter than a shingle is found only in documents
-    that consist of the same words; null texts and texts without words match nothing.
+    the shingles themselves. An item with fewer than ``words`` words is one shingle of its
+    own length, so it is found wherever a document has the same words in a row. Null texts
+    and texts without words match nothing.
     Rows that repeat a key count as one document if their texts are the same, and give
     their best match otherwise.
     """
-    targets = store(items.select(F.col(item_key).alias("item"),
-                                 _shingles(_words(F.col(item_text)), words).alias("shingles"))
-                    .where(F.size("shingles") > 0), "items")
+    told = items.select(F.col(item_key).alias("item"), _words(F.col(item_text)).alias("words"))
+    short = F.when(F.size("words") < words, F.array(F.array_join("words", " ")))
+    targets = store(told.where(F.size("words") > 0).select(
+        "item", F.least(F.size("words"), F.lit(words)).alias("length"),
+        F.coalesce(short, _shingles(F.col("words"), [words])).alias("shingles")), "items")
+    # Only lengths that some item has are looked up: mostly one, at most ``words``.
+    lengths = sorted(r.length for r in targets.select("length").distinct().collect()) or [words]
     sketches = store(item_sketches(targets, least), "item-sketches")
     source = docs.select(F.col(key).alias("doc"), _words(F.col(text)).alias("words"))
-    hashed = source.select("doc", F.explode(_hashes(F.col("words"), words)).alias("hash"))
+    hashed = source.select("doc", F.explode(
+        _per_shingle(F.col("words"), lengths, F.xxhash64)).alias("hash"))
     candidates = store(sized_join(hashed, sketches, ["hash"]).select("doc", "item").distinct(),
                        "candidates")
     suspects = store(candidates.select("doc").distinct(), "suspects")
     suspected = sized_join(source, suspects, ["doc"], "left_semi").select(
-        "doc", _shingles(F.col("words"), words).alias("own"))
+        "doc", _shingles(F.col("words"), lengths).alias("own"))
     pairs = null_safe_join(sized_join(candidates, targets, ["item"]), suspected, ["doc"])
     shared = F.size(F.array_intersect("own", "shingles"))
     return (pairs.select("doc", "item", shared.alias("shared"), F.size("shingles").alias("shingles"))

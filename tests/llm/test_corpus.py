@@ -80,7 +80,7 @@ def test_contained_items(spark, odd, empty):
         (4, " ".join(words[:25])), (5, "same, text"), (6, "the same text"), (7, None)],
         "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.shared) for r in decontaminate.find_items(docs, items).collect()}
-    assert found == {(1, 1, 36), (2, 1, 31), (3, 1, 31), (5, 2, 1)}
+    assert found == {(1, 1, 36), (2, 1, 31), (3, 1, 31), (5, 2, 1), (6, 2, 1)}
     # Scripts without spaces, inside a longer clause.
     unspaced = ["今天天气很好我们去公园", "วันนี้อากาศดีมาก"]
     items = spark.createDataFrame(list(enumerate(unspaced)), "item_id long, text string")
