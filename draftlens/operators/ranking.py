@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.session import new_work_dir
+
 
 def _order(c: Column, descending: bool, nulls_last: bool) -> Column:
     if descending:
@@ -65,6 +67,31 @@ def row_number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     return df.withColumn(name, F.row_number().over(w))
 
 
+def positions_in_order(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` = 0-based position of each row when all rows are sorted by ``order_by``.
+
+    Rows are dealt out by ranges of the ordering, sorted within them and stored beneath the
+    shared checkpoint folder. A row's position is its place in its range plus the rows of all
+    ranges before. Only one count for each range reaches the driver. However few values the
+    leading column has, the ranges are even, since they are cut on the whole ordering.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "sorted")
+    # This number holds the range in its upper bits and the place in the range in the lower 33.
+    (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+     .withColumn("__place", F.monotonically_increasing_id()).write.parquet(path))
+    rows = (spark.read.schema(df.schema.add("__place", "long")).parquet(path)
+            .withColumn("__range", F.shiftright("__place", 33)))
+    before, offsets = 0, []
+    for number, n in sorted(rows.groupBy("__range").count().collect()):
+        offsets.append((number, before))
+        before += n
+    offsets = spark.createDataFrame(offsets, "__range long, __before long")
+    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(offsets, "__range").withColumn(name, place + F.col("__before"))
+            .select(*df.columns, name))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first in ``order_by`` (ascending struct order).
 

@@ -43,26 +43,31 @@ def daily_draft_count(snapshots: DataFrame) -> DataFrame:
             .agg(F.max("picks").alias("drafts")))
 
 
-def _board_bounds(snapshots: DataFrame) -> DataFrame:
-    """First and latest day of each board; repeats do not change either."""
-    return snapshots.groupBy("board_id").agg(F.min("scrape_date").alias("__first"),
-                                        F.max("scrape_date").alias("__last"))
+def _rows_of_days(snapshots: DataFrame, columns: list[str], chosen: Column) -> DataFrame:
+    """Rows of the board days for which ``chosen`` holds, given the board's ``__first`` and
+    ``__last`` day.
+
+    The days are found first, from two columns (a table partitioned by date takes one of
+    them from its folder names). As a list of dates they reach the scan, which skips the
+    partitions or row groups of all other days.
+    """
+    bounds = snapshots.groupBy("board_id").agg(F.min("scrape_date").alias("__first"),
+                                               F.max("scrape_date").alias("__last"))
+    # At most one date for each day that any board covers.
+    dates = [day for day, in snapshots.select("board_id", "scrape_date").distinct()
+             .join(bounds, "board_id").where(chosen).select("scrape_date").distinct().collect()]
+    return (board_rows(snapshots.where(F.col("scrape_date").isin(dates)), columns)
+            .join(bounds, "board_id").where(chosen).drop("__first", "__last"))
 
 
 def first_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS) -> DataFrame:
     """Rows of each board's first ``days`` + 1 days."""
-    bounds = _board_bounds(snapshots)
-    return (board_rows(snapshots, columns).join(bounds, "board_id")
-            .where(F.col("scrape_date") <= F.date_add("__first", days))
-            .drop("__first", "__last"))
+    return _rows_of_days(snapshots, columns, F.col("scrape_date") <= F.date_add("__first", days))
 
 
 def recent_week_rows(snapshots: DataFrame, columns: list[str], days: int = WEEK_DAYS) -> DataFrame:
     """Rows of each board's latest ``days`` + 1 days."""
-    bounds = _board_bounds(snapshots)
-    return (board_rows(snapshots, columns).join(bounds, "board_id")
-            .where(F.col("scrape_date") >= F.date_sub("__last", days))
-            .drop("__first", "__last"))
+    return _rows_of_days(snapshots, columns, F.col("scrape_date") >= F.date_sub("__last", days))
 
 
 def _weighted_board(rows: DataFrame, keys: list[str]) -> DataFrame:

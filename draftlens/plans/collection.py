@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftlens.operators.ranking import bucketed_row_number
+from draftlens.operators.ranking import positions_in_order
 from draftlens.plans.boards import board_rows
 from draftlens.schemas import BOARD_ROW
 from draftlens.sources import landed
@@ -175,12 +175,8 @@ EXPORT_COLUMNS = ["idx", "board_id", "rk", "player", "team", "position", "adp",
 
 def export_rows(snapshots: DataFrame) -> DataFrame:
     """Every board row, repeats included, with ``idx`` = 0-based position in board, date
-    and rank order. Rows are numbered per board day and shifted by the rows of earlier
-    board days, so no task holds the whole table."""
-    day = F.struct("board_id", "scrape_date")
-    numbered = bucketed_row_number(snapshots, [], [F.col("rk")], day, "__rn", kind="long")
-    return numbered.select((F.col("__rn") - 1).cast("long").alias("idx"),
-                           *EXPORT_COLUMNS[1:])
+    and rank order."""
+    return positions_in_order(snapshots, ["board_id", "scrape_date", "rk"], "idx").select(*EXPORT_COLUMNS)
 
 
 def export_board_csv(snapshots: DataFrame, path: str) -> None:

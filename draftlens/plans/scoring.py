@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.expr import (game_points_hundredths, pass_play_points, round_ratio,
                                       rush_play_points, sum0, sum_na, target_play_points)
 from draftlens.operators.ranking import bucketed_row_number, keep_first, null_safe_join
+from draftlens.operators.median import exact_median
 from draftlens.session import new_work_dir
 from draftlens.sources.tables import distinct_rows
 
@@ -94,27 +95,9 @@ def store_seasons(loaded: DataFrame, path: str) -> None:
 
 def centered_on_median(df: DataFrame, column: str, out: str) -> DataFrame:
     """Adds ``out`` = ``column`` minus its median over all rows (mean of the two middle
-    values for an even count).
-
-    The median comes from a table of counts per distinct value, which is small when the
-    column has few values (seasons); its running totals locate the middle positions.
-    """
-    counts = (df.where(F.col(column).isNotNull()).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("__n")))
-    everything = Window.partitionBy()
-    upto = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = (counts.withColumn("__cum", F.sum("__n").over(upto))
-              .withColumn("__total", F.sum("__n").over(everything)))
-    lo_pos = F.floor((F.col("__total") + 1) / 2)
-    hi_pos = F.floor(F.col("__total") / 2) + 1
-    counts = (counts.withColumn("__lo", F.min(F.when(F.col("__cum") >= lo_pos, F.col(column)))
-                                .over(everything))
-              .withColumn("__hi", F.min(F.when(F.col("__cum") >= hi_pos, F.col(column)))
-                          .over(everything)))
-    shift = counts.select(column, (F.col(column) - (F.col("__lo") + F.col("__hi")) / 2.0)
-                          .cast("double").alias(out))
-    # One row per distinct value of the column.
-    return df.join(F.broadcast(shift), column, "left")
+    values for an even count). The median is computed at once, the result stays lazy."""
+    middle = exact_median(df, column)
+    return df.withColumn(out, (F.col(column) - F.lit(middle)).cast("double"))
 
 
 def pass_plays_scored(plays: DataFrame, seasons: Sequence[int] | None = SEASONS,
