@@ -47,6 +47,19 @@ SENTENCES = {
                    "license ...",
     "epl2-short": "this program and the accompanying materials are made available under the terms of "
                   "the eclipse public license 2.0",
+    "zlib-as-is": "this software is provided as is without any express or implied warranty",
+    "zlib-liable": "in no event will the authors be held liable for any damages arising from the use of "
+                   "this software",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including "
+                  "commercial applications and to alter it and redistribute it freely ...",
+    # Titles that open the full texts.
+    "apache-title": "apache license version 2.0 january 2004",
+    "mpl-title": "mozilla public license version 2.0",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl21-title": "gnu lesser general public license version 2.1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
     "mpl-short": "this source code form is subject to the terms of the mozilla public license v 2.0",
 }
 
@@ -55,6 +68,7 @@ SENTENCES = {
 NAMES = {
     "MIT": ["mit license"],
     "ISC": ["isc license"],
+    "Zlib": ["zlib license"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
     "MPL-2.0": ["mozilla public license version 2.0", "mozilla public license v 2.0",
@@ -102,12 +116,21 @@ RULES = [
     ("BSL-1.0", ["boost-grant"]),
     ("EPL-2.0", ["epl2-short"]),
     ("MPL-2.0", ["mpl-short"]),
+    ("Zlib", ["zlib-as-is", "zlib-liable", "zlib-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
     *[(name.removesuffix("-grant"), [name]) for name in SENTENCES if name.startswith(tuple(_GNU))],
     *[(license, [f"{license}-short"]) for license in NAMES],
 ]
 
 # Every known sentence has one of these words; other texts need no closer look.
-_TELLING = re.compile("licens|permission|warrant|redistribution|free software|unencumbered|(?:released|distributed|available) under")
+_TELLING = re.compile("licens|permission|warrant|redistribution|free software|unencumbered|held liable|(?:released|distributed|available) under")
 # Sentences begin at the start of a text or line, or after closing punctuation.
 _START = r"(?:^|(?<=[\n.;:!?*#)>]))[^\w\n]*"
 _GAP = r"[\W_]+"
@@ -123,15 +146,21 @@ def _pattern(sentence: str) -> str:
     return subject + between.join(p for p in parts if p) + closed
 
 
-def _notice(names: list[str]) -> str:
-    """Pattern of the sentences that put a work under a licence of one of these names."""
+def _notice(license: str, names: list[str]) -> str:
+    """Pattern of the sentences that put a work under a licence of one of these names, and of
+    the line that states its SPDX identifier."""
+    # Older identifiers of the GNU licences end in the version, or in "+" for later ones too.
+    base = license.removesuffix("-only").removesuffix("-or-later")
+    older = re.escape(base.lower()) + (r"\+" if license.endswith("-or-later") else "")
+    spdx = (rf"spdx-license-identifier:[^\w\n]*(?:{re.escape(license.lower())}|{older})"
+            r"(?![\w+]|[.-]\w)")
     known = "|".join(_GAP.join(re.findall(r"\w+", name)) for name in names)
-    return (rf"{_SUBJECT}(?:licensed|released|distributed|available){_GAP}under{_GAP}(?:the{_GAP}terms{_GAP}of{_GAP})?"
+    return (rf"{spdx}|{_SUBJECT}(?:licensed|released|distributed|available){_GAP}under{_GAP}(?:the{_GAP}terms{_GAP}of{_GAP})?"
             rf"(?:(?:the|an?){_GAP})?(?:{known})(?!\w|\.\d)\.?")
 
 
 _PATTERNS = ({name: _pattern(sentence) for name, sentence in SENTENCES.items()}
-             | {f"{license}-short": _notice(names) for license, names in
+             | {f"{license}-short": _notice(license, names) for license, names in
                 sorted(NAMES.items(), key=lambda item: not item[0].endswith("-or-later"))})
 _KNOWN = re.compile(_START + "(?:" + "|".join(
     f"(?P<s{n}>{pattern})" for n, pattern in enumerate(_PATTERNS.values())) + ")")
