@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from heapq import nlargest
 from itertools import chain
 
 import numpy as np
@@ -111,20 +112,47 @@ class CharacterModel:
         return min((cost + self.price(state, b" "), text) for state, (cost, text) in paths.items())[1]
 
 
+class Remembered(dict):
+    """Results of ``compute`` by argument; starts afresh after ``most`` of them."""
+
+    def __init__(self, compute: Callable, most: int = 200_000):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = found = self.compute(key)
+        return found
+
+
 class Restorer:
-    """The restored words of texts; remembers disguised words it has decoded."""
+    """The restored words of texts; remembers disguised words and chunks it has read."""
 
-    def __init__(self, model: CharacterModel, remembered: int = 200_000):
-        self.model, self.remembered = model, remembered
-        self.known: dict[str, str] = {}
+    def __init__(self, model: CharacterModel):
+        self.known = Remembered(model.decode)
+        self.chunks = Remembered(self._chunk)
 
     def word(self, word: str) -> str:
-        if word not in self.known:
-            if len(self.known) >= self.remembered:
-                self.known.clear()
-            self.known[word] = self.model.decode(word)
         return self.known[word]
 
+    def _chunk(self, chunk: str) -> tuple[list[str], tuple[str, str] | None]:
+        """Words of a chunk with other signs than letters, and its last word with the
+        reading that takes symbols at the end for letters, if there are any."""
+        found, other = [], None
+        tail = _TAIL.search(chunk)
+        chunk = _EDGES.sub("", chunk)
+        parts = [chunk] if chunk.isalpha() else _PARTS.findall(chunk)
+        last = parts[-1] if tail and parts else ""
+        if any(map(str.isalpha, last)):
+            other = (last if last.isalpha() else self.word(last), self.word(last + tail[0]))
+        for part in parts:
+            if part.isalpha():
+                found.append(part)
+            elif not part.isdigit() and any(map(str.isalpha, part)):
+                found.append(self.word(part))
+        return found, other
+
     def words(self, text: str | None) -> list[tuple[str, ...]]:
         """Distinct lower-case words of a text, as they read without disguise.
 
@@ -140,20 +168,10 @@ class Restorer:
         found = set(plain)
         others: dict[str, set[str]] = {}
         for chunk in chunks - plain:
-            tail = _TAIL.search(chunk)
-            chunk = _EDGES.sub("", chunk)
-            last = _PARTS.findall(chunk)[-1:] if tail else []
-            if last and any(map(str.isalpha, last[0])):
-                word = last[0] if last[0].isalpha() else self.word(last[0])
-                others.setdefault(word, set()).add(self.word(last[0] + tail[0]))
-            if chunk.isalpha():
-                found.add(chunk)
-                continue
-            for part in _PARTS.findall(chunk):
-                if part.isalpha():
-                    found.add(part)
-                elif not part.isdigit() and any(map(str.isalpha, part)):
-                    found.add(self.word(part))
+            words, other = self.chunks[chunk]
+            found.update(words)
+            if other:
+                others.setdefault(other[0], set()).add(other[1])
         if _DRAWN_OUT.search(text):
             found.update([self.word(w) for w in found if _DRAWN_OUT.search(w)])
         found.update(self.word(m[0]) for m in _SPACED.finditer(text))
@@ -174,15 +192,16 @@ class ToxicityModel:
         self.heads = {s[:STEM_LENGTHS[0]] for s in signs}
         self.curve = np.array([-3.0, 1.0] + [0.0] * (TOP_WORDS - 1))
 
-    def evidence(self, words: list[tuple[str, ...]]) -> list[float]:
-        """Evidence of the strongest words, highest first, in log odds; zeros fill up."""
-        head, found = STEM_LENGTHS[0], []
-        for readings in words:
-            if any((word + " ")[:head] in self.heads for word in readings):
-                best = max(self.signs.get(s, 0.0) for s in _signs(readings))
-                if best > 0:
-                    found.append(best)
-        return (sorted(found, reverse=True) + [0.0] * TOP_WORDS)[:TOP_WORDS]
+    def word_evidence(self, readings: tuple[str, ...]) -> float:
+        """Evidence of a word's most telling reading, in log odds; 0 if there is none."""
+        head = STEM_LENGTHS[0]
+        if not any((word + " ")[:head] in self.heads for word in readings):
+            return 0.0
+        return max(self.signs.get(s, 0.0) for s in _signs(readings))
+
+    def evidence(self, words: Iterable[tuple[str, ...]]) -> list[float]:
+        """Evidence of the strongest words, highest first; zeros fill up."""
+        return _strongest(map(self.word_evidence, words))
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.curve[0] + evidence @ self.curve[1:])))
@@ -252,15 +271,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     return model
 
 
+def _strongest(evidence: Iterable[float]) -> list[float]:
+    """Positive evidence of the strongest words, highest first; zeros fill up."""
+    return (nlargest(TOP_WORDS, filter(None, evidence)) + [0.0] * TOP_WORDS)[:TOP_WORDS]
+
+
 def _evidence(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = shared.value
-        restorer = Restorer(CharacterModel(own.trees))
+        restorer, evidence = Restorer(CharacterModel(own.trees)), Remembered(own.word_evidence)
         for texts in batches:
-            yield pd.Series([own.evidence(restorer.words(t)) for t in texts], dtype=object)
+            yield pd.Series([_strongest(evidence[word] for word in restorer.words(t)) for t in texts],
+                            dtype=object)
 
     return short_batches(docs).withColumn("evidence", found(F.col(text)))
 
