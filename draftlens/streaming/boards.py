@@ -100,7 +100,7 @@ def ingest_pages_incremental(spark: SparkSession, pages: DataFrame, work: str) -
         return collection.rows_from_parsed(stored.dropDuplicates(["page_id"]))
 
     handler = _board_day_handler(store, target, "scrape_date", recompute, statuses)
-    run_until_caught_up(collection.parsed_pages(pages), f"{work}/checkpoint", handler)
+    run_until_caught_up(collection.parsed_pages(pages), work, handler)
     return read_board_target(spark, target)
 
 
@@ -136,7 +136,7 @@ def ingest_files_incremental(spark: SparkSession, lines: DataFrame, work: str) -
             rows = landed.board_rows_from_lines(stored)
             replace_slices(rows.withColumn("board_bucket", board_bucket()), target, SLICE, slices)
 
-    run_until_caught_up(lines, f"{work}/checkpoint", handle)
+    run_until_caught_up(lines, work, handle)
     return read_board_target(spark, target)
 
 
@@ -178,5 +178,5 @@ def picks_stream_daily_board(spark: SparkSession, picks: DataFrame, work: str) -
             write_partitions(board.withColumnRenamed("draft_date", "scrape_date"), target,
                              ["scrape_date", "board_id"])
 
-    run_until_caught_up(picks, f"{work}/checkpoint", handle)
+    run_until_caught_up(picks, work, handle)
     return read_target(spark, target, PICK_BOARD)

@@ -86,7 +86,7 @@ def stream_game_box_score(spark: SparkSession, plays: DataFrame, roster: DataFra
         numbers = team_game_numbers(games).withColumn("game_num", F.col("game_num").cast("int"))
         write_partitions(null_safe_join(current, numbers, TEAM_GAME, "left"), target, ["game_week"])
 
-    run_until_caught_up(plays, f"{work}/checkpoint", handle)
+    run_until_caught_up(plays, work, handle)
     # The published columns, from the batch job's plan over no plays.
     empty = spark.createDataFrame([], plays.schema).select(*LOADED_COLUMNS)
     schema = game_box_score(empty, roster, excluded).drop("__half", "__full").schema

@@ -1,8 +1,8 @@
 """The shared shape of the incremental jobs: keep what arrived, recompute what it touched.
 
-Each micro-batch is first written to a *store* under its own ``batch_id`` partition, so a
-batch replayed after a failure overwrites itself instead of adding copies. The handler
-then finds the units the batch touched (board days, or buckets of games), recomputes
+All that arrives in one run is handled as one batch. It is first written to a *store* under
+its own ``batch_id`` partition, so a batch replayed after a failure overwrites itself instead
+of adding copies. The handler then finds the units the batch touched (board days, or buckets of games), recomputes
 those units from everything stored with the same batch functions the one-off jobs use,
 and overwrites just their partitions in the *target*. Restarting from the checkpoint,
 or replaying a batch, therefore leaves the same target.
@@ -21,7 +21,10 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+# Batches handed to a handler, up to which micro-batch, and whether it has finished.
+HANDLED = StructType([StructField("upto", LongType()), StructField("done", BooleanType())])
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -69,8 +72,8 @@ def replace_slices(rows: DataFrame, target: str, partition_by: Sequence[str],
 
 @contextlib.contextmanager
 def persisted(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keeps one micro-batch cached (memory, spilling to disk) while a handler uses it
-    several times; a lost block is recomputed from the batch's source files."""
+    """Keeps a batch cached (memory, spilling to disk) while a handler uses it several
+    times; a lost block is recomputed from the batch's stored files."""
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield batch
@@ -78,14 +81,43 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str,
+def run_until_caught_up(stream: DataFrame, work: str,
                         handler: Callable[[DataFrame, int], None]) -> None:
-    """Processes everything available now in micro-batches, then stops; the checkpoint
-    lets the next run start where this one ended."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
+    """Takes in everything available now, then hands it all to ``handler`` as one batch.
+
+    Micro-batches are only stored as they arrive. A unit that many of them touch is so
+    recomputed once a run, and not once for each. The checkpoint lets the next run start
+    where this one ended. A batch whose handler was stopped is handed on again first, with
+    the same rows and id.
+    """
+    spark = stream.sparkSession
+    arrived, log = f"{work}/arrived", f"{work}/handled"
+    schema = StructType([*stream.schema, StructField("batch_id", LongType())])
+
+    def note(upto: int, done: bool) -> None:
+        spark.createDataFrame([(upto, done)], HANDLED).coalesce(1).write.mode("append").parquet(log)
+
+    def hand_on(after: int, upto: int) -> None:
+        rows = read_target(spark, arrived, schema).where(F.col("batch_id").between(after + 1, upto))
+        handler(rows.drop("batch_id"), upto)
+        note(upto, True)
+
+    done, begun = read_target(spark, log, HANDLED).agg(
+        F.max(F.when(F.col("done"), F.col("upto"))), F.max("upto")).first()
+    done = -1 if done is None else done
+    if begun is not None and begun > done:
+        hand_on(done, begun)
+        done = begun
+    query = (stream.writeStream
+             .foreachBatch(lambda batch, i: batch.write.mode("overwrite").parquet(f"{arrived}/batch_id={i}"))
+             .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    last = (read_target(spark, arrived, schema).where(F.col("batch_id") > done)
+            .agg(F.max("batch_id")).first()[0])
+    if last is not None:
+        note(last, False)
+        hand_on(done, last)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

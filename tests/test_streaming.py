@@ -210,3 +210,32 @@ def test_a_late_pick_rewrites_only_its_own_board_day(spark, tmp_path):
     assert {p for p in seen[1] if seen[1][p] != seen[0].get(p)} == {own}
     expected = daily_boards_from_picks(read_table(spark, str(tmp_path), "draft_picks"))
     assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_a_run_is_handled_at_once_and_again_after_a_stop(spark, tmp_path):
+    from draftlens.streaming.upsert import run_until_caught_up
+
+    seen = []
+
+    def land(values):
+        for v in values:
+            pq.write_table(pa.table({"v": [v]}), f"{tmp_path}/in/part-{v}.parquet")
+
+    def handler(batch, batch_id):
+        seen.append((batch_id, sorted(r.v for r in batch.collect())))
+        if len(seen) == 1:
+            raise OSError("stopped")
+
+    def run():
+        stream = (spark.readStream.schema("v long").option("maxFilesPerTrigger", 1)
+                  .parquet(f"{tmp_path}/in"))
+        run_until_caught_up(stream, f"{tmp_path}/work", handler)
+
+    os.makedirs(f"{tmp_path}/in")
+    land([0, 1, 2])
+    with pytest.raises(OSError):
+        run()
+    land([3, 4])
+    run()
+    run()
+    assert seen == [(2, [0, 1, 2]), (2, [0, 1, 2]), (4, [3, 4])]
