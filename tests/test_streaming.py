@@ -239,3 +239,20 @@ def test_a_run_is_handled_at_once_and_again_after_a_stop(spark, tmp_path):
     run()
     run()
     assert seen == [(2, [0, 1, 2]), (2, [0, 1, 2]), (4, [3, 4])]
+
+
+def test_a_run_parses_its_landed_days_once(spark, tmp_path, monkeypatch):
+    # A file made up for the test; its lines arrive in three parts.
+    lines = ["Rk,Player,Team,Position(s),ADP,Min,Max,# Picks,ScrapeDate",
+             "1,Al Ba,AAA,RB,1.5,1,2,9,2020-09-01", "2,Bo Ca,AAA,RB,2.5,1,4,9,2020-09-01"]
+    noon = dt.datetime(2020, 9, 2, 12, tzinfo=dt.timezone.utc)
+    os.makedirs(f"{tmp_path}/board_files.parquet")
+    for i, line in enumerate(lines):
+        part = pa.table({"file_name": ["a.csv"], "board_id": [5], "line_no": pa.array([i + 1], pa.int32()),
+                         "line": [line], "landed_at": pa.array([noon], pa.timestamp("us", "UTC"))})
+        pq.write_table(part, f"{tmp_path}/board_files.parquet/part-{i}.parquet")
+    parsed, parse = [], stream_boards.landed.parse_lines
+    monkeypatch.setattr(stream_boards.landed, "parse_lines", lambda rows: parsed.append(1) or parse(rows))
+    got = stream_boards.ingest_files_incremental(
+        spark, table_stream(spark, str(tmp_path), "board_files"), f"{tmp_path}/work")
+    assert sorted(r.player for r in got.collect()) == ["Al Ba", "Bo Ca"] and len(parsed) == 1
