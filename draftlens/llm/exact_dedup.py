@@ -40,13 +40,15 @@ def _in_bit_set(rows: DataFrame, column: str, value: Column) -> Column:
     return found(F.xxhash64(value))
 
 
-def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> DataFrame:
-    """Every row's ``columns`` as ``__c0`` and so on, with ``__keep``, ``__size`` and ``__kept``."""
+def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str],
+           only_kept: bool = False) -> DataFrame:
+    """Every row's ``columns`` as ``__c0`` and so on, with ``__keep``, ``__size`` and ``__kept``;
+    or just the columns, of the rows that are kept."""
     carried = [f"__c{i}" for i in range(len(columns))]
     source = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"),
                          *[F.col(c).alias(name) for c, name in zip(columns, carried) if c != text])
     output = [F.col("__text").alias(n) if c == text else F.col(n) for c, n in zip(columns, carried)]
-    alone = [F.col("__key").alias("__keep"), F.lit(1).cast("long").alias("__size"), F.lit(True).alias("__kept")]
+    alone = [] if only_kept else [F.col("__key").alias("__keep"), F.lit(1).cast("long").alias("__size"), F.lit(True).alias("__kept")]
 
     # Most texts share their first bytes with no other. A bit set of those that are shared
     # tells them apart where they lie, so that only the others move.
@@ -73,7 +75,13 @@ def _split(docs: DataFrame, key: str, text: str, columns: Sequence[str]) -> Data
         found.append(split.where(over).select("__row", "__keep", "__size", "__kept"))
         rows = split.where(~over).select("__row", F.col("__next").alias("__group"))
         start, step = step, step * GROWTH
-    if found:
+    if found and only_kept:
+        # Only texts that may be dropped move, to meet the rows that are.
+        dropped = reduce(DataFrame.unionAll, found).where(~F.col("__kept")).select("__row")
+        marked = texts.withColumn("__open", _in_bit_set(dropped, "__row", F.col("__row")))
+        done.append(marked.where(~F.col("__open")).select(*output))
+        done.append(marked.where("__open").join(dropped, "__row", "left_anti").select(*output))
+    elif found:
         done.append(texts.join(reduce(DataFrame.unionAll, found), "__row")
                     .select(*output, "__keep", "__size", "__kept"))
     return reduce(DataFrame.unionAll, done)
@@ -103,7 +111,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest key."""
-    return _split(docs, key, text, docs.columns).where("__kept").select(
+    return _split(docs, key, text, docs.columns, only_kept=True).select(
         *[F.col(f"__c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 

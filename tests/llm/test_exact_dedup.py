@@ -52,3 +52,11 @@ def test_stages_keep_other_columns(spark, data_dir):
     found = corpus_pipeline.identify_language(spark, docs, "")
     assert found.columns == docs.columns
     assert {(r[0], r[2], r[3]) for r in map(tuple, found.collect())} == {(r[0], r[2], r[3]) for r in rows if r[1]}
+
+
+def test_kept_texts_do_not_move(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat(repeat('a', 70), int(id / 2) * int(id > 99)) text")
+    kept = exact_dedup.distinct_texts(docs.repartition(4))
+    assert kept.count() == 1951
+    join = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in join and "Join Inner" not in join
