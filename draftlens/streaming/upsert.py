@@ -58,14 +58,19 @@ def replace_slices(rows: DataFrame, target: str, partition_by: Sequence[str],
     """Makes the target's partitions ``slices`` hold exactly ``rows``; others stay.
 
     Spark's partition overwrite leaves alone a partition for which no row comes, so those
-    of ``slices`` are overwritten one by one with an empty table.
+    of ``slices`` that still hold rows are overwritten one by one with an empty table.
     """
     keys = list(partition_by)
+    spark = rows.sparkSession
     with persisted(rows) as found:
         write_partitions(found, target, keys)
         filled = {tuple(r) for r in found.select(*keys).distinct().collect()} if slices else set()
-    empty = rows.sparkSession.createDataFrame([], rows.drop(*keys).schema)
-    for values in set(slices) - filled:
+    stale = set(slices) - filled
+    if stale:
+        held = read_target(spark, target, rows.schema).select(*keys).distinct().collect()
+        stale &= {tuple(r) for r in held}
+    empty = spark.createDataFrame([], rows.drop(*keys).schema)
+    for values in stale:
         folder = "/".join(f"{k}={v}" for k, v in zip(keys, values))
         empty.write.mode("overwrite").parquet(f"{target}/{folder}")
 

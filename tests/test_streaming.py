@@ -256,3 +256,27 @@ def test_a_run_parses_its_landed_days_once(spark, tmp_path, monkeypatch):
     got = stream_boards.ingest_files_incremental(
         spark, table_stream(spark, str(tmp_path), "board_files"), f"{tmp_path}/work")
     assert sorted(r.player for r in got.collect()) == ["Al Ba", "Bo Ca"] and len(parsed) == 1
+
+
+def test_small_part_files_share_a_micro_batch(spark, tmp_path):
+    os.makedirs(f"{tmp_path}/rookie_list.parquet")
+    for i in range(5):
+        pq.write_table(pa.table({"player": [f"P{i}"], "rookie": pa.array([1], pa.int32())}),
+                       f"{tmp_path}/rookie_list.parquet/part-{i}.parquet")
+    sizes = []
+    query = (table_stream(spark, str(tmp_path), "rookie_list").writeStream
+             .foreachBatch(lambda batch, i: sizes.append(batch.count()))
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sizes == [5]
+
+
+def test_only_slices_that_hold_rows_are_emptied(spark, tmp_path):
+    from draftlens.streaming.upsert import replace_slices
+
+    target = f"{tmp_path}/target"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "v string, day int")
+    replace_slices(rows, target, ["day"], [(1,), (2,), (3,)])
+    assert not os.path.exists(f"{target}/day=3")
+    replace_slices(rows.where("day = 1"), target, ["day"], [(1,), (2,)])
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("a", 1)]
