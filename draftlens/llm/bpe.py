@@ -25,8 +25,14 @@ PIECE_BYTES = 1 << 18
 REMEMBERED_CHUNKS = 100_000
 # Pairs of tokens whose boundary is remembered.
 REMEMBERED_PAIRS = 100_000
+# Words of at most so many bytes are merged side by side, in tables of these widths.
+TABLE_WIDTHS = (8, 16, 32)
+# Stands for "no merge" among the ranks of merges.
+NO_MERGE = np.iinfo(np.int32).max
 # Texts whose ids and decoded text a task hands on at once.
 ROWS_AT_ONCE = 250
+# Stands between the words of one chunk and the next; chunks hold no white space.
+CHUNK_END = b"\n"
 _SPACE = regex.compile(rb"[ \t-\r]")
 
 
@@ -43,7 +49,8 @@ def _byte_characters() -> dict[str, int]:
 class Vocabulary:
     """Tokens and merges of a word-based BPE vocabulary, and what follows from them.
 
-    A prefix of a word is summed up by the last token of its encoding: the rest is the
+    Short words are encoded by merging, many at once. That takes a step for each merge, so
+    long words are encoded from their prefixes instead: a prefix of a word is summed up by the last token of its encoding: the rest is the
     encoding of the prefix before that token. Of all tokens that end the prefix, the
     last one is the one that stands beside the last token before it without a merge
     across their boundary.
@@ -60,6 +67,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pattern_or_end = regex.compile(f"{self.pattern.pattern}|{CHUNK_END.decode()}")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m)
                   for m in config["model"]["merges"]]
@@ -77,6 +85,15 @@ class Vocabulary:
             if self.is_whole(i):
                 (self.final if ends else self.inner)[bytes(to_byte[c] for c in name)] = i
         self.longest = max(map(len, chain(self.inner, self.final)))
+        # Tokens of single bytes, inside a word and at its end; every merge's pair and result.
+        self.single = np.array([[t.get(bytes([b]), -1) for b in range(256)]
+                                for t in (self.inner, self.final)], dtype=np.int64)
+        self.base = max(self.tokens) + 2
+        pairs = np.array([a * self.base + b for a, b in self.rank], dtype=np.int64)
+        ranks = np.fromiter(self.rank.values(), np.int32, len(pairs))
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = pairs[order], ranks[order]
+        self.merged = np.array([self.ids[a + b] for a, b in merges], dtype=np.int64)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
         """The parts that stand at a token's edge while merges run: part, from, until rank."""
@@ -113,7 +130,58 @@ class Vocabulary:
                                              and self._apart(made[1], made[2], made[0]))
         return self.whole[token]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank at which each pair of tokens merges; -1 stands for no token."""
+        pairs = left * self.base + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NO_MERGE)
+
+    def _merge_words(self, words: list[bytes], width: int) -> Iterator[list[int]]:
+        """Token ids of words of at most ``width`` bytes.
+
+        Each word is a row of a table. In every step each row makes its merge of lowest rank,
+        the leftmost of equal ones, until none is left. A merged pair stays in its left cell.
+        """
+        cells = width + 1  # The last cell of a row stays empty, so rows never touch.
+        data = np.array(words, dtype=f"S{cells}").view(np.uint8).reshape(-1, cells)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        table = np.where(np.arange(cells) < sizes[:, None], self.single[0][data], -1)
+        rows = np.arange(len(words))
+        table[rows, sizes - 1] = self.single[1][data[rows, sizes - 1]]
+        tokens = table.reshape(-1)
+        if np.count_nonzero(tokens >= 0) < sizes.sum():
+            raise ValueError("a word has a byte without a token")
+        after, before = np.arange(1, tokens.size + 1), np.arange(-1, tokens.size - 1)
+        ranks = np.full(tokens.size, NO_MERGE, dtype=np.int32)
+        pairs = np.flatnonzero(tokens[1:] >= 0)
+        ranks[pairs] = self._ranks(tokens[pairs], tokens[pairs + 1])
+        by_row = ranks.reshape(-1, cells)
+        while len(rows):
+            left = rows * cells + by_row[rows].argmin(axis=1)
+            found = ranks[left] < NO_MERGE
+            rows, left = rows[found], left[found]
+            right = after[left]
+            previous, following = before[left], after[right]
+            tokens[left], tokens[right] = self.merged[ranks[left]], -1
+            after[left], before[following] = following, left
+            ranks[right] = NO_MERGE
+            ranks[left] = self._ranks(tokens[left], tokens[following])
+            ranks[previous] = self._ranks(tokens[previous], tokens[left])
+        ids = tokens[tokens >= 0].tolist()
+        ends = np.cumsum((table >= 0).sum(axis=1)).tolist()
+        return (ids[start:end] for start, end in zip([0, *ends], ends))
+
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
+        """Token ids of distinct words that are not empty."""
+        found, rest = {}, list(words)
+        for width in TABLE_WIDTHS:
+            short = [w for w in rest if len(w) <= width]
+            if short:
+                found.update(zip(short, self._merge_words(short, width)))
+                rest = [w for w in rest if len(w) > width]
+        return found | self._walk_words(rest)
+
+    def _walk_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """Token ids of distinct words, in a depth-first walk over their shared prefixes.
 
         Sorted order visits the words as a trie would. The last tokens along the current
@@ -172,6 +240,14 @@ class Vocabulary:
                 parts += [bytes(map(self.to_byte.__getitem__, w)) for w, _ in words]
         return parts
 
+    def split_plain(self, chunks: Iterable[bytes]) -> list[bytes]:
+        """The words of all ``chunks`` in a row, with ``CHUNK_END`` after each chunk.
+
+        The chunks must be Latin-1 text in UTF-8 without special tokens.
+        """
+        text = b"".join(c + CHUNK_END for c in chunks).decode().lower()
+        return " ".join(self.pattern_or_end.findall(text)).encode().split(b" ") if text else []
+
 
 class Encoder:
     """Encodes texts of one task, remembering the chunks between white space it meets most."""
@@ -199,13 +275,23 @@ class Encoder:
         self.starts = np.concatenate([[0], ends])
         self.uses = self.uses[kept] // 2
 
-    def _learn(self, new: list[bytes]) -> None:
-        split = [self.vocabulary.split(c.decode("utf-8", "replace")) for c in new]
-        words = self.vocabulary.encode_words({w for s in split for w in s if isinstance(w, bytes)})
-        ids = [[i for w in s for i in ((w,) if isinstance(w, int) else words[w])] for s in split]
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+    def _learn(self, new: set[bytes]) -> None:
+        # In UTF-8, characters beyond Latin-1 begin with a byte from 0xC4 on.
+        plain = [c for c in new if (c.isascii() or max(c) < 0xC4) and b"<|" not in c]
+        others = list(new.difference(plain))
+        parts: list[bytes | int] = self.vocabulary.split_plain(plain)
+        for chunk in others:
+            parts += [*self.vocabulary.split(chunk.decode()), CHUNK_END]
+        distinct = set(parts)
+        found = {p: [p] for p in distinct if isinstance(p, int)}
+        found |= self.vocabulary.encode_words(distinct - found.keys() - {CHUNK_END})
+        found[CHUNK_END] = []
+        ids = list(map(found.__getitem__, parts))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        # Only the end of a chunk has no tokens.
+        lengths = np.diff(np.cumsum(sizes)[sizes == 0], prepend=0)
+        self.index.update(zip(chain(plain, others), range(len(self.index), len(self.index) + len(new))))
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32)])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.uses = np.concatenate([self.uses, np.zeros(len(new), dtype=np.int64)])
 
@@ -213,7 +299,7 @@ class Encoder:
         """Token ids of several texts in a row, and how many each has."""
         if len(self.index) > REMEMBERED_CHUNKS:
             self._forget()
-        self._learn(list(set(chain.from_iterable(chunk_lists)) - self.index.keys()))
+        self._learn(set(chain.from_iterable(chunk_lists)) - self.index.keys())
         at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(chunk_lists)), np.int64)
         self.uses += np.bincount(at, minlength=len(self.uses))
         ids, ends = self._ids(at)

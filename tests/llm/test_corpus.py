@@ -145,6 +145,22 @@ def test_encoding_equals_the_library():
         library.decode(e.ids, skip_special_tokens=False) for e in expected]
 
 
+def test_merging_and_walking_encode_words_alike():
+    vocabulary = bpe.Vocabulary(bpe.read_definition())
+    rng = random.Random(4)
+    words = sorted({bytes(rng.choices(b"aaabcdeinorst\xc3\xa9!", k=rng.randint(1, 32))) for _ in range(3000)})
+    merged = dict(zip(words, vocabulary._merge_words(words, 32)))
+    assert merged == vocabulary._walk_words(words) == vocabulary.encode_words(words)
+
+
+def test_only_long_words_are_walked(monkeypatch):
+    walked = []
+    encoder = bpe.Encoder(bpe.read_definition())
+    monkeypatch.setattr(encoder.vocabulary, "_walk_words", lambda words: walked.extend(words) or {})
+    encoder.encode_column(pa.array([" ".join(f"word{'abcdefghij'[i]}" for i in range(10)) + " don't été"]))
+    assert walked == []
+
+
 def test_long_text_in_pieces(monkeypatch):
     monkeypatch.setattr(bpe, "PIECE_BYTES", 100)
     encoder = bpe.Encoder(bpe.read_definition())
